@@ -78,31 +78,44 @@ def label_value(value: Column) -> Column:
 def feature_values(value: Column, width: int = DEFAULT_WIDTH) -> Column:
     """Fields 1..width cast to ``array<double>`` (nearest double to the text).
 
-    Only meaningful for lines that match :func:`line_pattern`; the cast trims
-    the padding itself.
+    A field that is not a number becomes NULL; the cast trims the padding itself.
     """
     return F.slice(fields(value), 2, width).try_cast("array<double>")
 
 
-def _finite(arr: Column) -> Column:
-    """No element overflowed to an infinity (the array is evaluated once)."""
-    return ~F.arrays_overlap(arr, F.array(F.lit(float("inf")), F.lit(float("-inf"))))
+# Characters a valid line can hold.  Excluding every other character (letters such as
+# d, f, x, inf, nan, quotes, semicolons) leaves the double cast accepting exactly the
+# number grammar above, so the cast itself validates each numeric field.
+FOREIGN_CHARACTER = "[^0-9eE+\\-., \\t]"
+
+_INF = float("inf")
+
+
+def _all_finite_numbers(arr: Column, count) -> Column:
+    """``arr`` has ``count`` elements, none NULL (a field the cast rejected) and none infinite.
+
+    The array is consumed once: infinities and NULLs are removed and the size compared.
+    """
+    kept = F.array_remove(F.array_remove(F.array_compact(arr), F.lit(_INF)), F.lit(-_INF))
+    return F.size(kept) == count
 
 
 def leading_label(value: Column) -> Column:
-    """Label of a line already known to match :func:`line_pattern`, as an int (NULL on overflow).
+    """Field 0 as an int when it is an optional sign and digits (padding allowed); else NULL.
 
     An anchored ``regexp_extract`` reads only the first field, without splitting the line.
     """
-    return F.regexp_extract(value, "^[ \\t]*([+-]?[0-9]+)", 1).try_cast("int")
+    first = F.regexp_extract(value, "^[ \\t]*([+-]?[0-9]+)[ \\t]*(?:,|\\z)", 1)
+    return F.when(first != "", first.try_cast("int"))
 
 
 def is_valid_line(value: Column, width: int = DEFAULT_WIDTH) -> Column:
     """True exactly for lines that parse into a label and ``width`` finite doubles."""
     return (
-        value.rlike(line_pattern(width))
+        (field_count(value) == width + 1)
+        & ~value.rlike(FOREIGN_CHARACTER)
         & leading_label(value).isNotNull()
-        & _finite(feature_values(value, width))
+        & _all_finite_numbers(feature_values(value, width), width)
     )
 
 
@@ -121,10 +134,10 @@ def all_fields_numeric(value: Column) -> Column:
     Used to discover the feature width of an export from its first numeric line.
     """
     parts = fields(value)
-    rest = F.slice(parts, 2, F.greatest(F.size(parts) - 1, F.lit(0)))
-    nums = rest.try_cast("array<double>")
+    n_rest = F.greatest(F.size(parts) - 1, F.lit(0))
+    nums = F.slice(parts, 2, n_rest).try_cast("array<double>")
     return (
-        label_value(value).isNotNull()
-        & F.forall(rest, lambda x: trim_pad(x).rlike(number_pattern()))
-        & _finite(nums)
+        ~value.rlike(FOREIGN_CHARACTER)
+        & leading_label(value).isNotNull()
+        & _all_finite_numbers(nums, n_rest)
     )

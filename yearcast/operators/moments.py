@@ -31,8 +31,16 @@ MAX_WIDTH = 4096
 CELL_SCHEMA = "i int, j int, value double"
 
 
-def _partial_moments_kernel(width: int):
-    """Build the per-task Arrow kernel; self-contained so workers need not import this package."""
+LABEL_COUNT_ROW = -1
+
+
+def _partial_moments_kernel(width: int, label_counts: bool = False):
+    """Build the per-task Arrow kernel; self-contained so workers need not import this package.
+
+    With ``label_counts`` the task also emits ``(-1, label, count)`` rows: how
+    many of its rows carry each integer label (at most one row per distinct
+    label per task).
+    """
 
     def kernel(batches):
         import numpy as np
@@ -40,6 +48,7 @@ def _partial_moments_kernel(width: int):
 
         k = width + 2
         acc = None
+        counts = {}
         for batch in batches:
             n = batch.num_rows
             if n == 0:
@@ -61,6 +70,10 @@ def _partial_moments_kernel(width: int):
             block[:, k - 1] = 1.0
             part = block.T @ block
             acc = part if acc is None else acc + part
+            if label_counts:
+                labels, freq = np.unique(block[:, 0].astype(np.int64), return_counts=True)
+                for lab, c in zip(labels.tolist(), freq.tolist()):
+                    counts[lab] = counts.get(lab, 0) + c
         if acc is None:
             return
         iu, ju = np.triu_indices(k)
@@ -68,21 +81,31 @@ def _partial_moments_kernel(width: int):
             [pa.array(iu.astype(np.int32)), pa.array(ju.astype(np.int32)), pa.array(acc[iu, ju])],
             names=["i", "j", "value"],
         )
+        if counts:
+            labs = np.fromiter(counts.keys(), dtype=np.int64, count=len(counts))
+            freq = np.fromiter(counts.values(), dtype=np.float64, count=len(counts))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(labs), -1, dtype=np.int32)), pa.array(labs.astype(np.int32)),
+                 pa.array(freq)],
+                names=["i", "j", "value"],
+            )
 
     return kernel
 
 
 def moment_cells(rows: DataFrame, width: int, label_col: str = "year",
-                 features_col: str = "features") -> DataFrame:
+                 features_col: str = "features", label_counts: bool = False) -> DataFrame:
     """Upper triangle of ``sum u u^T`` as ``(i, j, value)``, ``0 <= i <= j <= width + 1``.
 
     Index 0 is the label, ``1..width`` the features and ``width + 1`` the intercept.
+    With ``label_counts`` (integer labels) rows ``(-1, label, n)`` are added:
+    the label histogram, from the same scan.
     """
     if width < 1 or width > MAX_WIDTH:
         raise ValueError(f"feature width must be within 1..{MAX_WIDTH}, got {width}")
     prepared = rows.select(F.col(label_col).cast("double").alias("y"),
                            F.col(features_col).cast("array<double>").alias("x"))
-    partials = prepared.mapInArrow(_partial_moments_kernel(width), CELL_SCHEMA)
+    partials = prepared.mapInArrow(_partial_moments_kernel(width, label_counts), CELL_SCHEMA)
     return partials.groupBy("i", "j").agg(F.sum("value").alias("value"))
 
 
@@ -159,6 +182,8 @@ class Moments:
         m = np.zeros((k, k), dtype=np.float64)
         for r in cell_rows:
             i, j, v = int(r[0]), int(r[1]), float(r[2])
+            if i < 0:
+                continue
             m[i, j] = v
             m[j, i] = v
         return Moments(m)
@@ -169,3 +194,11 @@ def collect_moments(rows: DataFrame, width: int, label_col: str = "year",
     """Run the moments pass and bring the O(d^2) matrix to the driver."""
     cells = moment_cells(rows, width, label_col, features_col).collect()
     return Moments.from_cells(cells, width)
+
+
+def collect_moments_and_label_counts(rows: DataFrame, width: int, label_col: str = "year",
+                                     features_col: str = "features") -> tuple[Moments, dict]:
+    """One pass: the moment matrix and ``{label: count}`` (one entry per distinct label)."""
+    cells = moment_cells(rows, width, label_col, features_col, label_counts=True).collect()
+    counts = {int(r[1]): int(round(r[2])) for r in cells if int(r[0]) == LABEL_COUNT_ROW}
+    return Moments.from_cells(cells, width), counts

@@ -306,41 +306,45 @@ LOCAL_SUMMARY_SCHEMA = ("n_train bigint, year_mean double, year_stddev double, y
                         "year_max int, f1_dot_f2 double, n_test bigint, mae double, mae_clamped double")
 
 
+def profile_from_label_counts(counts: dict, m: M.Moments) -> tuple:
+    """``(n, mean, sample deviation, min, max, x1 . x2)`` from exact integer label counts.
+
+    The deviation is computed exactly from the counts (integer arithmetic),
+    with no cancellation whatever the row count.
+    """
+    n = sum(counts.values())
+    if n == 0:
+        return 0, None, None, None, None, None
+    s = sum(y * c for y, c in counts.items())
+    q = sum(y * y * c for y, c in counts.items())
+    std = float(np.sqrt((q * n - s * s) / (n * (n - 1)))) if n >= 2 else None
+    f12 = float(m.matrix[1, 2]) if m.width >= 2 else None
+    return n, s / n, std, min(counts), max(counts), f12
+
+
+def histogram_rows(counts: dict, tick_every: int = 10) -> list:
+    """Gap-filled ``(year, n, tick)`` rows from label counts, ascending."""
+    if not counts:
+        return []
+    return [(y, counts.get(y, 0), str(y) if y % tick_every == 0 else "")
+            for y in range(min(counts), max(counts) + 1)]
+
+
 def local_analysis(spark: SparkSession, train_location: str, test_location: str,
                    width: int = DEFAULT_WIDTH) -> LocalAnalysis:
     """Profile the training rows, fit, and score the test rows plainly and clamped.
 
-    Two scans of the training lines: one grouped aggregate per label (which
-    yields both the profile and the histogram, with the deviation computed
-    exactly from integer label counts) and one moments pass (which yields the
-    plain fit, the leading block and the scaled refit).  One scan of the test
-    lines gives both errors; the first four predictions come from a top-k.
+    One scan of the training lines yields the moment matrix and the per-label
+    counts together; the profile, the gap-filled histogram, the leading block,
+    the plain fit and the scaled refit all derive from them on the driver
+    (O(d^2 + labels) values).  One scan of the test lines gives both errors and
+    a top-k over the test lines gives the first four predictions.
     """
     train = typed_rows(spark, train_location, width)
-    per_label = train.groupBy("year").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(F.element_at("features", 1) * F.element_at("features", 2)).alias("f12"),
-    ).cache()
-    try:
-        y = F.col("year").cast("decimal(38,0)")
-        n = F.col("n").cast("decimal(38,0)")
-        prof = per_label.agg(
-            F.sum("n").alias("n"), F.sum(y * n).alias("s"), F.sum(y * y * n).alias("q"),
-            F.min("year").alias("lo"), F.max("year").alias("hi"), F.sum("f12").alias("f12"),
-        ).collect()[0]
-        hist = PR.fill_gaps(per_label.select("year", "n"), "year", ["n"]).select(
-            "year", "n", LF.tick_label(F.col("year")).alias("tick")).orderBy("year").collect()
-    finally:
-        per_label.unpersist()
-
-    n_train = int(prof["n"] or 0)
-    mean = float(prof["s"]) / n_train if n_train else None
-    std = None
-    if n_train >= 2:
-        num = int(prof["q"]) * n_train - int(prof["s"]) ** 2
-        std = float(np.sqrt(num / (n_train * (n_train - 1))))
-
-    m = M.collect_moments(train, width)
+    m, counts = M.collect_moments_and_label_counts(train, width)
+    n_train, mean, std, lo, hi, f12 = profile_from_label_counts(counts, m)
+    hist = histogram_rows(counts)
+
     model, sol = fit_ols_from_moments(m)
     scaled = solve_scaled(m)
 
@@ -349,8 +353,8 @@ def local_analysis(spark: SparkSession, train_location: str, test_location: str,
     head = E.head_predictions(test).collect()
 
     summary = spark.createDataFrame(
-        [(n_train, mean, std, prof["lo"], prof["hi"], prof["f12"], metrics["n_test"],
-          metrics["mae"], metrics["mae_clamped"])], LOCAL_SUMMARY_SCHEMA)
+        [(n_train, mean, std, lo, hi, f12, metrics["n_test"], metrics["mae"], metrics["mae_clamped"])],
+        LOCAL_SUMMARY_SCHEMA)
     return LocalAnalysis(summary, hist, leading_block_rows(m, sol.weights), head,
                          scaled.scaled_weights, scaled.norms)
 
