@@ -24,7 +24,6 @@ used, because late songs must still count in their ``sent_at`` hour or day.
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -120,7 +119,7 @@ def _snapshot_writer(path: str):
     return write
 
 
-def _run(query) -> None:
+def run_to_end(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -156,14 +155,14 @@ def start_arrival_ingest(spark: SparkSession, source: str, out_dir: str, checkpo
 def stream_ingest_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final typed table of valid first deliveries, keyed by ``arrival_id``."""
     base = run_dir(spark, "stream_ingest_arrivals")
-    _run(start_arrival_ingest(spark, arrivals_path(data_dir), f"{base}/out", f"{base}/checkpoint"))
+    run_to_end(start_arrival_ingest(spark, arrivals_path(data_dir), f"{base}/out", f"{base}/checkpoint"))
     return read_batches(spark, f"{base}/out/typed", ARRIVAL_TYPED_SCHEMA)
 
 
 def stream_invalid_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine of first deliveries whose body is invalid, each id once."""
     base = run_dir(spark, "stream_invalid_arrivals")
-    _run(start_arrival_ingest(spark, arrivals_path(data_dir), f"{base}/out", f"{base}/checkpoint"))
+    run_to_end(start_arrival_ingest(spark, arrivals_path(data_dir), f"{base}/out", f"{base}/checkpoint"))
     return read_batches(spark, f"{base}/out/quarantine", ARRIVAL_QUARANTINE_SCHEMA)
 
 
@@ -182,7 +181,7 @@ def start_late_arrivals(spark: SparkSession, source: str, out_path: str, checkpo
 
 def stream_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     base = run_dir(spark, "stream_late_arrivals")
-    _run(start_late_arrivals(spark, arrivals_path(data_dir), f"{base}/late", f"{base}/checkpoint"))
+    run_to_end(start_late_arrivals(spark, arrivals_path(data_dir), f"{base}/late", f"{base}/checkpoint"))
     return spark.read.schema("arrival_id bigint, sent_at timestamp, received_at timestamp, "
                              "delay_seconds double").parquet(f"{base}/late")
 
@@ -203,8 +202,8 @@ def start_year_counts(spark: SparkSession, source: str, out_path: str, checkpoin
 
 def stream_year_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     base = run_dir(spark, "stream_year_counts")
-    _run(start_year_counts(spark, arrivals_path(data_dir), f"{base}/counts", f"{base}/checkpoint"))
-    return _read_snapshot(spark, f"{base}/counts", "year int, n bigint")
+    run_to_end(start_year_counts(spark, arrivals_path(data_dir), f"{base}/counts", f"{base}/checkpoint"))
+    return read_snapshot(spark, f"{base}/counts", "year int, n bigint")
 
 
 def start_hourly_counts(spark: SparkSession, source: str, out_path: str, checkpoint: str,
@@ -220,11 +219,11 @@ def start_hourly_counts(spark: SparkSession, source: str, out_path: str, checkpo
 
 def stream_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     base = run_dir(spark, "stream_hourly_counts")
-    _run(start_hourly_counts(spark, arrivals_path(data_dir), f"{base}/hourly", f"{base}/checkpoint"))
-    return _read_snapshot(spark, f"{base}/hourly", "window_start timestamp, n_arrivals bigint, n_valid bigint")
+    run_to_end(start_hourly_counts(spark, arrivals_path(data_dir), f"{base}/hourly", f"{base}/checkpoint"))
+    return read_snapshot(spark, f"{base}/hourly", "window_start timestamp, n_arrivals bigint, n_valid bigint")
 
 
-def _read_snapshot(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def read_snapshot(spark: SparkSession, path: str, schema: str) -> DataFrame:
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)
@@ -252,8 +251,8 @@ def start_daily_error(spark: SparkSession, source: str, model, out_path: str, ch
 def stream_daily_mae(spark: SparkSession, data_dir: str) -> DataFrame:
     base = run_dir(spark, "stream_daily_mae")
     model = _train_model(spark, train_path(data_dir))
-    _run(start_daily_error(spark, arrivals_path(data_dir), model, f"{base}/daily", f"{base}/checkpoint"))
-    return _read_snapshot(spark, f"{base}/daily", "day date, n bigint, mae double, bias double")
+    run_to_end(start_daily_error(spark, arrivals_path(data_dir), model, f"{base}/daily", f"{base}/checkpoint"))
+    return read_snapshot(spark, f"{base}/daily", "day date, n bigint, mae double, bias double")
 
 
 def start_score_arrivals(spark: SparkSession, source: str, model, out_dir: str, checkpoint: str,
@@ -280,32 +279,48 @@ def stream_score_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     base = run_dir(spark, "stream_score_arrivals")
     model = _train_model(spark, train_path(data_dir))
     q1, q2 = start_score_arrivals(spark, arrivals_path(data_dir), model, f"{base}/out", f"{base}/checkpoint")
-    _run(q1)
-    _run(q2)
-    return _read_snapshot(spark, f"{base}/out/running", "n_scored bigint, mae double, mae_clamped double")
+    run_to_end(q1)
+    run_to_end(q2)
+    return read_snapshot(spark, f"{base}/out/running", "n_scored bigint, mae double, mae_clamped double")
 
 
-def start_running_weights(spark: SparkSession, source: str, base_moments: Moments, out_dir: str,
+def base_moments_in_checkpoint(spark: SparkSession, train_location: str, checkpoint: str,
+                               width: int = DEFAULT_WIDTH) -> Moments:
+    """Training moments kept beside the stream's checkpoint.
+
+    The first start computes them (one moments pass) and writes the cells
+    under ``<checkpoint>/base_moments``; every restart reads the same cells, so
+    refits after a restart add arrivals to exactly the same training sums.
+    """
+    path = f"{checkpoint}/base_moments"
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        moment_cells(typed_rows(spark, train_location, width), width).write.mode("overwrite").parquet(path)
+    return Moments.from_cells(spark.read.parquet(path).select("i", "j", "value").collect(), width)
+
+
+def start_running_weights(spark: SparkSession, source: str, train_location: str, out_dir: str,
                           checkpoint: str, max_files_per_trigger: int | None = None,
                           width: int = DEFAULT_WIDTH):
     """Keep running moment sums of valid arrivals in state; refit after every micro-batch.
 
-    The per-cell sums of ``[y, x, 1][y, x, 1]^T`` are a streaming aggregation
-    (d^2 keys of state, checkpointed).  After each batch the complete sums are
-    added to the training moments and the p x p system is solved on the
-    driver; the weights are written under ``weights/batch=<id>``.
+    The per-cell sums of ``[y, x, 1][y, x, 1]^T`` over valid distinct arrivals
+    are a streaming aggregation (d^2 keys of checkpointed state).  After each
+    batch the complete sums are added to the training moments (kept beside the
+    checkpoint) and the p x p system is solved on the driver; the weights are
+    written under ``weights/batch=<id>``.
     """
+    base = base_moments_in_checkpoint(spark, train_location, checkpoint, width)
     valid = _valid_distinct(spark, source, max_files_per_trigger, width).where(F.col("valid"))
     cells = moment_cells(valid.select("year", "features"), width)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         arrived = Moments.from_cells(batch.collect(), width)
-        model, sol = fit_ols_from_moments(base_moments + arrived)
+        model, sol = fit_ols_from_moments(base + arrived)
         weights_frame(batch.sparkSession, sol.weights).write.mode("overwrite").parquet(
             f"{out_dir}/weights/batch={batch_id:012d}")
 
     return (cells.writeStream.outputMode("complete").foreachBatch(publish)
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+            .option("checkpointLocation", f"{checkpoint}/stream").trigger(availableNow=True).start())
 
 
 def latest_weights(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -319,8 +334,9 @@ def latest_weights(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def stream_ols_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     base = run_dir(spark, "stream_ols_weights")
-    train_m = collect_moments(typed_rows(spark, train_path(data_dir)), DEFAULT_WIDTH)
-    _run(start_running_weights(spark, arrivals_path(data_dir), train_m, f"{base}/out", f"{base}/checkpoint"))
+    ckpt = f"{base}/checkpoint"
+    run_to_end(start_running_weights(spark, arrivals_path(data_dir), train_path(data_dir), f"{base}/out", ckpt))
     if not path_exists(spark, f"{base}/out/weights"):
-        return weights_frame(spark, solve_least_squares(train_m).weights)
+        return weights_frame(spark, solve_least_squares(base_moments_in_checkpoint(
+            spark, train_path(data_dir), ckpt)).weights)
     return latest_weights(spark, f"{base}/out")
