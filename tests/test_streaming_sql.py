@@ -1,8 +1,10 @@
 """Final results of the feed jobs against their reference SQL in DuckDB."""
 
+import os
+
 import pytest
 
-from conftest import assert_same_rows, duck_views
+from conftest import assert_same_rows, data_root, duck_views
 from yearcast.streaming import arrivals as A
 from yearcast.streaming import arrivals_sql as AQ
 
@@ -18,13 +20,11 @@ CASES = [
 ]
 
 
-@pytest.fixture(scope="module")
-def duck(sf001):
-    return duck_views(sf001)
-
-
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql,keys", CASES, ids=[c[0].__name__ for c in CASES])
-def test_stream_job_matches_reference_sql(spark, sf001, duck, job, sql, keys):
-    got = job(spark, sf001).collect()
-    want = duck.sql(sql).fetchall()
+def test_stream_job_matches_reference_sql(spark, folder, job, sql, keys):
+    # The "odd" copy reuses arrival ids (also for a different body) and repeats whole rows.
+    data = os.path.join(data_root(), folder)
+    got = job(spark, data).collect()
+    want = duck_views(data).sql(sql).fetchall()
     assert_same_rows(got, want, keys, rel=1e-6, abs_tol=1e-6)

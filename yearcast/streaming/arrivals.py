@@ -1,17 +1,13 @@
 """Structured Streaming jobs over the feed of newly labelled songs.
 
 The feed is delivered at least once: an ``arrival_id`` may arrive again later
-with the same body and ``sent_at`` and a later ``received_at``.  Two
-de-duplication stages are used, both keyed by ``arrival_id`` and both kept in
-the checkpointed state store:
-
-* :func:`first_deliveries` (``applyInPandasWithState``) emits each arrival
-  exactly once, as its earliest delivery: within a micro-batch the smallest
-  ``received_at`` wins, and later micro-batches only carry later deliveries
-  (the feed lands in ``received_at`` order), which the state then suppresses.
-  Used where the first ``received_at`` is part of the result.
-* :func:`distinct_arrivals` (built-in ``dropDuplicates``) where any delivery
-  will do because body and ``sent_at`` are the same on every delivery.
+with a later ``received_at``; only its first delivery counts, even when a later
+one carries a different body.  :func:`first_deliveries`
+(``applyInPandasWithState`` keyed by ``arrival_id``, state in the checkpointed
+state store) emits each arrival exactly once, as its earliest delivery: within
+a micro-batch the smallest ``received_at`` wins, and later micro-batches only
+carry later deliveries (the feed lands in ``received_at`` order), which the
+state suppresses.  Every job below reads the feed through it.
 
 Aggregates are built-in streaming aggregations in complete mode (their state
 is one row per year, hour or day, or one row per moment cell), written by
@@ -53,34 +49,35 @@ def arrivals_path(data_dir: str) -> str:
 
 # ---------------------------------------------------------------- de-duplication
 
-def _first_delivery(key, pdfs, state):
-    """Emit the earliest delivery of an arrival id the first time the id is seen."""
-    if state.exists:
-        for _ in pdfs:
-            pass
-        return
-    best = None
-    for pdf in pdfs:
-        if pdf.empty:
-            continue
-        cand = pdf.loc[[pdf["received_at"].idxmin()]]
-        if best is None or cand["received_at"].iloc[0] < best["received_at"].iloc[0]:
-            best = cand
-    if best is None:
-        return
-    state.update((True,))
-    yield best
-
-
 def first_deliveries(stream: DataFrame) -> DataFrame:
     """Each ``arrival_id`` once, with its earliest delivery (smallest ``received_at``).
 
     Each group is consumed as a stream of Arrow chunks, so an id delivered very
-    many times costs time in one task but never holds its rows in memory.
+    many times costs time in one task but never holds its rows in memory.  The
+    state function is defined here, self-contained, so Python workers receive
+    it by value and need not import this package.
     """
+
+    def first_delivery(key, pdfs, state):
+        if state.exists:
+            for _ in pdfs:
+                pass
+            return
+        best = None
+        for pdf in pdfs:
+            if pdf.empty:
+                continue
+            cand = pdf.loc[[pdf["received_at"].idxmin()]]
+            if best is None or cand["received_at"].iloc[0] < best["received_at"].iloc[0]:
+                best = cand
+        if best is None:
+            return
+        state.update((True,))
+        yield best
+
     cols = stream.select("arrival_id", "sent_at", "received_at", "body")
     return cols.groupBy("arrival_id").applyInPandasWithState(
-        _first_delivery,
+        first_delivery,
         outputStructType=ARRIVAL_SCHEMA,
         stateStructType="seen boolean",
         outputMode="append",
@@ -88,11 +85,6 @@ def first_deliveries(stream: DataFrame) -> DataFrame:
     )
 
 
-def distinct_arrivals(stream: DataFrame) -> DataFrame:
-    """One delivery per ``arrival_id`` (whichever the stream meets first)."""
-    return stream.dropDuplicates(["arrival_id"])
-
-
 def tag_bodies(arrivals: DataFrame, width: int = DEFAULT_WIDTH) -> DataFrame:
     """Add ``valid``, ``reason``, ``year`` and ``features`` parsed from ``body``."""
     b = F.col("body")
@@ -186,15 +178,15 @@ def stream_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
                              "delay_seconds double").parquet(f"{base}/late")
 
 
-def _valid_distinct(spark: SparkSession, source: str, max_files_per_trigger: int | None,
-                    width: int = DEFAULT_WIDTH) -> DataFrame:
-    return tag_bodies(distinct_arrivals(read_arrival_stream(spark, source, max_files_per_trigger)), width)
+def _tagged_firsts(spark: SparkSession, source: str, max_files_per_trigger: int | None,
+                   width: int = DEFAULT_WIDTH) -> DataFrame:
+    return tag_bodies(first_deliveries(read_arrival_stream(spark, source, max_files_per_trigger)), width)
 
 
 def start_year_counts(spark: SparkSession, source: str, out_path: str, checkpoint: str,
                       max_files_per_trigger: int | None = None):
     """Running count of valid distinct arrivals per year (complete snapshot per batch)."""
-    counts = (_valid_distinct(spark, source, max_files_per_trigger).where(F.col("valid"))
+    counts = (_tagged_firsts(spark, source, max_files_per_trigger).where(F.col("valid"))
               .groupBy("year").agg(F.count(F.lit(1)).alias("n")))
     return (counts.writeStream.outputMode("complete").foreachBatch(_snapshot_writer(out_path))
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
@@ -209,7 +201,7 @@ def stream_year_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def start_hourly_counts(spark: SparkSession, source: str, out_path: str, checkpoint: str,
                         max_files_per_trigger: int | None = None):
     """Distinct and valid arrivals per UTC hour of ``sent_at``; late rows count in their hour."""
-    hourly = (_valid_distinct(spark, source, max_files_per_trigger).where(F.col("sent_at").isNotNull())
+    hourly = (_tagged_firsts(spark, source, max_files_per_trigger).where(F.col("sent_at").isNotNull())
               .groupBy(F.window("sent_at", "1 hour").alias("w"))
               .agg(F.count(F.lit(1)).alias("n_arrivals"), F.count(F.when(F.col("valid"), 1)).alias("n_valid"))
               .select(F.col("w.start").alias("window_start"), "n_arrivals", "n_valid"))
@@ -238,7 +230,7 @@ def start_daily_error(spark: SparkSession, source: str, model, out_path: str, ch
                       max_files_per_trigger: int | None = None):
     """Per UTC day of ``sent_at``: valid arrivals, their mean absolute error and mean bias."""
     pred = model.prediction(F.col("features"))
-    daily = (_valid_distinct(spark, source, max_files_per_trigger)
+    daily = (_tagged_firsts(spark, source, max_files_per_trigger)
              .where(F.col("valid") & F.col("sent_at").isNotNull())
              .select(utc_day(F.col("sent_at")).alias("day"), F.col("year").cast("double").alias("y"),
                      pred.alias("p"))
@@ -266,7 +258,7 @@ def start_score_arrivals(spark: SparkSession, source: str, model, out_dir: str,
           .option("checkpointLocation", f"{checkpoint}/predictions").trigger(availableNow=True).start())
     p = F.col("p")
     y = F.col("y")
-    running = (_valid_distinct(spark, source, max_files_per_trigger).where(F.col("valid"))
+    running = (_tagged_firsts(spark, source, max_files_per_trigger).where(F.col("valid"))
                .select(F.col("year").cast("double").alias("y"), pred.alias("p"))
                .agg(F.count(F.lit(1)).alias("n_scored"), F.avg(F.abs(y - p)).alias("mae"),
                     F.avg(F.abs(y - LF.clamp(p, low, high))).alias("mae_clamped")))
@@ -310,7 +302,7 @@ def start_running_weights(spark: SparkSession, source: str, train_location: str,
     written under ``weights/batch=<id>``.
     """
     base = base_moments_in_checkpoint(spark, train_location, checkpoint, width)
-    valid = _valid_distinct(spark, source, max_files_per_trigger, width).where(F.col("valid"))
+    valid = _tagged_firsts(spark, source, max_files_per_trigger, width).where(F.col("valid"))
     cells = moment_cells(valid.select("year", "features"), width)
 
     def publish(batch: DataFrame, batch_id: int) -> None:

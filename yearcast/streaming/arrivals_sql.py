@@ -10,9 +10,10 @@ from yearcast.plans.songs_sql import TYPED_TRAIN, VALID_LINE_REGEX, WEIGHTS_CTE,
 _PAD = "' ' || chr(9)"
 
 FIRST_DELIVERIES = """
-  SELECT arrival_id, arg_min(sent_at, received_at)::TIMESTAMP AS sent_at,
-         min(received_at)::TIMESTAMP AS received_at, arg_min(body, received_at) AS body
-  FROM song_arrivals GROUP BY arrival_id"""
+  SELECT arrival_id, sent_at::TIMESTAMP AS sent_at, received_at::TIMESTAMP AS received_at, body
+  FROM (SELECT *, row_number() OVER (PARTITION BY arrival_id ORDER BY received_at) AS delivery
+        FROM song_arrivals)
+  WHERE delivery = 1"""
 
 TAGGED_ARRIVALS = rf"""
   SELECT *, (year IS NOT NULL AND regexp_full_match(body, '{VALID_LINE_REGEX}')
