@@ -107,3 +107,25 @@ def test_running_aggregates_survive_restart(spark, sf001, scratch):
     A.run_to_end(A.start_hourly_counts(spark, src, out, ckpt, max_files_per_trigger=1))
     got = A.read_snapshot(spark, out, "window_start timestamp, n_arrivals bigint, n_valid bigint").collect()
     assert_same_rows(got, duck_views(sf001).sql(AQ.STREAM_HOURLY_COUNTS).fetchall(), 1)
+
+
+def test_hot_arrival_id_is_reduced_and_exact(spark, scratch):
+    """A made-up feed: id 7 is delivered 3,000 times; its first delivery must win, once."""
+    import datetime as dt
+
+    body = "2001," + ",".join(["1.5"] * 90)
+    other = "1999," + ",".join(["2.5"] * 90)
+    t0 = dt.datetime(2026, 11, 2, 12, 0, 0)
+    rows = [(7, t0, t0 + dt.timedelta(seconds=k + 1), body) for k in range(3000)]
+    rows += [(k, t0, t0 + dt.timedelta(seconds=k), other) for k in range(100, 160)]
+    rows.append((7, t0, t0 + dt.timedelta(seconds=5000), other))  # a late delivery with another body
+    df = spark.createDataFrame(rows, "arrival_id bigint, sent_at timestamp, received_at timestamp, body string")
+    src = os.path.join(scratch, "feed")
+    df.orderBy("received_at").repartition(4).write.parquet(src)
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    A.run_to_end(A.start_arrival_ingest(spark, src, out, ckpt))
+    typed = I.read_batches(spark, f"{out}/typed", A.ARRIVAL_TYPED_SCHEMA)
+    assert typed.count() == 61
+    hot = typed.where("arrival_id = 7").collect()
+    assert len(hot) == 1 and hot[0].year == 2001
+    assert hot[0].received_at == t0 + dt.timedelta(seconds=1)

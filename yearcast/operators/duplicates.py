@@ -15,7 +15,12 @@ from yearcast.functions import lines as L
 
 def duplicate_lines(lines: DataFrame, id_col: str = "line_id", value_col: str = "value",
                     width: int = L.DEFAULT_WIDTH) -> DataFrame:
-    """Values held by two or more lines: first id, how many lines, and whether the line is valid."""
+    """Values held by two or more lines: first id, how many lines, and whether the line is valid.
+
+    One aggregate on the exact text.  Partial aggregation collapses a value
+    that many lines share (an empty line, a header) to one row per task before
+    the exchange; unique lines cross it once.
+    """
     grouped = lines.groupBy(F.col(value_col).alias("v")).agg(
         F.min(id_col).alias("first_line_id"), F.count(F.lit(1)).alias("n_lines"))
     return grouped.where(F.col("n_lines") >= 2).select(
@@ -38,14 +43,27 @@ def repeated_valid_lines(tagged: DataFrame, group_cols=("source",)) -> DataFrame
     return per_value.groupBy(*keys).agg(F.sum(F.col("k") - 1).cast("long").alias("n_repeated"))
 
 
-def overlap_counts(test: DataFrame, train: DataFrame, id_col: str = "line_id") -> DataFrame:
+def row_key(year, features, width: int) -> F.Column:
+    """64-bit hash of a typed row; ``+ 0.0`` maps -0.0 to 0.0 so rows equal as doubles hash equal."""
+    parts = [F.element_at(features, k + 1) + F.lit(0.0) for k in range(width)]
+    return F.xxhash64(year, *parts)
+
+
+def overlap_counts(test: DataFrame, train: DataFrame, id_col: str = "line_id",
+                   width: int = L.DEFAULT_WIDTH) -> DataFrame:
     """Test rows with at least one train row of equal label and equal features (as doubles).
 
-    Train rows are first counted per ``(year, features)`` (partial aggregation
-    absorbs a heavily repeated row), so each test row meets at most one
-    aggregated train row and the join cannot multiply rows.  Double keys are
-    normalised by Spark (-0.0 equals 0.0).
+    The held-out side is the small one: training rows are first reduced to
+    those whose row hash occurs among the test rows (a semi join on a 64-bit
+    key, broadcast by adaptive execution when the measured key set is small),
+    so the full training rows are never shuffled.  The survivors are counted
+    per exact ``(year, features)`` (partial aggregation absorbs a heavily
+    repeated row) and joined to the test rows on the exact key, so hash
+    collisions cannot produce a false match and each test row meets at most
+    one aggregated row.  Spark normalises -0.0 to 0.0 in the exact keys.
     """
-    train_counts = train.groupBy("year", "features").agg(F.count(F.lit(1)).alias("n_train_matches"))
-    return test.select(id_col, "year", "features").join(train_counts, ["year", "features"], "inner").select(
-        id_col, "n_train_matches")
+    t = test.select(id_col, "year", "features", row_key(F.col("year"), F.col("features"), width).alias("h"))
+    tr = train.select("year", "features", row_key(F.col("year"), F.col("features"), width).alias("h"))
+    near = tr.join(t.select("h").distinct(), "h", "left_semi")
+    counts = near.groupBy("year", "features").agg(F.count(F.lit(1)).alias("n_train_matches"))
+    return t.join(counts, ["year", "features"], "inner").select(id_col, "n_train_matches")

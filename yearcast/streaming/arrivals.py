@@ -49,6 +49,38 @@ def arrivals_path(data_dir: str) -> str:
 
 # ---------------------------------------------------------------- de-duplication
 
+def earliest_per_batch(arrivals: DataFrame) -> DataFrame:
+    """Map-side pre-reduction: within each Arrow batch keep one row per id, its earliest.
+
+    Stateless and per task, so it runs before the exchange on ``arrival_id``: an
+    id delivered many times reaches the state function as at most one row per
+    batch per task instead of all of its deliveries.
+    """
+
+    def keep_earliest(batches):
+        import numpy as np
+        import pyarrow as pa
+        import pyarrow.compute as pc
+
+        for batch in batches:
+            if batch.num_rows < 2:
+                yield batch
+                continue
+            table = pa.Table.from_batches([batch])
+            order = pc.sort_indices(table, sort_keys=[("arrival_id", "ascending"), ("received_at", "ascending")])
+            table = table.take(order)
+            ids = table.column("arrival_id")
+            if ids.null_count:
+                yield from table.to_batches()
+                continue
+            ids = ids.to_numpy()
+            first = np.ones(len(ids), dtype=bool)
+            first[1:] = ids[1:] != ids[:-1]
+            yield from table.filter(pa.array(first)).to_batches()
+
+    return arrivals.mapInArrow(keep_earliest, arrivals.schema)
+
+
 def first_deliveries(stream: DataFrame) -> DataFrame:
     """Each ``arrival_id`` once, with its earliest delivery (smallest ``received_at``).
 
@@ -76,7 +108,7 @@ def first_deliveries(stream: DataFrame) -> DataFrame:
         yield best
 
     cols = stream.select("arrival_id", "sent_at", "received_at", "body")
-    return cols.groupBy("arrival_id").applyInPandasWithState(
+    return earliest_per_batch(cols).groupBy("arrival_id").applyInPandasWithState(
         first_delivery,
         outputStructType=ARRIVAL_SCHEMA,
         stateStructType="seen boolean",
