@@ -33,6 +33,7 @@ CASES = [
     (S.head_predictions, Q.HEAD_PREDICTIONS, 1),
     (S.clamp_report, Q.CLAMP_REPORT, 0),
     (S.mae_by_year, Q.MAE_BY_YEAR, 1),
+    (S.fit_quality, Q.FIT_QUALITY, 0),
     (S.worst_predictions, Q.WORST_PREDICTIONS, 1),
     (S.error_histogram, Q.ERROR_HISTOGRAM, 1),
     (S.scale_columns, Q.SCALE_COLUMNS, 1),

@@ -52,6 +52,21 @@ def clamp_report(scored: DataFrame, low: float = LF.DEFAULT_LOW, high: float = L
     )
 
 
+def fit_quality(scored: DataFrame) -> DataFrame:
+    """Held-out ``n_test``, MAE, RMSE and R² (against the held-out mean) in one aggregate."""
+    e = F.col("prediction") - F.col("year")
+    agg = scored.agg(
+        F.count(F.lit(1)).alias("n_test"),
+        F.avg("abs_error").alias("mae"),
+        F.avg(e * e).alias("mse"),
+        F.var_pop(F.col("year").cast("double")).alias("var"),
+    )
+    return agg.select(
+        "n_test", "mae", F.sqrt("mse").alias("rmse"),
+        F.when(F.col("var") > 0, F.lit(1.0) - F.col("mse") / F.col("var")).alias("r2"),
+    )
+
+
 def error_by_label(scored: DataFrame) -> DataFrame:
     """Per true label: count, mean absolute error and mean signed error (prediction - label)."""
     return scored.groupBy("year").agg(

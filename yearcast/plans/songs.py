@@ -226,6 +226,11 @@ def clamp_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.clamp_report(_scored_test(spark, data_dir))
 
 
+def fit_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out MAE, RMSE and R² of the training fit."""
+    return E.fit_quality(_scored_test(spark, data_dir))
+
+
 def mae_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.error_by_label(_scored_test(spark, data_dir))
 

@@ -173,6 +173,11 @@ SELECT count(*) AS n_test, count(*) FILTER (WHERE prediction < 1930) AS n_low,
                            ELSE prediction END)) AS mae_clamped
 FROM sc"""
 
+FIT_QUALITY = f"""WITH RECURSIVE {SCORED_CTE}
+SELECT count(*) AS n_test, avg(abs_error) AS mae, sqrt(avg((prediction - year) * (prediction - year))) AS rmse,
+       CASE WHEN var_pop(year) > 0 THEN 1 - avg((prediction - year) * (prediction - year)) / var_pop(year) END AS r2
+FROM sc"""
+
 MAE_BY_YEAR = f"""WITH RECURSIVE {SCORED_CTE}
 SELECT year, count(*) AS n, avg(abs_error) AS mae, avg(prediction - year) AS bias FROM sc GROUP BY year"""
 
