@@ -2,8 +2,8 @@
 
 Every profile is one aggregation with map-side partial aggregation, so a label
 that holds a large share of the rows costs one partial row per task, not a
-hot reducer.  Gap filling generates the bins from the observed range and joins
-them to the (small) per-label counts.
+hot reducer.  Gap filling works on the (small) per-label counts alone: each
+present label emits the zero rows up to the next present label.
 """
 
 from __future__ import annotations
@@ -45,14 +45,21 @@ def label_counts(rows: DataFrame, label_col: str = "year") -> DataFrame:
 def fill_gaps(counts: DataFrame, key: str, value_cols: Sequence[str]) -> DataFrame:
     """One row per integer ``key`` from the smallest to the largest, missing values 0.
 
-    The bins come from ``sequence(min, max)`` over the counts table (already one
-    row per key), joined back to the counts; no table-sized data is involved.
+    ``counts`` holds one row per present key (already aggregated, so it is as
+    small as the number of distinct keys).  Each row finds the next present key
+    with ``lead`` over that small table and emits itself followed by a zero row
+    for every key in the gap.  The data is scanned once and nothing is joined.
     """
-    bounds = counts.agg(F.min(key).alias("lo"), F.max(key).alias("hi")).where(F.col("lo").isNotNull())
-    bins = bounds.select(F.explode(F.sequence("lo", "hi")).alias(key))
-    joined = bins.join(counts, key, "left")
-    return joined.select(F.col(key), *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
-                                       for c in value_cols])
+    nxt = F.lead(key).over(Window.orderBy(key))
+    with_next = counts.select(F.col(key), *[F.col(c).cast("long").alias(c) for c in value_cols],
+                              nxt.alias("_next"))
+    present = F.struct(F.col(key).alias(key), *[F.col(c).alias(c) for c in value_cols])
+    missing = F.when(
+        F.col("_next") > F.col(key) + 1,
+        F.transform(F.sequence(F.col(key) + 1, F.col("_next") - 1),
+                    lambda k: F.struct(k.alias(key), *[F.lit(0).cast("long").alias(c) for c in value_cols])),
+    ).otherwise(F.array().cast(f"array<struct<{key}:int,{','.join(c + ':bigint' for c in value_cols)}>>"))
+    return with_next.select(F.explode(F.concat(F.array(present), missing)).alias("r")).select("r.*")
 
 
 def label_histogram(rows: DataFrame, label_col: str = "year", tick_every: int = 10) -> DataFrame:
