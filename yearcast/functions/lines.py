@@ -119,6 +119,25 @@ def is_valid_line(value: Column, width: int = DEFAULT_WIDTH) -> Column:
     )
 
 
+def parsed_fields(value: Column, width: int = DEFAULT_WIDTH) -> Column:
+    """``struct(year, features, shape_ok)`` of a line, each part computed once.
+
+    ``shape_ok`` is the width and character test; the line is valid when
+    ``shape_ok`` holds, ``year`` is not NULL and ``features`` are all finite
+    (see :func:`is_valid_parsed`).
+    """
+    return F.struct(
+        leading_label(value).alias("year"),
+        feature_values(value, width).alias("features"),
+        ((field_count(value) == width + 1) & ~value.rlike(FOREIGN_CHARACTER)).alias("shape_ok"),
+    )
+
+
+def is_valid_parsed(shape_ok: Column, year: Column, features: Column, width: int = DEFAULT_WIDTH) -> Column:
+    """Validity from the parts of :func:`parsed_fields`; equals :func:`is_valid_line`."""
+    return shape_ok & year.isNotNull() & _all_finite_numbers(features, width)
+
+
 def invalid_reason(value: Column, width: int = DEFAULT_WIDTH) -> Column:
     """First rule a line breaks: ``width``, ``year`` or ``feature``; NULL if valid."""
     return (

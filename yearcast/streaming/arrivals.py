@@ -31,6 +31,7 @@ from yearcast.functions.lines import DEFAULT_WIDTH
 from yearcast.operators.moments import Moments, moment_cells, collect_moments
 from yearcast.operators.regression import fit_ols_from_moments, weights_frame
 from yearcast.operators.solve import solve_least_squares
+from yearcast.operators.parse import with_parsed
 from yearcast.plans.ingest import read_batches
 from yearcast.plans.songs import table_path, train_path, typed_rows
 from yearcast.plans.workspace import path_exists, run_dir
@@ -118,15 +119,16 @@ def first_deliveries(stream: DataFrame) -> DataFrame:
 
 
 def tag_bodies(arrivals: DataFrame, width: int = DEFAULT_WIDTH) -> DataFrame:
-    """Add ``valid``, ``reason``, ``year`` and ``features`` parsed from ``body``."""
+    """Add ``valid``, ``reason``, ``year`` and ``features`` parsed from ``body`` (parsed once)."""
+    cols = [F.col(c) for c in arrivals.columns]
+    p = with_parsed(arrivals, cols, "body", width)
     b = F.col("body")
-    valid = L.is_valid_line(b, width)
-    return arrivals.select(
-        "*",
-        valid.alias("valid"),
-        L.invalid_reason(b, width).alias("reason"),
-        F.when(valid, L.leading_label(b)).alias("year"),
-        F.when(valid, L.feature_values(b, width)).alias("features"),
+    return p.select(
+        *cols,
+        F.col("valid"),
+        F.when(~F.col("valid"), L.invalid_reason(b, width)).alias("reason"),
+        F.when(F.col("valid"), F.col("year")).alias("year"),
+        F.when(F.col("valid"), F.col("features")).alias("features"),
     )
 
 
