@@ -12,7 +12,7 @@ from yearcast.operators import evaluation as E
 from yearcast.operators import moments as M
 from yearcast.operators import parse as P
 from yearcast.operators import profile as PR
-from yearcast.operators.regression import LinearModel, fit_ols_from_moments
+from yearcast.operators.regression import fit_ols_from_moments
 from yearcast.operators.solve import condition_numbers, solve_scaled
 from yearcast.plans.songs import histogram_rows, profile_from_label_counts
 

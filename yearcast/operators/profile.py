@@ -38,28 +38,37 @@ def profile(rows: DataFrame, label_col: str = "year", features_col: str = "featu
 
 
 def label_counts(rows: DataFrame, label_col: str = "year") -> DataFrame:
-    """Rows per label value present."""
+    """Rows per label value present (one aggregate; a label with many rows is one partial per task)."""
     return rows.groupBy(F.col(label_col).alias("year")).agg(F.count(F.lit(1)).alias("n"))
 
 
-def fill_gaps(counts: DataFrame, key: str, value_cols: Sequence[str]) -> DataFrame:
+GAP_BLOCK = 1 << 16
+
+
+def fill_gaps(counts: DataFrame, key: str, value_cols: Sequence[str], parallelism: int | None = None) -> DataFrame:
     """One row per integer ``key`` from the smallest to the largest, missing values 0.
 
     ``counts`` holds one row per present key (already aggregated, so it is as
     small as the number of distinct keys).  Each row finds the next present key
     with ``lead`` over that small table and emits itself followed by a zero row
     for every key in the gap.  The data is scanned once and nothing is joined.
+    Generation is spread over tasks and a long gap is cut into blocks of
+    ``GAP_BLOCK`` keys, so even a very wide range is not produced by one task.
     """
+    types = dict(counts.dtypes)
     nxt = F.lead(key).over(Window.orderBy(key))
-    with_next = counts.select(F.col(key), *[F.col(c).cast("long").alias(c) for c in value_cols],
-                              nxt.alias("_next"))
-    present = F.struct(F.col(key).alias(key), *[F.col(c).alias(c) for c in value_cols])
-    missing = F.when(
-        F.col("_next") > F.col(key) + 1,
-        F.transform(F.sequence(F.col(key) + 1, F.col("_next") - 1),
-                    lambda k: F.struct(k.alias(key), *[F.lit(0).cast("long").alias(c) for c in value_cols])),
-    ).otherwise(F.array().cast(f"array<struct<{key}:int,{','.join(c + ':bigint' for c in value_cols)}>>"))
-    return with_next.select(F.explode(F.concat(F.array(present), missing)).alias("r")).select("r.*")
+    with_next = counts.select(F.col(key), *value_cols, nxt.alias("_next"))
+    spread = with_next.repartition(parallelism) if parallelism else with_next.repartition(
+        counts.sparkSession.sparkContext.defaultParallelism)
+    present = spread.select(key, *value_cols)
+    gaps = spread.where(F.col("_next") > F.col(key) + 1).select(
+        F.explode(F.sequence(F.col(key) + 1, F.col("_next") - 1, F.lit(GAP_BLOCK))).alias("_start"),
+        (F.col("_next") - 1).alias("_end"),
+    ).select(
+        F.explode(F.sequence("_start", F.least(F.col("_start") + (GAP_BLOCK - 1), F.col("_end")))).alias(key),
+        *[F.lit(0).cast(types[c]).alias(c) for c in value_cols],
+    )
+    return present.unionByName(gaps)
 
 
 def label_histogram(rows: DataFrame, label_col: str = "year", tick_every: int = 10) -> DataFrame:
@@ -142,16 +151,19 @@ def approx_quantiles(rows: DataFrame, probabilities: Sequence[float], label_col:
 
 
 def year_mix(train: DataFrame, test: DataFrame, label_col: str = "year") -> DataFrame:
-    """Train and test label counts side by side, gaps filled, with each side's share."""
+    """Train and test label counts side by side, gaps filled, with each side's share.
+
+    Shares are taken on the per-label table (one row per present label, so its
+    global window is small) before the gaps are filled with zeros.
+    """
     both = train.select(F.col(label_col).alias("year"), F.lit(1).alias("tr"), F.lit(0).alias("te")).unionByName(
         test.select(F.col(label_col).alias("year"), F.lit(0).alias("tr"), F.lit(1).alias("te")))
     counts = both.groupBy("year").agg(F.sum("tr").cast("long").alias("n_train"),
                                       F.sum("te").cast("long").alias("n_test"))
-    filled = fill_gaps(counts, "year", ["n_train", "n_test"])
-    # The filled table has one row per label value, so a global window over it is small.
     whole = Window.partitionBy()
-    return filled.select(
+    shares = counts.select(
         "year", "n_train", "n_test",
         (F.col("n_train") / F.sum("n_train").over(whole)).alias("share_train"),
         (F.col("n_test") / F.sum("n_test").over(whole)).alias("share_test"),
     )
+    return fill_gaps(shares, "year", ["n_train", "n_test", "share_train", "share_test"])

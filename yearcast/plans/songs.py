@@ -28,7 +28,6 @@ from yearcast.operators import moments as M
 from yearcast.operators import parse as P
 from yearcast.operators import profile as PR
 from yearcast.operators.regression import (
-    LinearModel,
     fit_ols_from_moments,
     fit_ols_iterative,
     weights_frame,
