@@ -14,7 +14,7 @@ from yearcast.operators import parse as P
 from yearcast.operators import profile as PR
 from yearcast.operators.regression import fit_ols_from_moments
 from yearcast.operators.solve import condition_numbers, solve_scaled
-from yearcast.plans.songs import histogram_rows, profile_from_label_counts
+from yearcast.plans.songs import label_profile, local_analysis
 
 TRAIN = ["1990,0,0", "1992,1,0", "1987,0,1", "1989,1,1", "1994,2,0", "1992,4,2"]
 TEST = ["1991,0.125,0", "1930,0,30", "2005,20,0", "1989,1,1"]
@@ -86,12 +86,26 @@ def test_scaled_model_scores_like_plain(tiny_moments, test_rows):
     assert np.allclose([r.prediction for r in a], [r.prediction for r in b], atol=1e-9)
 
 
-def test_local_profile_helpers_match_spark_profile(train, tiny_moments):
-    counts = {r.year: r.n for r in PR.label_counts(train).collect()}
-    n, mean, std, lo, hi, f12 = profile_from_label_counts(counts, tiny_moments)
-    assert (n, lo, hi) == (6, 1987, 1994)
-    assert close(mean, 11944 / 6) and close(std, math.sqrt(94 / 15)) and close(f12, 9.0)
-    assert [r[1] for r in histogram_rows(counts)] == [1, 0, 1, 1, 0, 2, 0, 1]
+def test_exact_label_profile(train):
+    r = label_profile(PR.label_counts(train)).collect()[0]
+    assert (r.n, int(r.s), r.lo, r.hi) == (6, 11944, 1987, 1994)
+    assert (int(r.q) * 6 - int(r.s) ** 2) / (6 * 5) == pytest.approx(94 / 15)
+
+
+def test_local_analysis_on_line_tables(spark, tmp_path):
+    import os
+
+    for name, rows in (("train", TRAIN), ("test", TEST)):
+        spark.createDataFrame(list(enumerate(rows)), "line_id bigint, value string").write.parquet(
+            os.path.join(str(tmp_path), name))
+    res = local_analysis(spark, os.path.join(str(tmp_path), "train"), os.path.join(str(tmp_path), "test"), width=2)
+    r = res.summary.collect()[0]
+    assert (r.n_train, r.year_min, r.year_max, r.n_test) == (6, 1987, 1994, 4)
+    assert close(r.year_stddev, math.sqrt(94 / 15)) and close(r.f1_dot_f2, 9.0)
+    assert close(r.mae, 13.9375) and close(r.mae_clamped, 1.4375)
+    assert [x.n for x in res.histogram.collect()] == [1, 0, 1, 1, 0, 2, 0, 1]
+    assert [x.prediction_rounded for x in res.head] == [1990, 1900, 2030, 1989]
+    assert np.allclose(res.scaled_weights, [9.380832, -7.348469, 4874.484588], atol=1e-6)
 
 
 def test_condition_numbers_drop_with_scaling(tiny_moments):

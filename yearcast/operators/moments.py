@@ -195,10 +195,3 @@ def collect_moments(rows: DataFrame, width: int, label_col: str = "year",
     cells = moment_cells(rows, width, label_col, features_col).collect()
     return Moments.from_cells(cells, width)
 
-
-def collect_moments_and_label_counts(rows: DataFrame, width: int, label_col: str = "year",
-                                     features_col: str = "features") -> tuple[Moments, dict]:
-    """One pass: the moment matrix and ``{label: count}`` (one entry per distinct label)."""
-    cells = moment_cells(rows, width, label_col, features_col, label_counts=True).collect()
-    counts = {int(r[1]): int(round(r[2])) for r in cells if int(r[0]) == LABEL_COUNT_ROW}
-    return Moments.from_cells(cells, width), counts

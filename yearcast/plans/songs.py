@@ -33,6 +33,7 @@ from yearcast.operators.regression import (
     weights_frame,
 )
 from yearcast.operators.solve import condition_numbers, solve_scaled
+from yearcast.plans.workspace import shared_dir
 from yearcast.sources.lines import read_line_table
 
 QUANTILES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
@@ -153,6 +154,8 @@ def moments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def leading_block_rows(m: M.Moments, weights: np.ndarray, k: int = 4) -> list:
+    """First ``k`` entries of ``X^T y`` and of the weights, and the leading ``k x k`` block of ``X^T X``."""
+    k = min(k, len(weights))
     rows = [("xty", i + 1, 0, float(m.xty[i])) for i in range(k)]
     g = m.gram
     rows += [("gram", i + 1, j + 1, float(g[i, j])) for i in range(k) for j in range(k)]
@@ -299,7 +302,7 @@ def cluster_regression_scaled_clamped(spark: SparkSession, data_dir: str) -> Dat
 @dataclass
 class LocalAnalysis:
     summary: DataFrame          # one row of headline figures
-    histogram: list             # (year, n, tick) rows, gap filled
+    histogram: DataFrame        # (year, n, tick), gap filled, ascending
     leading_block: list         # (what, i, j, value) rows
     head: list                  # first four test rows: (line_id, prediction, prediction_rounded)
     scaled_weights: np.ndarray  # weights of the refit on L2-scaled columns
@@ -310,44 +313,46 @@ LOCAL_SUMMARY_SCHEMA = ("n_train bigint, year_mean double, year_stddev double, y
                         "year_max int, f1_dot_f2 double, n_test bigint, mae double, mae_clamped double")
 
 
-def profile_from_label_counts(counts: dict, m: M.Moments) -> tuple:
-    """``(n, mean, sample deviation, min, max, x1 . x2)`` from exact integer label counts.
+def label_profile(label_counts: DataFrame) -> DataFrame:
+    """``(n, s, q, lo, hi)`` from ``(year, n)`` rows: count, sum and sum of squares, exact.
 
-    The deviation is computed exactly from the counts (integer arithmetic),
-    with no cancellation whatever the row count.
+    Sums are taken in ``decimal(38, 0)``, so the deviation derived from them
+    has no cancellation error whatever the row count.
     """
-    n = sum(counts.values())
-    if n == 0:
-        return 0, None, None, None, None, None
-    s = sum(y * c for y, c in counts.items())
-    q = sum(y * y * c for y, c in counts.items())
-    std = float(np.sqrt((q * n - s * s) / (n * (n - 1)))) if n >= 2 else None
-    f12 = float(m.matrix[1, 2]) if m.width >= 2 else None
-    return n, s / n, std, min(counts), max(counts), f12
-
-
-def histogram_rows(counts: dict, tick_every: int = 10) -> list:
-    """Gap-filled ``(year, n, tick)`` rows from label counts, ascending."""
-    if not counts:
-        return []
-    return [(y, counts.get(y, 0), str(y) if y % tick_every == 0 else "")
-            for y in range(min(counts), max(counts) + 1)]
+    y = F.col("year").cast("decimal(38,0)")
+    n = F.col("n").cast("decimal(38,0)")
+    return label_counts.agg(F.sum("n").cast("long").alias("n"), F.sum(y * n).alias("s"),
+                            F.sum(y * y * n).alias("q"), F.min("year").alias("lo"), F.max("year").alias("hi"))
 
 
 def local_analysis(spark: SparkSession, train_location: str, test_location: str,
                    width: int = DEFAULT_WIDTH) -> LocalAnalysis:
     """Profile the training rows, fit, and score the test rows plainly and clamped.
 
-    One scan of the training lines yields the moment matrix and the per-label
-    counts together; the profile, the gap-filled histogram, the leading block,
-    the plain fit and the scaled refit all derive from them on the driver
-    (O(d^2 + labels) values).  One scan of the test lines gives both errors and
-    a top-k over the test lines gives the first four predictions.
+    One scan of the training lines yields the moment cells and the per-label
+    counts together; that small table (O(d^2 + labels) rows) is checkpointed to
+    the shared folder, and the profile, the gap-filled histogram, the leading
+    block, the plain fit and the scaled refit all derive from it.  One scan of
+    the test lines gives both errors and a top-k gives the first four
+    predictions.
     """
+    shared_dir(spark)
     train = typed_rows(spark, train_location, width)
-    m, counts = M.collect_moments_and_label_counts(train, width)
-    n_train, mean, std, lo, hi, f12 = profile_from_label_counts(counts, m)
-    hist = histogram_rows(counts)
+    cells = M.moment_cells(train, width, label_counts=True).checkpoint()
+    m = M.Moments.from_cells(cells.where(F.col("i") >= 0).collect(), width)
+    counts = cells.where(F.col("i") == M.LABEL_COUNT_ROW).select(
+        F.col("j").alias("year"), F.round("value").cast("long").alias("n"))
+    prof = label_profile(counts).collect()[0]
+    n_train = int(prof["n"] or 0)
+    mean = std = None
+    if n_train:
+        s_, q_ = int(prof["s"]), int(prof["q"])
+        mean = s_ / n_train
+        if n_train >= 2:
+            std = float(np.sqrt((q_ * n_train - s_ * s_) / (n_train * (n_train - 1))))
+    f12 = float(m.matrix[1, 2]) if (n_train and width >= 2) else None
+    hist = PR.fill_gaps(counts, "year", ["n"]).select(
+        "year", "n", LF.tick_label(F.col("year")).alias("tick")).orderBy("year")
 
     model, sol = fit_ols_from_moments(m)
     scaled = solve_scaled(m)
@@ -357,8 +362,8 @@ def local_analysis(spark: SparkSession, train_location: str, test_location: str,
     head = E.head_predictions(test).collect()
 
     summary = spark.createDataFrame(
-        [(n_train, mean, std, lo, hi, f12, metrics["n_test"], metrics["mae"], metrics["mae_clamped"])],
-        LOCAL_SUMMARY_SCHEMA)
+        [(n_train, mean, std, prof["lo"], prof["hi"], f12, metrics["n_test"], metrics["mae"],
+          metrics["mae_clamped"])], LOCAL_SUMMARY_SCHEMA)
     return LocalAnalysis(summary, hist, leading_block_rows(m, sol.weights), head,
                          scaled.scaled_weights, scaled.norms)
 
