@@ -42,6 +42,18 @@ CASES = [
     (S.cluster_regression_fused, Q.CLUSTER_REGRESSION, 0),
     (S.cluster_regression_scaled_clamped, Q.CLUSTER_REGRESSION_SCALED_CLAMPED, 0),
     (S.local_song_analysis, Q.LOCAL_SONG_ANALYSIS, 0),
+    (S.project_label, Q.PROJECT_LABEL, 1),
+    (S.project_features, Q.PROJECT_FEATURES, 1),
+    (S.with_intercept, Q.WITH_INTERCEPT, 1),
+    (S.abs_error, Q.ABS_ERROR, 1),
+    (S.decade_ticks, Q.DECADE_TICKS, 1),
+    (S.row_count, Q.ROW_COUNT, 0),
+    (S.label_mean, Q.LABEL_MEAN, 0),
+    (S.label_stddev, Q.LABEL_STDDEV, 0),
+    (S.label_range, Q.LABEL_RANGE, 0),
+    (S.column_dot, Q.COLUMN_DOT, 0),
+    (S.mae, Q.MAE, 0),
+    (S.ols_weights_fused, Q.OLS_WEIGHTS, 1),
 ]
 
 

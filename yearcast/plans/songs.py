@@ -97,8 +97,56 @@ def approx_distinct_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return both.groupBy("source").agg(F.approx_count_distinct("value", 0.01).alias("n_distinct"))
 
 
+# ---------------------------------------------------------------- row operators
+
+def project_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The label of every valid training line."""
+    return parse_labeled(spark, data_dir).select("line_id", "year")
+
+
+def project_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature vector of every valid training line."""
+    return parse_labeled(spark, data_dir).select("line_id", "features")
+
+
+def with_intercept(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid training line's features with the constant 1.0 appended as the last column."""
+    return parse_labeled(spark, data_dir).select("line_id", LF.with_intercept(F.col("features")).alias("features"))
+
+
+def abs_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Absolute error of every held-out prediction."""
+    return _scored_test(spark, data_dir).select("line_id", "abs_error")
+
+
+def decade_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Axis labels of the year histogram: the year when divisible by ten, else empty."""
+    return label_histogram(spark, data_dir).select("year", "tick")
+
+
 # ---------------------------------------------------------------- profiles
 
+def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PR.profile(parse_labeled(spark, data_dir)).select("n")
+
+
+def label_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PR.profile(parse_labeled(spark, data_dir)).select("year_sum", "year_mean")
+
+
+def label_stddev(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PR.profile(parse_labeled(spark, data_dir)).select("year_stddev")
+
+
+def label_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    return PR.profile(parse_labeled(spark, data_dir)).select("year_min", "year_max")
+
+
+def column_dot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum over training rows of feature 1 times feature 2."""
+    return PR.profile(parse_labeled(spark, data_dir)).select("f1_dot_f2")
+
+
 def profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-row profile of the training labels and the first two features."""
     return PR.profile(parse_labeled(spark, data_dir))
@@ -175,6 +223,13 @@ def ols_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return weights_frame(spark, sol.weights)
 
 
+def ols_weights_fused(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least-squares weights solved from the stacked ``[X^T y; X^T X]`` of one pass."""
+    m = M.collect_moments(parse_labeled(spark, data_dir), DEFAULT_WIDTH)
+    _, sol = fit_ols_from_moments(m)
+    return weights_frame(spark, sol.weights)
+
+
 def ols_weights_scaled(spark: SparkSession, data_dir: str) -> DataFrame:
     m = M.collect_moments(parse_labeled(spark, data_dir), DEFAULT_WIDTH)
     sol = solve_scaled(m)
@@ -233,6 +288,11 @@ def fit_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.fit_quality(_scored_test(spark, data_dir))
 
 
+def mae(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean absolute error of the held-out predictions (unrounded, unclamped)."""
+    return E.mae(_scored_test(spark, data_dir)).select("mae")
+
+
 def mae_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.error_by_label(_scored_test(spark, data_dir))
 

@@ -243,3 +243,25 @@ SELECT line_id, year, prediction, CAST(sign(prediction) * floor(abs(prediction)
        CASE WHEN prediction < 1930 THEN 1930.0 WHEN prediction > 2010 THEN 2010.0 ELSE prediction END AS prediction_clamped,
        abs_error
 FROM sc"""
+
+PROJECT_LABEL = f"SELECT line_id, year FROM ({TYPED_TRAIN})"
+
+PROJECT_FEATURES = f"SELECT line_id, features FROM ({TYPED_TRAIN})"
+
+WITH_INTERCEPT = f"SELECT line_id, list_concat(features, [1.0::DOUBLE]) AS features FROM ({TYPED_TRAIN})"
+
+ABS_ERROR = f"WITH RECURSIVE {SCORED_CTE}\nSELECT line_id, abs_error FROM sc"
+
+DECADE_TICKS = f"SELECT year, tick FROM ({LABEL_HISTOGRAM})"
+
+ROW_COUNT = f"SELECT count(*) AS n FROM ({TYPED_TRAIN})"
+
+LABEL_MEAN = f"SELECT sum(year)::BIGINT AS year_sum, sum(year)::DOUBLE / count(*) AS year_mean FROM ({TYPED_TRAIN})"
+
+LABEL_STDDEV = f"SELECT stddev_samp(year) AS year_stddev FROM ({TYPED_TRAIN})"
+
+LABEL_RANGE = f"SELECT min(year) AS year_min, max(year) AS year_max FROM ({TYPED_TRAIN})"
+
+COLUMN_DOT = f"SELECT sum(features[1] * features[2]) AS f1_dot_f2 FROM ({TYPED_TRAIN})"
+
+MAE = f"WITH RECURSIVE {SCORED_CTE}\nSELECT avg(abs_error) AS mae FROM sc"
