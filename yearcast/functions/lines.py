@@ -24,36 +24,18 @@ from pyspark.sql import functions as F
 
 DEFAULT_WIDTH = 90
 
-# Field grammar.  Only spaces and tabs may surround a field.
-_PAD = "[ \\t]*"
+# Grammar of the label field after trimming: an optional sign and decimal digits.
 LABEL_FIELD = "[+-]?[0-9]+"
-NUMBER_FIELD = "[+-]?(?:[0-9]+(?:\\.[0-9]*)?|\\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 
 REASON_WIDTH = "width"
 REASON_YEAR = "year"
 REASON_FEATURE = "feature"
 
 
-def line_pattern(width: int = DEFAULT_WIDTH) -> str:
-    """Java regex matching a whole line of one label and ``width`` numbers.
-
-    ``\\z`` (not ``$``) anchors the end so a trailing carriage return or other
-    line terminator is never tolerated.
-    """
-    return (
-        f"^{_PAD}{LABEL_FIELD}{_PAD}"
-        f"(?:,{_PAD}{NUMBER_FIELD}{_PAD}){{{width}}}\\z"
-    )
-
-
 def label_pattern() -> str:
     return f"^{LABEL_FIELD}\\z"
 
 
-def number_pattern() -> str:
-    return f"^{NUMBER_FIELD}\\z"
-
-
 def fields(value: Column) -> Column:
     """All comma-separated fields, trailing empty fields kept."""
     return F.split(value, ",", -1)
@@ -85,7 +67,7 @@ def feature_values(value: Column, width: int = DEFAULT_WIDTH) -> Column:
 
 # Characters a valid line can hold.  Excluding every other character (letters such as
 # d, f, x, inf, nan, quotes, semicolons) leaves the double cast accepting exactly the
-# number grammar above, so the cast itself validates each numeric field.
+# number grammar of the module docstring, so the cast itself validates each numeric field.
 FOREIGN_CHARACTER = "[^0-9eE+\\-., \\t]"
 
 _INF = float("inf")
