@@ -26,7 +26,7 @@ from yearcast.operators.duplicates import repeated_valid_lines
 from yearcast.plans.songs import fit_from_location, test_path, train_path, typed_rows
 from yearcast.plans.workspace import path_exists, run_dir, shared_dir
 from yearcast.sources.feed import read_line_stream
-from yearcast.sources.lines import read_line_table
+from yearcast.sources.lines import read_lines
 
 TYPED_SCHEMA = "line_id bigint, year int, features array<double>"
 QUARANTINE_SCHEMA = "line_id bigint, value string, reason string"
@@ -40,7 +40,7 @@ def stable_dir(spark: SparkSession, job: str, key: str) -> str:
 
 
 def ingest_exports(spark: SparkSession, sources: dict, out_dir: str,
-                   width: int = DEFAULT_WIDTH) -> DataFrame:
+                   width: int = DEFAULT_WIDTH, fmt: str = "parquet") -> DataFrame:
     """Validate each export, write ``typed`` and ``quarantine`` partitioned by source, count.
 
     The tagged lines are persisted (memory, spilling to disk) so the two writes
@@ -49,7 +49,7 @@ def ingest_exports(spark: SparkSession, sources: dict, out_dir: str,
     """
     tagged = None
     for name, path in sources.items():
-        part = P.tag_lines(read_line_table(spark, path), width=width).withColumn("source", F.lit(name))
+        part = P.tag_lines(read_lines(spark, path, fmt), width=width).withColumn("source", F.lit(name))
         tagged = part if tagged is None else tagged.unionByName(part)
     tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -121,10 +121,10 @@ def song_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_predictions(spark: SparkSession, train_location: str, test_location: str, out_path: str,
-                       width: int = DEFAULT_WIDTH) -> DataFrame:
+                       width: int = DEFAULT_WIDTH, fmt: str = "parquet") -> DataFrame:
     """Write ``(line_id, year, prediction, prediction_rounded, prediction_clamped, abs_error)``."""
-    model, _, _ = fit_from_location(spark, train_location, width)
-    table = E.predictions_table(typed_rows(spark, test_location, width), model)
+    model, _, _ = fit_from_location(spark, train_location, width, fmt=fmt)
+    table = E.predictions_table(typed_rows(spark, test_location, width, fmt), model)
     table.write.mode("overwrite").parquet(out_path)
     return spark.read.parquet(out_path)
 

@@ -34,7 +34,7 @@ from yearcast.operators.regression import (
 )
 from yearcast.operators.solve import condition_numbers, solve_scaled
 from yearcast.plans.workspace import shared_dir
-from yearcast.sources.lines import read_line_table
+from yearcast.sources.lines import read_line_table, read_lines
 
 QUANTILES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
 
@@ -51,14 +51,15 @@ def test_path(data_dir: str) -> str:
     return table_path(data_dir, "test_lines")
 
 
-def typed_rows(spark: SparkSession, path: str, width: int = DEFAULT_WIDTH) -> DataFrame:
-    return P.parse_labeled(read_line_table(spark, path), width=width)
+def typed_rows(spark: SparkSession, path: str, width: int = DEFAULT_WIDTH, fmt: str = "parquet") -> DataFrame:
+    """Valid lines of the export at ``path`` (a Parquet line table, or plain text with ``fmt="text"``)."""
+    return P.parse_labeled(read_lines(spark, path, fmt), width=width)
 
 
 def fit_from_location(spark: SparkSession, path: str, width: int = DEFAULT_WIDTH,
-                      scaled: bool = False):
+                      scaled: bool = False, fmt: str = "parquet"):
     """Moments pass over the training lines at ``path`` and the driver-side solve."""
-    m = M.collect_moments(typed_rows(spark, path, width), width)
+    m = M.collect_moments(typed_rows(spark, path, width, fmt), width)
     model, sol = fit_ols_from_moments(m, scaled)
     return model, sol, m
 
@@ -322,26 +323,26 @@ def train_test_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- cluster jobs
 
 def evaluate_plain(spark: SparkSession, train_location: str, test_location: str,
-                   width: int = DEFAULT_WIDTH) -> DataFrame:
+                   width: int = DEFAULT_WIDTH, fmt: str = "parquet") -> DataFrame:
     """Fit least squares on the training lines and report ``(n_test, mae)`` on the test lines."""
-    model, _, _ = fit_from_location(spark, train_location, width)
-    return E.mae(E.score(typed_rows(spark, test_location, width), model))
+    model, _, _ = fit_from_location(spark, train_location, width, fmt=fmt)
+    return E.mae(E.score(typed_rows(spark, test_location, width, fmt), model))
 
 
 def evaluate_fused(spark: SparkSession, train_location: str, test_location: str,
-                   width: int = DEFAULT_WIDTH) -> DataFrame:
+                   width: int = DEFAULT_WIDTH, fmt: str = "parquet") -> DataFrame:
     """As :func:`evaluate_plain`; ``X^T y`` and ``X^T X`` come from one stacked moments pass."""
-    m = M.collect_moments(typed_rows(spark, train_location, width), width)
+    m = M.collect_moments(typed_rows(spark, train_location, width, fmt), width)
     model, _ = fit_ols_from_moments(m)
-    return E.mae(E.score(typed_rows(spark, test_location, width), model))
+    return E.mae(E.score(typed_rows(spark, test_location, width, fmt), model))
 
 
 def evaluate_scaled_clamped(spark: SparkSession, train_location: str, test_location: str,
                             width: int = DEFAULT_WIDTH, low: float = LF.DEFAULT_LOW,
-                            high: float = LF.DEFAULT_HIGH) -> DataFrame:
+                            high: float = LF.DEFAULT_HIGH, fmt: str = "parquet") -> DataFrame:
     """Fit on columns scaled by their training L2 norms, clamp predictions, report the error."""
-    model, _, _ = fit_from_location(spark, train_location, width, scaled=True)
-    scored = E.score(typed_rows(spark, test_location, width), model)
+    model, _, _ = fit_from_location(spark, train_location, width, scaled=True, fmt=fmt)
+    scored = E.score(typed_rows(spark, test_location, width, fmt), model)
     return E.clamp_report(scored, low, high).select("n_test", "n_low", "n_high", "mae_clamped")
 
 
@@ -386,7 +387,7 @@ def label_profile(label_counts: DataFrame) -> DataFrame:
 
 
 def local_analysis(spark: SparkSession, train_location: str, test_location: str,
-                   width: int = DEFAULT_WIDTH) -> LocalAnalysis:
+                   width: int = DEFAULT_WIDTH, fmt: str = "parquet") -> LocalAnalysis:
     """Profile the training rows, fit, and score the test rows plainly and clamped.
 
     One scan of the training lines yields the moment cells and the per-label
@@ -397,7 +398,7 @@ def local_analysis(spark: SparkSession, train_location: str, test_location: str,
     predictions.
     """
     shared_dir(spark)
-    train = typed_rows(spark, train_location, width)
+    train = typed_rows(spark, train_location, width, fmt)
     cells = M.moment_cells(train, width, label_counts=True).checkpoint()
     m = M.Moments.from_cells(cells.where(F.col("i") >= 0).collect(), width)
     counts = cells.where(F.col("i") == M.LABEL_COUNT_ROW).select(
@@ -417,7 +418,7 @@ def local_analysis(spark: SparkSession, train_location: str, test_location: str,
     model, sol = fit_ols_from_moments(m)
     scaled = solve_scaled(m)
 
-    test = E.score(typed_rows(spark, test_location, width), model)
+    test = E.score(typed_rows(spark, test_location, width, fmt), model)
     metrics = E.clamp_report(test).collect()[0]
     head = E.head_predictions(test).collect()
 

@@ -65,6 +65,18 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_lines(spark: SparkSession, location: str, fmt: str = "parquet") -> DataFrame:
+    """``(line_id, value)`` from a Parquet line table (``parquet``) or a plain text export (``text``).
+
+    For text, ``line_id`` is the 1-based line number in file order.
+    """
+    if fmt == "parquet":
+        return read_line_table(spark, location)
+    if fmt == "text":
+        return read_text_lines(spark, location).select(F.col("line_no").alias("line_id"), "value")
+    raise ValueError(f"unknown line format {fmt!r}; use 'parquet' or 'text'")
+
+
 def write_text_lines(lines: DataFrame, order_col: str, value_col: str, path: str) -> None:
     """Write one text file of ``value_col`` in ascending ``order_col``, one line each.
 

@@ -44,6 +44,24 @@ ARRIVAL_TYPED_SCHEMA = ("arrival_id bigint, sent_at timestamp, received_at times
 ARRIVAL_QUARANTINE_SCHEMA = "arrival_id bigint, received_at timestamp, body string, reason string"
 
 
+STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def prefer_rocksdb_state_store(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB unless the application chose a provider.
+
+    The first-delivery state holds one entry per arrival id ever seen; RocksDB
+    keeps it off the executor heap and checkpoints it incrementally.  A
+    provider named in the application's configuration is left alone, and a
+    restarted query keeps the provider recorded in its checkpoint.
+    """
+    if spark.sparkContext.getConf().contains(STATE_STORE_KEY):
+        return
+    if "HDFSBackedStateStoreProvider" in (spark.conf.get(STATE_STORE_KEY, "") or ""):
+        spark.conf.set(STATE_STORE_KEY, ROCKSDB_PROVIDER)
+
+
 def arrivals_path(data_dir: str) -> str:
     return table_path(data_dir, "song_arrivals")
 
@@ -159,7 +177,7 @@ def start_arrival_ingest(spark: SparkSession, source: str, out_dir: str, checkpo
     redeliveries), and a replayed batch overwrites its own folder, so the
     union of folders holds every valid arrival exactly once.
     """
-    firsts = tag_bodies(first_deliveries(read_arrival_stream(spark, source, max_files_per_trigger)), width)
+    firsts = tag_bodies(first_deliveries(_feed(spark, source, max_files_per_trigger)), width)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
@@ -196,7 +214,7 @@ def start_late_arrivals(spark: SparkSession, source: str, out_path: str, checkpo
                         late_after_seconds: float = LATE_AFTER_SECONDS,
                         max_files_per_trigger: int | None = None):
     """Append first deliveries that landed more than ``late_after_seconds`` after sending."""
-    firsts = first_deliveries(read_arrival_stream(spark, source, max_files_per_trigger))
+    firsts = first_deliveries(_feed(spark, source, max_files_per_trigger))
     delay = (F.unix_micros("received_at") - F.unix_micros("sent_at")) / F.lit(1e6)
     late = firsts.where(F.col("sent_at").isNotNull()).select(
         "arrival_id", "sent_at", "received_at", delay.alias("delay_seconds")
@@ -214,7 +232,12 @@ def stream_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _tagged_firsts(spark: SparkSession, source: str, max_files_per_trigger: int | None,
                    width: int = DEFAULT_WIDTH) -> DataFrame:
-    return tag_bodies(first_deliveries(read_arrival_stream(spark, source, max_files_per_trigger)), width)
+    return tag_bodies(first_deliveries(_feed(spark, source, max_files_per_trigger)), width)
+
+
+def _feed(spark: SparkSession, source: str, max_files_per_trigger: int | None) -> DataFrame:
+    prefer_rocksdb_state_store(spark)
+    return read_arrival_stream(spark, source, max_files_per_trigger)
 
 
 def start_year_counts(spark: SparkSession, source: str, out_path: str, checkpoint: str,
@@ -286,7 +309,7 @@ def start_score_arrivals(spark: SparkSession, source: str, model, out_dir: str,
                          high: float = LF.DEFAULT_HIGH):
     """Two queries over the feed: predictions keyed by arrival id, and the running error."""
     pred = model.prediction(F.col("features"))
-    firsts = tag_bodies(first_deliveries(read_arrival_stream(spark, source, max_files_per_trigger)))
+    firsts = tag_bodies(first_deliveries(_feed(spark, source, max_files_per_trigger)))
     scored = firsts.where(F.col("valid")).select("arrival_id", "year", pred.alias("prediction"))
     q1 = (scored.writeStream.format("parquet").option("path", f"{out_dir}/predictions")
           .option("checkpointLocation", f"{checkpoint}/predictions").trigger(availableNow=True).start())
