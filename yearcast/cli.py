@@ -1,10 +1,12 @@
 """Command line: run the song-year jobs with ``spark-submit``.
 
-    spark-submit -m yearcast.cli local-analysis TRAIN TEST [--format text]
-    spark-submit -m yearcast.cli evaluate {plain,fused,scaled-clamped} TRAIN TEST [--format text]
-    spark-submit -m yearcast.cli profile TRAIN [--format text]
-    spark-submit -m yearcast.cli ingest OUT_DIR NAME=PATH [NAME=PATH ...] [--format text]
-    spark-submit -m yearcast.cli export-predictions TRAIN TEST OUT [--format text]
+    spark-submit --py-files yearcast.zip yearcast/cli.py [--format text] COMMAND ...
+
+    local-analysis TRAIN TEST
+    evaluate {plain,fused,scaled-clamped} TRAIN TEST
+    profile TRAIN
+    ingest OUT_DIR NAME=PATH [NAME=PATH ...]
+    export-predictions TRAIN TEST OUT
 
 (or ``python -m yearcast.cli ...`` with a local Spark).  Locations are Parquet
 line tables (``line_id``, ``value``) or, with ``--format text``, plain text
