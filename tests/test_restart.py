@@ -129,3 +129,26 @@ def test_hot_arrival_id_is_reduced_and_exact(spark, scratch):
     hot = typed.where("arrival_id = 7").collect()
     assert len(hot) == 1 and hot[0].year == 2001
     assert hot[0].received_at == t0 + dt.timedelta(seconds=1)
+
+
+def test_scoring_stream_running_error_survives_replay(spark, sf001, scratch):
+    from yearcast.plans.songs import train_path
+
+    src = os.path.join(scratch, "feed")
+    files = split_parquet(os.path.join(sf001, "song_arrivals.parquet"), os.path.join(scratch, "all"), 4,
+                          "received_at")
+    os.makedirs(src)
+    for f in files[:2]:
+        os.link(f, os.path.join(src, os.path.basename(f)))
+    model = A.train_model(spark, train_path(sf001))
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    A.run_to_end(A.start_score_arrivals(spark, src, model, out, ckpt, max_files_per_trigger=1))
+    drop_last_commit(ckpt)
+    for f in files[2:]:
+        os.link(f, os.path.join(src, os.path.basename(f)))
+    A.run_to_end(A.start_score_arrivals(spark, src, model, out, ckpt, max_files_per_trigger=1))
+    duck = duck_views(sf001)
+    assert_same_rows(A.running_error(spark, out).collect(), duck.sql(AQ.STREAM_SCORE_ARRIVALS).fetchall(), 0)
+    preds = spark.read.parquet(os.path.join(out, "predictions"))
+    n_valid = len(duck.sql(AQ.STREAM_INGEST_ARRIVALS).fetchall())
+    assert preds.count() == n_valid == preds.select("arrival_id").distinct().count()

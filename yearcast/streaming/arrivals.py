@@ -278,7 +278,7 @@ def read_snapshot(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
 
-def _train_model(spark: SparkSession, train_location: str, width: int = DEFAULT_WIDTH):
+def train_model(spark: SparkSession, train_location: str, width: int = DEFAULT_WIDTH):
     m = collect_moments(typed_rows(spark, train_location, width), width)
     return fit_ols_from_moments(m)[0]
 
@@ -299,38 +299,78 @@ def start_daily_error(spark: SparkSession, source: str, model, out_path: str, ch
 
 def stream_daily_mae(spark: SparkSession, data_dir: str) -> DataFrame:
     base = run_dir(spark, "stream_daily_mae")
-    model = _train_model(spark, train_path(data_dir))
+    model = train_model(spark, train_path(data_dir))
     run_to_end(start_daily_error(spark, arrivals_path(data_dir), model, f"{base}/daily", f"{base}/checkpoint"))
     return read_snapshot(spark, f"{base}/daily", "day date, n bigint, mae double, bias double")
 
 
+RUNNING_ERROR_SCHEMA = "n_scored bigint, sum_abs double, sum_abs_clamped double"
+
+
+def _previous_totals(spark: SparkSession, path: str, batch_id: int):
+    """Running totals committed by the latest batch before ``batch_id`` (zeros if none)."""
+    if not path_exists(spark, path):
+        return 0, 0.0, 0.0
+    snaps = spark.read.parquet(path).where(F.col("batch") < batch_id)
+    last = snaps.agg(F.max("batch")).first()[0]
+    if last is None:
+        return 0, 0.0, 0.0
+    r = snaps.where(F.col("batch") == last).first()
+    return int(r["n_scored"]), float(r["sum_abs"]), float(r["sum_abs_clamped"])
+
+
 def start_score_arrivals(spark: SparkSession, source: str, model, out_dir: str, checkpoint: str,
                          max_files_per_trigger: int | None = None, low: float = LF.DEFAULT_LOW,
                          high: float = LF.DEFAULT_HIGH):
-    """Two queries over the feed: predictions keyed by arrival id, and the running error."""
+    """Score valid first deliveries; write predictions by arrival id and the running error.
+
+    One query: each micro-batch writes its predictions under
+    ``predictions/batch=<id>`` and the running totals under
+    ``running/batch=<id>`` = latest totals before this batch + this batch's sums.
+    A replayed batch reads the same earlier totals and rewrites both folders
+    with the same rows.
+    """
     pred = model.prediction(F.col("features"))
-    firsts = tag_bodies(first_deliveries(_feed(spark, source, max_files_per_trigger)))
-    scored = firsts.where(F.col("valid")).select("arrival_id", "year", pred.alias("prediction"))
-    q1 = (scored.writeStream.format("parquet").option("path", f"{out_dir}/predictions")
-          .option("checkpointLocation", f"{checkpoint}/predictions").trigger(availableNow=True).start())
-    p = F.col("p")
-    y = F.col("y")
-    running = (_tagged_firsts(spark, source, max_files_per_trigger).where(F.col("valid"))
-               .select(F.col("year").cast("double").alias("y"), pred.alias("p"))
-               .agg(F.count(F.lit(1)).alias("n_scored"), F.avg(F.abs(y - p)).alias("mae"),
-                    F.avg(F.abs(y - LF.clamp(p, low, high))).alias("mae_clamped")))
-    q2 = (running.writeStream.outputMode("complete").foreachBatch(_snapshot_writer(f"{out_dir}/running"))
-          .option("checkpointLocation", f"{checkpoint}/running").trigger(availableNow=True).start())
-    return q1, q2
+    scored = (_tagged_firsts(spark, source, max_files_per_trigger).where(F.col("valid"))
+              .select("arrival_id", "year", pred.alias("prediction")))
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            folder = f"batch={batch_id:012d}"
+            batch.write.mode("overwrite").parquet(f"{out_dir}/predictions/{folder}")
+            p, y = F.col("prediction"), F.col("year").cast("double")
+            sums = batch.agg(F.count(F.lit(1)).alias("n"), F.sum(F.abs(y - p)).alias("a"),
+                             F.sum(F.abs(y - LF.clamp(p, low, high))).alias("c")).first()
+            n0, a0, c0 = _previous_totals(batch.sparkSession, f"{out_dir}/running", batch_id)
+            totals = (n0 + int(sums["n"]), a0 + float(sums["a"] or 0.0), c0 + float(sums["c"] or 0.0))
+            batch.sparkSession.createDataFrame([totals], RUNNING_ERROR_SCHEMA).write.mode("overwrite").parquet(
+                f"{out_dir}/running/{folder}")
+        finally:
+            batch.unpersist()
+
+    return (scored.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True).start())
+
+
+def running_error(spark: SparkSession, out_dir: str) -> DataFrame:
+    """``(n_scored, mae, mae_clamped)`` from the latest running totals."""
+    path = f"{out_dir}/running"
+    if not path_exists(spark, path):
+        return spark.createDataFrame([(0, None, None)], "n_scored bigint, mae double, mae_clamped double")
+    snaps = spark.read.parquet(path)
+    last = snaps.agg(F.max("batch").alias("b"))
+    latest = snaps.join(last, snaps["batch"] == last["b"])
+    n = F.col("n_scored")
+    return latest.select(n, F.when(n > 0, F.col("sum_abs") / n).alias("mae"),
+                         F.when(n > 0, F.col("sum_abs_clamped") / n).alias("mae_clamped"))
 
 
 def stream_score_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     base = run_dir(spark, "stream_score_arrivals")
-    model = _train_model(spark, train_path(data_dir))
-    q1, q2 = start_score_arrivals(spark, arrivals_path(data_dir), model, f"{base}/out", f"{base}/checkpoint")
-    run_to_end(q1)
-    run_to_end(q2)
-    return read_snapshot(spark, f"{base}/out/running", "n_scored bigint, mae double, mae_clamped double")
+    model = train_model(spark, train_path(data_dir))
+    run_to_end(start_score_arrivals(spark, arrivals_path(data_dir), model, f"{base}/out", f"{base}/checkpoint"))
+    return running_error(spark, f"{base}/out")
 
 
 def base_moments_in_checkpoint(spark: SparkSession, train_location: str, checkpoint: str,
