@@ -62,9 +62,11 @@ def test_song_ingest_counts_and_outputs(spark, sf001):
     again = I.song_ingest(spark, sf001).collect()
     assert sorted(map(tuple, again)) == sorted(map(tuple, got))
     out = I.stable_dir(spark, "song_ingest", sf001)
-    typed = spark.read.parquet(f"{out}/typed")
+    typed = I.read_typed(spark, out)
     assert typed.count() == sum(r.n_valid for r in got)
-    assert spark.read.parquet(f"{out}/quarantine").count() == sum(r.n_invalid for r in got)
+    assert I.read_quarantine(spark, out).count() == sum(r.n_invalid for r in got)
+    assert_same_rows(typed.where("source = 'train'").drop("source").collect(),
+                     duck_views(sf001).sql(Q.PARSE_LABELED).fetchall(), 1)
 
 
 def test_prediction_export_matches_sql_and_reruns(spark, sf001):

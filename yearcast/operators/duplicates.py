@@ -32,17 +32,6 @@ def approx_distinct(lines: DataFrame, value_col: str = "value", rsd: float = 0.0
     return lines.agg(F.approx_count_distinct(value_col, rsd).alias("n_distinct"))
 
 
-def repeated_valid_lines(tagged: DataFrame, group_cols=("source",)) -> DataFrame:
-    """Per group: valid lines whose exact text already occurred on an earlier valid line.
-
-    Equals the valid count minus the number of distinct valid texts.
-    """
-    keys = [F.col(c) for c in group_cols]
-    per_value = tagged.where(F.col("valid")).groupBy(*keys, F.col("value")).agg(
-        F.count(F.lit(1)).alias("k"))
-    return per_value.groupBy(*keys).agg(F.sum(F.col("k") - 1).cast("long").alias("n_repeated"))
-
-
 def row_key(year, features, width: int) -> F.Column:
     """64-bit hash of a typed row; ``+ 0.0`` maps -0.0 to 0.0 so rows equal as doubles hash equal."""
     parts = [F.element_at(features, k + 1) + F.lit(0.0) for k in range(width)]

@@ -1,8 +1,8 @@
 """Ingest jobs that write tables: typed rows, a quarantine, and a predictions table.
 
 * :func:`ingest_exports` -- batch: validate every line of each export, write
-  typed rows and quarantined lines per source, return per-source counts.  A
-  rerun replaces both outputs.
+  typed rows and quarantined lines per source in one write job, return
+  per-source counts.  A rerun replaces both outputs.
 * :func:`resumable_ingest` -- streaming: the same split for one export, with
   progress recorded in a checkpoint.  Every micro-batch writes its own folder
   with overwrite, so a batch replayed after a stop rewrites exactly the same
@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from yearcast.functions.lines import DEFAULT_WIDTH
 from yearcast.operators import evaluation as E
 from yearcast.operators import parse as P
-from yearcast.operators.duplicates import repeated_valid_lines
 from yearcast.plans.songs import fit_from_location, test_path, train_path, typed_rows
 from yearcast.plans.workspace import path_exists, run_dir, shared_dir
 from yearcast.sources.feed import read_line_stream
@@ -41,34 +40,42 @@ def stable_dir(spark: SparkSession, job: str, key: str) -> str:
 
 def ingest_exports(spark: SparkSession, sources: dict, out_dir: str,
                    width: int = DEFAULT_WIDTH, fmt: str = "parquet") -> DataFrame:
-    """Validate each export, write ``typed`` and ``quarantine`` partitioned by source, count.
-
-    The tagged lines are persisted (memory, spilling to disk) so the two writes
-    and the counts read the input once; lost blocks are recomputed from the
-    source files.
+    """Validate each export, write typed rows and the quarantine, return per-source counts.
+
+    One write job produces both tables, partitioned by ``kind`` (``typed`` or
+    ``quarantine``) and ``source``: typed rows carry ``line_id, year,
+    features``; quarantined lines carry ``line_id, value, reason``.  A rerun
+    overwrites ``out_dir`` as a whole.  The counts are a second pass (one
+    aggregate keyed by source and exact text, partial aggregation first), so
+    nothing table-sized is cached.
     """
     tagged = None
     for name, path in sources.items():
         part = P.tag_lines(read_lines(spark, path, fmt), width=width).withColumn("source", F.lit(name))
         tagged = part if tagged is None else tagged.unionByName(part)
-    tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        (tagged.where(F.col("valid")).select("source", "line_id", "year", "features")
-         .write.mode("overwrite").partitionBy("source").parquet(f"{out_dir}/typed"))
-        (tagged.where(~F.col("valid")).select("source", "line_id", "value", "reason")
-         .write.mode("overwrite").partitionBy("source").parquet(f"{out_dir}/quarantine"))
-        per_source = tagged.groupBy("source").agg(
-            F.count(F.lit(1)).alias("n_lines"),
-            F.count(F.when(F.col("valid"), 1)).alias("n_valid"),
-        )
-        repeated = repeated_valid_lines(tagged, ("source",))
-        counts = per_source.join(repeated, "source", "left").select(
-            "source", "n_lines", "n_valid", (F.col("n_lines") - F.col("n_valid")).alias("n_invalid"),
-            F.coalesce(F.col("n_repeated"), F.lit(0)).cast("long").alias("n_repeated"),
-        ).collect()
-    finally:
-        tagged.unpersist()
-    return spark.createDataFrame([tuple(r) for r in counts], COUNTS_SCHEMA)
+    valid = F.col("valid")
+    (tagged.select(
+        F.when(valid, F.lit("typed")).otherwise(F.lit("quarantine")).alias("kind"), "source", "line_id",
+        "year", "features", F.when(~valid, F.col("value")).alias("value"), "reason")
+     .write.mode("overwrite").partitionBy("kind", "source").parquet(out_dir))
+    per_value = tagged.groupBy("source", "valid", "value").agg(F.count(F.lit(1)).alias("k"))
+    counts = per_value.groupBy("source").agg(
+        F.sum("k").cast("long").alias("n_lines"),
+        F.sum(F.when(valid, F.col("k")).otherwise(0)).cast("long").alias("n_valid"),
+        F.sum(F.when(valid, F.col("k") - 1).otherwise(0)).cast("long").alias("n_repeated"),
+    )
+    return counts.select("source", "n_lines", "n_valid", (F.col("n_lines") - F.col("n_valid")).alias("n_invalid"),
+                         "n_repeated")
+
+
+def read_typed(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Typed rows written by :func:`ingest_exports`: ``source, line_id, year, features``."""
+    return spark.read.parquet(f"{out_dir}/kind=typed").select("source", "line_id", "year", "features")
+
+
+def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Quarantined lines written by :func:`ingest_exports`: ``source, line_id, value, reason``."""
+    return spark.read.parquet(f"{out_dir}/kind=quarantine").select("source", "line_id", "value", "reason")
 
 
 def song_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
