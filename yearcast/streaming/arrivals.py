@@ -279,10 +279,17 @@ def read_snapshot(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def train_model(spark: SparkSession, train_location: str, width: int = DEFAULT_WIDTH):
+    """Least-squares model of the training export (one moments pass, driver solve)."""
     m = collect_moments(typed_rows(spark, train_location, width), width)
     return fit_ols_from_moments(m)[0]
 
 
+def model_beside_checkpoint(spark: SparkSession, train_location: str, checkpoint: str,
+                            width: int = DEFAULT_WIDTH):
+    """The training model, fitted from moments kept beside ``checkpoint``, so restarts reuse it exactly."""
+    return fit_ols_from_moments(base_moments_in_checkpoint(spark, train_location, checkpoint, width))[0]
+
+
 def start_daily_error(spark: SparkSession, source: str, model, out_path: str, checkpoint: str,
                       max_files_per_trigger: int | None = None):
     """Per UTC day of ``sent_at``: valid arrivals, their mean absolute error and mean bias."""
@@ -299,7 +306,7 @@ def start_daily_error(spark: SparkSession, source: str, model, out_path: str, ch
 
 def stream_daily_mae(spark: SparkSession, data_dir: str) -> DataFrame:
     base = run_dir(spark, "stream_daily_mae")
-    model = train_model(spark, train_path(data_dir))
+    model = model_beside_checkpoint(spark, train_path(data_dir), f"{base}/model")
     run_to_end(start_daily_error(spark, arrivals_path(data_dir), model, f"{base}/daily", f"{base}/checkpoint"))
     return read_snapshot(spark, f"{base}/daily", "day date, n bigint, mae double, bias double")
 
@@ -308,7 +315,15 @@ RUNNING_ERROR_SCHEMA = "n_scored bigint, sum_abs double, sum_abs_clamped double"
 
 
 def _previous_totals(spark: SparkSession, path: str, batch_id: int):
-    """Running totals committed by the latest batch before ``batch_id`` (zeros if none)."""
+    """Running totals committed by the latest batch before ``batch_id`` (zeros if none).
+
+    Every batch writes its totals, so batch ``batch_id - 1`` is read directly;
+    only when it is missing are the earlier snapshots searched.
+    """
+    prev = f"{path}/batch={batch_id - 1:012d}"
+    if batch_id > 0 and path_exists(spark, f"{prev}/_SUCCESS"):
+        r = spark.read.schema(RUNNING_ERROR_SCHEMA).parquet(prev).first()
+        return int(r["n_scored"]), float(r["sum_abs"]), float(r["sum_abs_clamped"])
     if not path_exists(spark, path):
         return 0, 0.0, 0.0
     snaps = spark.read.parquet(path).where(F.col("batch") < batch_id)
@@ -368,7 +383,7 @@ def running_error(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def stream_score_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     base = run_dir(spark, "stream_score_arrivals")
-    model = train_model(spark, train_path(data_dir))
+    model = model_beside_checkpoint(spark, train_path(data_dir), f"{base}/model")
     run_to_end(start_score_arrivals(spark, arrivals_path(data_dir), model, f"{base}/out", f"{base}/checkpoint"))
     return running_error(spark, f"{base}/out")
 
