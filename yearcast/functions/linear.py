@@ -104,6 +104,7 @@ def round_half_away(c: Column) -> Column:
 
 
 def abs_error(label: Column, prediction: Column) -> Column:
+    """``|label - prediction|`` in double."""
     return F.abs(label.cast("double") - prediction)
 
 

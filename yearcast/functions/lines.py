@@ -33,6 +33,7 @@ REASON_FEATURE = "feature"
 
 
 def label_pattern() -> str:
+    """Java regex for a trimmed label field."""
     return f"^{LABEL_FIELD}\\z"
 
 

@@ -58,6 +58,7 @@ class LinearModel:
 
 
 def fit_ols_from_moments(m: Moments, scaled: bool = False) -> tuple[LinearModel, LeastSquaresSolution]:
+    """Model and solution from collected moments, plain or in L2-scaled space."""
     sol = solve_scaled(m) if scaled else solve_least_squares(m)
     return LinearModel.from_solution(sol, scaled), sol
 
@@ -71,6 +72,7 @@ def fit_ols(rows: DataFrame, width: int, label_col: str = "year", features_col:
 
 def fit_ols_scaled(rows: DataFrame, width: int, label_col: str = "year",
                    features_col: str = "features") -> LinearModel:
+    """Least squares on L2-scaled columns; the model scales rows as it scores them."""
     return fit_ols(rows, width, label_col, features_col, scaled=True)
 
 

@@ -29,6 +29,7 @@ def column_label(i: int, width: int) -> str:
 
 
 def check_norms(norms: np.ndarray) -> None:
+    """Raise, naming the columns, when any norm is 0 (or not a number)."""
     width = len(norms) - 1
     zero = np.flatnonzero(~(norms > 0))
     if zero.size:

@@ -137,5 +137,6 @@ def export_predictions(spark: SparkSession, train_location: str, test_location:
 
 
 def prediction_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write and return the predictions table of the held-out lines."""
     out = stable_dir(spark, "prediction_export", data_dir)
     return export_predictions(spark, train_path(data_dir), test_path(data_dir), f"{out}/predictions")

@@ -32,7 +32,7 @@ from yearcast.operators.regression import (
     fit_ols_iterative,
     weights_frame,
 )
-from yearcast.operators.solve import condition_numbers, solve_scaled
+from yearcast.operators.solve import check_norms, condition_numbers, solve_scaled
 from yearcast.plans.workspace import shared_dir
 from yearcast.sources.lines import read_line_table, read_lines
 
@@ -40,14 +40,17 @@ QUANTILES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Location of table ``name`` in a folder of Parquet tables."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
 def train_path(data_dir: str) -> str:
+    """Location of the training line table in ``data_dir``."""
     return table_path(data_dir, "train_lines")
 
 
 def test_path(data_dir: str) -> str:
+    """Location of the held-out line table in ``data_dir``."""
     return table_path(data_dir, "test_lines")
 
 
@@ -128,18 +131,22 @@ def decade_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- profiles
 
 def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of valid training lines."""
     return PR.profile(parse_labeled(spark, data_dir)).select("n")
 
 
 def label_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum and mean of the training years."""
     return PR.profile(parse_labeled(spark, data_dir)).select("year_sum", "year_mean")
 
 
 def label_stddev(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sample standard deviation of the training years (NULL below two rows)."""
     return PR.profile(parse_labeled(spark, data_dir)).select("year_stddev")
 
 
 def label_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Smallest and largest training year."""
     return PR.profile(parse_labeled(spark, data_dir)).select("year_min", "year_max")
 
 
@@ -154,26 +161,32 @@ def profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid training lines per year present."""
     return PR.label_counts(parse_labeled(spark, data_dir))
 
 
 def label_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gap-filled training year histogram with decade tick labels, ascending."""
     return PR.label_histogram(parse_labeled(spark, data_dir))
 
 
 def feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean, sample deviation, extremes and L2 norm of every training feature."""
     return PR.feature_summary(parse_labeled(spark, data_dir))
 
 
 def zscore_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training features centred and divided by their training deviations."""
     return PR.zscore_features(parse_labeled(spark, data_dir))
 
 
 def approx_year_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate training year quantiles at 1, 5, 25, 50, 75, 95 and 99 percent."""
     return PR.approx_quantiles(parse_labeled(spark, data_dir), QUANTILES)
 
 
 def year_mix_train_vs_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training and held-out year counts and shares side by side, gaps filled."""
     return PR.year_mix(parse_labeled(spark, data_dir), typed_rows(spark, test_path(data_dir)))
 
 
@@ -194,6 +207,7 @@ def gram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def column_norms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """L2 norm of every training column, the intercept column (square root of n) last."""
     return M.norms_table(_cells(spark, data_dir))
 
 
@@ -220,6 +234,7 @@ def gram_block(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ols_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least-squares weights of year on the 90 features, intercept last."""
     model, sol, m = fit_from_location(spark, train_path(data_dir))
     return weights_frame(spark, sol.weights)
 
@@ -232,6 +247,7 @@ def ols_weights_fused(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ols_weights_scaled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Column norms and the least-squares weights in L2-scaled space."""
     m = M.collect_moments(parse_labeled(spark, data_dir), DEFAULT_WIDTH)
     sol = solve_scaled(m)
     data = [(k + 1, float(n), float(w)) for k, (n, w) in enumerate(zip(sol.norms, sol.scaled_weights))]
@@ -239,6 +255,7 @@ def ols_weights_scaled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def condition_number(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Condition number of the Gram matrix before and after L2 column scaling."""
     m = M.collect_moments(parse_labeled(spark, data_dir), DEFAULT_WIDTH)
     raw, scaled = condition_numbers(m)
     return spark.createDataFrame([(raw, scaled)], "cond_raw double, cond_scaled double")
@@ -259,28 +276,34 @@ def _scored_test(spark: SparkSession, data_dir: str, scaled: bool = False) -> Da
 
 
 def predict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out predictions of the training fit, unrounded and unclamped."""
     return _scored_test(spark, data_dir).select("line_id", "prediction")
 
 
 def predict_rounded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out predictions rounded to whole years, halves away from zero."""
     s = _scored_test(spark, data_dir)
     return s.select("line_id", LF.round_half_away(F.col("prediction")).alias("prediction_rounded"))
 
 
 def predict_clamped(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out predictions held inside 1930..2010."""
     s = _scored_test(spark, data_dir)
     return s.select("line_id", LF.clamp(F.col("prediction")).alias("prediction_clamped"))
 
 
 def score_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each held-out line's true year, prediction and absolute error, from the same row."""
     return _scored_test(spark, data_dir)
 
 
 def head_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first four held-out predictions in file order, raw and rounded."""
     return E.head_predictions(_scored_test(spark, data_dir))
 
 
 def clamp_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out error before and after clamping, with predictions moved each way."""
     return E.clamp_report(_scored_test(spark, data_dir))
 
 
@@ -295,21 +318,23 @@ def mae(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mae_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out count, mean absolute error and bias per true year."""
     return E.error_by_label(_scored_test(spark, data_dir))
 
 
 def worst_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty held-out lines with the largest absolute error, ranked."""
     return E.worst_predictions(_scored_test(spark, data_dir), 20)
 
 
 def error_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Signed whole-year held-out errors, gaps filled."""
     return E.error_histogram(_scored_test(spark, data_dir))
 
 
 def scale_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out rows with every column (intercept included) divided by its training norm."""
     m = M.collect_moments(parse_labeled(spark, data_dir), DEFAULT_WIDTH)
-    from yearcast.operators.solve import check_norms
     norms = m.norms
     check_norms(norms)
     test = typed_rows(spark, test_path(data_dir))
@@ -317,6 +342,7 @@ def scale_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_test_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out lines whose year and features also occur in the training export."""
     return D.overlap_counts(typed_rows(spark, test_path(data_dir)), parse_labeled(spark, data_dir))
 
 
@@ -347,14 +373,17 @@ def evaluate_scaled_clamped(spark: SparkSession, train_location: str, test_locat
 
 
 def cluster_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit on the training lines, mean absolute error on the held-out lines."""
     return evaluate_plain(spark, train_path(data_dir), test_path(data_dir))
 
 
 def cluster_regression_fused(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As :func:`cluster_regression`, both training sums from one stacked pass."""
     return evaluate_fused(spark, train_path(data_dir), test_path(data_dir))
 
 
 def cluster_regression_scaled_clamped(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit on L2-scaled columns, clamp to 1930..2010, report the clamped error."""
     return evaluate_scaled_clamped(spark, train_path(data_dir), test_path(data_dir))
 
 
@@ -430,4 +459,5 @@ def local_analysis(spark: SparkSession, train_location: str, test_location: str,
 
 
 def local_song_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline row of the local analysis (see :func:`local_analysis`)."""
     return local_analysis(spark, train_path(data_dir), test_path(data_dir)).summary

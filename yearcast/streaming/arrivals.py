@@ -63,6 +63,7 @@ def prefer_rocksdb_state_store(spark: SparkSession) -> None:
 
 
 def arrivals_path(data_dir: str) -> str:
+    """Location of the arrival feed table in ``data_dir``."""
     return table_path(data_dir, "song_arrivals")
 
 
@@ -164,6 +165,7 @@ def _snapshot_writer(path: str):
 
 
 def run_to_end(query) -> None:
+    """Wait for a query started with an available-now trigger; re-raise its failure."""
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -224,6 +226,7 @@ def start_late_arrivals(spark: SparkSession, source: str, out_path: str, checkpo
 
 
 def stream_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct arrivals that landed more than ten minutes after they were sent."""
     base = run_dir(spark, "stream_late_arrivals")
     run_to_end(start_late_arrivals(spark, arrivals_path(data_dir), f"{base}/late", f"{base}/checkpoint"))
     return spark.read.schema("arrival_id bigint, sent_at timestamp, received_at timestamp, "
@@ -250,6 +253,7 @@ def start_year_counts(spark: SparkSession, source: str, out_path: str, checkpoin
 
 
 def stream_year_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final count of valid distinct arrivals per year."""
     base = run_dir(spark, "stream_year_counts")
     run_to_end(start_year_counts(spark, arrivals_path(data_dir), f"{base}/counts", f"{base}/checkpoint"))
     return read_snapshot(spark, f"{base}/counts", "year int, n bigint")
@@ -267,12 +271,14 @@ def start_hourly_counts(spark: SparkSession, source: str, out_path: str, checkpo
 
 
 def stream_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final distinct and valid arrivals per UTC hour of send time."""
     base = run_dir(spark, "stream_hourly_counts")
     run_to_end(start_hourly_counts(spark, arrivals_path(data_dir), f"{base}/hourly", f"{base}/checkpoint"))
     return read_snapshot(spark, f"{base}/hourly", "window_start timestamp, n_arrivals bigint, n_valid bigint")
 
 
 def read_snapshot(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A complete-mode snapshot written by a feed job (empty if none yet)."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(path)
@@ -305,6 +311,7 @@ def start_daily_error(spark: SparkSession, source: str, model, out_path: str, ch
 
 
 def stream_daily_mae(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final per-day error and bias of the training model on valid arrivals."""
     base = run_dir(spark, "stream_daily_mae")
     model = model_beside_checkpoint(spark, train_path(data_dir), f"{base}/model")
     run_to_end(start_daily_error(spark, arrivals_path(data_dir), model, f"{base}/daily", f"{base}/checkpoint"))
@@ -382,6 +389,7 @@ def running_error(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def stream_score_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final running error of the training model over all valid arrivals."""
     base = run_dir(spark, "stream_score_arrivals")
     model = model_beside_checkpoint(spark, train_path(data_dir), f"{base}/model")
     run_to_end(start_score_arrivals(spark, arrivals_path(data_dir), model, f"{base}/out", f"{base}/checkpoint"))
@@ -428,6 +436,7 @@ def start_running_weights(spark: SparkSession, source: str, train_location: str,
 
 
 def latest_weights(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Weights published by the last micro-batch of :func:`start_running_weights`."""
     path = f"{out_dir}/weights"
     if not path_exists(spark, path):
         return spark.createDataFrame([], "i int, weight double")
@@ -437,6 +446,7 @@ def latest_weights(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def stream_ols_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least-squares weights over the training lines plus every valid arrival."""
     base = run_dir(spark, "stream_ols_weights")
     ckpt = f"{base}/checkpoint"
     run_to_end(start_running_weights(spark, arrivals_path(data_dir), train_path(data_dir), f"{base}/out", ckpt))
