@@ -55,13 +55,15 @@ def test_condition_numbers_match_numpy(spark, sf001):
     assert r.cond_scaled < r.cond_raw
 
 
-def test_song_ingest_counts_and_outputs(spark, sf001):
+def test_song_ingest_counts_and_outputs(spark, sf001, tmp_path):
     got = I.song_ingest(spark, sf001).collect()
     assert_same_rows(got, duck_views(sf001).sql(Q.SONG_INGEST).fetchall(), 1)
-    # A rerun replaces the outputs rather than appending to them.
-    again = I.song_ingest(spark, sf001).collect()
-    assert sorted(map(tuple, again)) == sorted(map(tuple, got))
-    out = I.stable_dir(spark, "song_ingest", sf001)
+    sources = {"train": S.train_path(sf001), "test": S.test_path(sf001)}
+    out = str(tmp_path / "ingest")
+    first = I.ingest_exports(spark, sources, out).collect()
+    # A rerun over the same output location replaces the outputs rather than appending to them.
+    again = I.ingest_exports(spark, sources, out).collect()
+    assert sorted(map(tuple, again)) == sorted(map(tuple, first)) == sorted(map(tuple, got))
     typed = I.read_typed(spark, out)
     assert typed.count() == sum(r.n_valid for r in got)
     assert I.read_quarantine(spark, out).count() == sum(r.n_invalid for r in got)
@@ -69,8 +71,11 @@ def test_song_ingest_counts_and_outputs(spark, sf001):
                      duck_views(sf001).sql(Q.PARSE_LABELED).fetchall(), 1)
 
 
-def test_prediction_export_matches_sql_and_reruns(spark, sf001):
+def test_prediction_export_matches_sql_and_reruns(spark, sf001, tmp_path):
     first = I.prediction_export(spark, sf001).collect()
     want = duck_views(sf001).sql(Q.PREDICTION_EXPORT).fetchall()
     assert_same_rows(first, want, 1)
-    assert I.prediction_export(spark, sf001).count() == len(want)
+    out = str(tmp_path / "predictions")
+    for _ in range(2):
+        again = I.export_predictions(spark, S.train_path(sf001), S.test_path(sf001), out)
+    assert again.count() == len(want)

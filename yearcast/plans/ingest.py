@@ -13,8 +13,6 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +21,7 @@ from yearcast.functions.lines import DEFAULT_WIDTH
 from yearcast.operators import evaluation as E
 from yearcast.operators import parse as P
 from yearcast.plans.songs import fit_from_location, test_path, train_path, typed_rows
-from yearcast.plans.workspace import path_exists, run_dir, shared_dir
+from yearcast.plans.workspace import path_exists, run_dir
 from yearcast.sources.feed import read_line_stream
 from yearcast.sources.lines import read_lines
 
@@ -32,12 +30,6 @@ QUARANTINE_SCHEMA = "line_id bigint, value string, reason string"
 COUNTS_SCHEMA = "source string, n_lines bigint, n_valid bigint, n_invalid bigint, n_repeated bigint"
 
 
-def stable_dir(spark: SparkSession, job: str, key: str) -> str:
-    """A folder for ``job`` that is the same on every run over the same input ``key``."""
-    digest = hashlib.sha1(key.encode("utf-8")).hexdigest()[:16]
-    return f"{shared_dir(spark)}/yearcast/{job}/{digest}"
-
-
 def ingest_exports(spark: SparkSession, sources: dict, out_dir: str,
                    width: int = DEFAULT_WIDTH, fmt: str = "parquet") -> DataFrame:
     """Validate each export, write typed rows and the quarantine, return per-source counts.
@@ -80,7 +72,7 @@ def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def song_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest both exports; per-source line, valid, invalid and repeated counts."""
-    out = stable_dir(spark, "song_ingest", data_dir)
+    out = run_dir(spark, "song_ingest")
     return ingest_exports(spark, {"train": train_path(data_dir), "test": test_path(data_dir)}, out)
 
 
@@ -138,5 +130,5 @@ def export_predictions(spark: SparkSession, train_location: str, test_location:
 
 def prediction_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the predictions table of the held-out lines."""
-    out = stable_dir(spark, "prediction_export", data_dir)
+    out = run_dir(spark, "prediction_export")
     return export_predictions(spark, train_path(data_dir), test_path(data_dir), f"{out}/predictions")
