@@ -1,8 +1,10 @@
 """Every song-year job against its reference SQL, run in DuckDB over the same tables."""
 
+import os
+
 import pytest
 
-from conftest import assert_same_rows, duck_views
+from conftest import assert_same_rows, data_root, duck_views
 from yearcast.plans import songs as S
 from yearcast.plans import songs_sql as Q
 
@@ -58,12 +60,17 @@ CASES = [
 
 
 @pytest.fixture(scope="module")
-def duck(sf001):
-    return duck_views(sf001)
+def ducks():
+    return {}
 
 
+# "odd" is a small copy of the tables with repeated rows and keys.
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql,keys", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, sf001, duck, job, sql, keys):
-    got = job(spark, sf001).collect()
-    want = duck.sql(sql).fetchall()
+def test_job_matches_reference_sql(spark, ducks, folder, job, sql, keys):
+    data = os.path.join(data_root(), folder)
+    if folder not in ducks:
+        ducks[folder] = duck_views(data)
+    got = job(spark, data).collect()
+    want = ducks[folder].sql(sql).fetchall()
     assert_same_rows(got, want, keys, rel=1e-6, abs_tol=1e-6)
