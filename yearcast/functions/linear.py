@@ -1,26 +1,31 @@
 """Column expressions for applying a fitted linear model to rows.
 
 Weights and norms are small driver-side vectors (length ``d + 1``); they enter
-the plan as literals, so scoring is a narrow projection with no join and no
-exchange.  For widths up to ``UNROLL_LIMIT`` the dot product is written out as
-a flat sum of ``element_at`` products, which stays inside whole-stage code
-generation; wider vectors use the ``aggregate``/``zip_with`` higher-order form.
+the plan as array literals, so scoring is a narrow projection with no join and
+no exchange.  Element-wise work is written with ``zip_with`` / ``aggregate``:
+a flat sum of ``d`` ``element_at`` products compiles into one generated method
+too large for the JVM's just-in-time compiler and ran about twice as slow.
 """
 
 from __future__ import annotations
 
-from functools import reduce
 from typing import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-UNROLL_LIMIT = 256
-
 DEFAULT_LOW = 1930.0
 DEFAULT_HIGH = 2010.0
 
 
+def _literal_array(values: Sequence[float]) -> Column:
+    return F.array(*[F.lit(float(v)) for v in values])
+
+
+def _sum(arr: Column) -> Column:
+    return F.aggregate(arr, F.lit(0.0), lambda acc, v: acc + v)
+
+
 def with_intercept(features: Column) -> Column:
     """Append the constant 1.0 as the last feature."""
     return F.array_append(features, F.lit(1.0))
@@ -29,13 +34,8 @@ def with_intercept(features: Column) -> Column:
 def linear_predict(features: Column, weights: Sequence[float]) -> Column:
     """``w . [x, 1]``: features dotted with ``weights[:-1]`` plus the intercept ``weights[-1]``."""
     w = [float(v) for v in weights]
-    coef, intercept = w[:-1], w[-1]
-    if len(coef) <= UNROLL_LIMIT:
-        terms = [F.element_at(features, k + 1) * F.lit(c) for k, c in enumerate(coef)]
-        return reduce(lambda a, b: a + b, terms, F.lit(0.0)) + F.lit(intercept)
-    lw = F.array(*[F.lit(c) for c in coef])
-    products = F.zip_with(features, lw, lambda x, c: x * c)
-    return F.aggregate(products, F.lit(0.0), lambda acc, v: acc + v) + F.lit(intercept)
+    products = F.zip_with(features, _literal_array(w[:-1]), lambda x, c: x * c)
+    return _sum(products) + F.lit(w[-1])
 
 
 def scale_features(features: Column, norms: Sequence[float], intercept: bool = True) -> Column:
@@ -44,15 +44,8 @@ def scale_features(features: Column, norms: Sequence[float], intercept: bool = T
     With ``intercept=False`` only the ``d`` feature columns are returned.
     """
     n = [float(v) for v in norms]
-    d = len(n) - 1
-    if d <= UNROLL_LIMIT:
-        parts = [F.element_at(features, k + 1) / F.lit(n[k]) for k in range(d)]
-        if intercept:
-            parts.append(F.lit(1.0 / n[d]))
-        return F.array(*parts)
-    ln = F.array(*[F.lit(v) for v in n[:d]])
-    scaled = F.zip_with(features, ln, lambda x, c: x / c)
-    return F.array_append(scaled, F.lit(1.0 / n[d])) if intercept else scaled
+    scaled = F.zip_with(features, _literal_array(n[:-1]), lambda x, c: x / c)
+    return F.array_append(scaled, F.lit(1.0 / n[-1])) if intercept else scaled
 
 
 def scaled_predict(features: Column, norms: Sequence[float], scaled_weights: Sequence[float]) -> Column:
@@ -63,26 +56,15 @@ def scaled_predict(features: Column, norms: Sequence[float], scaled_weights: Seq
     """
     n = [float(v) for v in norms]
     w = [float(v) for v in scaled_weights]
-    d = len(w) - 1
-    intercept = F.lit(1.0 / n[d]) * F.lit(w[d])
-    if d <= UNROLL_LIMIT:
-        terms = [(F.element_at(features, k + 1) / F.lit(n[k])) * F.lit(w[k]) for k in range(d)]
-        return reduce(lambda a, b: a + b, terms, F.lit(0.0)) + intercept
-    scaled = F.zip_with(features, F.array(*[F.lit(v) for v in n[:d]]), lambda x, c: x / c)
-    products = F.zip_with(scaled, F.array(*[F.lit(v) for v in w[:d]]), lambda x, c: x * c)
-    return F.aggregate(products, F.lit(0.0), lambda a, v: a + v) + intercept
+    scaled = F.zip_with(features, _literal_array(n[:-1]), lambda x, c: x / c)
+    products = F.zip_with(scaled, _literal_array(w[:-1]), lambda x, c: x * c)
+    return _sum(products) + F.lit(1.0 / n[-1]) * F.lit(w[-1])
 
 
 def standardize(features: Column, means: Sequence[float], stds: Sequence[float]) -> Column:
     """``(x_i - m_i) / s_i`` for every column."""
-    m = [float(v) for v in means]
-    s = [float(v) for v in stds]
-    if len(m) <= UNROLL_LIMIT:
-        return F.array(*[(F.element_at(features, k + 1) - F.lit(m[k])) / F.lit(s[k]) for k in range(len(m))])
-    lm = F.array(*[F.lit(v) for v in m])
-    ls = F.array(*[F.lit(v) for v in s])
-    centred = F.zip_with(features, lm, lambda x, c: x - c)
-    return F.zip_with(centred, ls, lambda x, c: x / c)
+    centred = F.zip_with(features, _literal_array(means), lambda x, c: x - c)
+    return F.zip_with(centred, _literal_array(stds), lambda x, c: x / c)
 
 
 def clamp(c: Column, low: float = DEFAULT_LOW, high: float = DEFAULT_HIGH) -> Column:
