@@ -34,8 +34,7 @@ def approx_distinct(lines: DataFrame, value_col: str = "value", rsd: float = 0.0
 
 def row_key(year, features, width: int) -> F.Column:
     """64-bit hash of a typed row; ``+ 0.0`` maps -0.0 to 0.0 so rows equal as doubles hash equal."""
-    parts = [F.element_at(features, k + 1) + F.lit(0.0) for k in range(width)]
-    return F.xxhash64(year, *parts)
+    return F.xxhash64(year, F.transform(features, lambda x: x + F.lit(0.0)))
 
 
 def overlap_counts(test: DataFrame, train: DataFrame, id_col: str = "line_id",
