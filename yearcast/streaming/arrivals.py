@@ -11,8 +11,8 @@ state suppresses.  Every job below reads the feed through it.
 
 Aggregates are built-in streaming aggregations in complete mode (their state
 is one row per year, hour or day, or one row per moment cell), written by
-``foreachBatch`` as a whole snapshot, so a replayed batch rewrites the same
-snapshot.  Row outputs are append-only: the Parquet file sink, or per-batch
+``foreachBatch`` as one versioned snapshot per micro-batch, so a replayed batch
+rewrites its own version and readers take the latest.  Row outputs are append-only: the Parquet file sink, or per-batch
 folders written with overwrite.  Every job restarts from its checkpoint with
 no loss and no double write.  Lateness never drops a row: no watermark is
 used, because late songs must still count in their ``sent_at`` hour or day.
@@ -159,8 +159,14 @@ def utc_day(ts) -> F.Column:
 # ---------------------------------------------------------------- running jobs
 
 def _snapshot_writer(path: str):
+    """Write each complete-mode result as its own version, ``<path>/batch=<id>``.
+
+    A replayed batch rewrites its own version; readers take the latest
+    committed one (:func:`read_snapshot`), so they never see a half-written
+    snapshot.
+    """
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id:012d}")
     return write
 
 
@@ -278,10 +284,13 @@ def stream_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_snapshot(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """A complete-mode snapshot written by a feed job (empty if none yet)."""
+    """The latest complete-mode snapshot written by a feed job (empty if none yet)."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+    versions = spark.read.parquet(path)
+    last = versions.agg(F.max("batch").alias("_last"))
+    cols = [c.split()[0] for c in schema.split(",")]
+    return versions.join(last, versions["batch"] == last["_last"]).select(*cols)
 
 
 def train_model(spark: SparkSession, train_location: str, width: int = DEFAULT_WIDTH):
