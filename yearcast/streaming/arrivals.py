@@ -1,21 +1,16 @@
 """Structured Streaming jobs over the feed of newly labelled songs.
 
-The feed is delivered at least once: an ``arrival_id`` may arrive again later
-with a later ``received_at``; only its first delivery counts, even when a later
-one carries a different body.  :func:`first_deliveries`
-(``applyInPandasWithState`` keyed by ``arrival_id``, state in the checkpointed
-state store) emits each arrival exactly once, as its earliest delivery: within
-a micro-batch the smallest ``received_at`` wins, and later micro-batches only
-carry later deliveries (the feed lands in ``received_at`` order), which the
-state suppresses.  Every job below reads the feed through it.
+Every job reads the feed through :func:`~yearcast.streaming.deliveries.first_deliveries`,
+so each arrival counts once, as its earliest delivery.
 
 Aggregates are built-in streaming aggregations in complete mode (their state
 is one row per year, hour or day, or one row per moment cell), written by
 ``foreachBatch`` as one versioned snapshot per micro-batch, so a replayed batch
-rewrites its own version and readers take the latest.  Row outputs are append-only: the Parquet file sink, or per-batch
-folders written with overwrite.  Every job restarts from its checkpoint with
-no loss and no double write.  Lateness never drops a row: no watermark is
-used, because late songs must still count in their ``sent_at`` hour or day.
+rewrites its own version and readers take the latest.  Row outputs are
+append-only: the Parquet file sink, or per-batch folders written with
+overwrite.  Every job restarts from its checkpoint with no loss and no double
+write.  Lateness never drops a row: no watermark is used, because late songs
+must still count in their ``sent_at`` hour or day.
 """
 
 from __future__ import annotations
@@ -23,19 +18,22 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from yearcast.functions import lines as L
 from yearcast.functions import linear as LF
 from yearcast.functions.lines import DEFAULT_WIDTH
 from yearcast.operators.moments import Moments, moment_cells, collect_moments
 from yearcast.operators.regression import fit_ols_from_moments, weights_frame
 from yearcast.operators.solve import solve_least_squares
-from yearcast.operators.parse import with_parsed
 from yearcast.plans.ingest import read_batches
 from yearcast.plans.songs import table_path, train_path, typed_rows
 from yearcast.plans.workspace import path_exists, run_dir
-from yearcast.sources.feed import ARRIVAL_SCHEMA, read_arrival_stream
+from yearcast.sources.feed import read_arrival_stream
+from yearcast.streaming.deliveries import (
+    first_deliveries,
+    prefer_rocksdb_state_store,
+    tag_bodies,
+    utc_day,
+)
 
 LATE_AFTER_SECONDS = 600.0
 
@@ -44,118 +42,12 @@ ARRIVAL_TYPED_SCHEMA = ("arrival_id bigint, sent_at timestamp, received_at times
 ARRIVAL_QUARANTINE_SCHEMA = "arrival_id bigint, received_at timestamp, body string, reason string"
 
 
-STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def prefer_rocksdb_state_store(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB unless the application chose a provider.
-
-    The first-delivery state holds one entry per arrival id ever seen; RocksDB
-    keeps it off the executor heap and checkpoints it incrementally.  A
-    provider named in the application's configuration is left alone, and a
-    restarted query keeps the provider recorded in its checkpoint.
-    """
-    if spark.sparkContext.getConf().contains(STATE_STORE_KEY):
-        return
-    if "HDFSBackedStateStoreProvider" in (spark.conf.get(STATE_STORE_KEY, "") or ""):
-        spark.conf.set(STATE_STORE_KEY, ROCKSDB_PROVIDER)
-
 
 def arrivals_path(data_dir: str) -> str:
     """Location of the arrival feed table in ``data_dir``."""
     return table_path(data_dir, "song_arrivals")
 
 
-# ---------------------------------------------------------------- de-duplication
-
-def earliest_per_batch(arrivals: DataFrame) -> DataFrame:
-    """Map-side pre-reduction: within each Arrow batch keep one row per id, its earliest.
-
-    Stateless and per task, so it runs before the exchange on ``arrival_id``: an
-    id delivered many times reaches the state function as at most one row per
-    batch per task instead of all of its deliveries.
-    """
-
-    def keep_earliest(batches):
-        import numpy as np
-        import pyarrow as pa
-        import pyarrow.compute as pc
-
-        for batch in batches:
-            if batch.num_rows < 2:
-                yield batch
-                continue
-            table = pa.Table.from_batches([batch])
-            order = pc.sort_indices(table, sort_keys=[("arrival_id", "ascending"), ("received_at", "ascending")])
-            table = table.take(order)
-            ids = table.column("arrival_id")
-            if ids.null_count:
-                yield from table.to_batches()
-                continue
-            ids = ids.to_numpy()
-            first = np.ones(len(ids), dtype=bool)
-            first[1:] = ids[1:] != ids[:-1]
-            yield from table.filter(pa.array(first)).to_batches()
-
-    return arrivals.mapInArrow(keep_earliest, arrivals.schema)
-
-
-def first_deliveries(stream: DataFrame) -> DataFrame:
-    """Each ``arrival_id`` once, with its earliest delivery (smallest ``received_at``).
-
-    Each group is consumed as a stream of Arrow chunks, so an id delivered very
-    many times costs time in one task but never holds its rows in memory.  The
-    state function is defined here, self-contained, so Python workers receive
-    it by value and need not import this package.
-    """
-
-    def first_delivery(key, pdfs, state):
-        if state.exists:
-            for _ in pdfs:
-                pass
-            return
-        best = None
-        for pdf in pdfs:
-            if pdf.empty:
-                continue
-            cand = pdf.loc[[pdf["received_at"].idxmin()]]
-            if best is None or cand["received_at"].iloc[0] < best["received_at"].iloc[0]:
-                best = cand
-        if best is None:
-            return
-        state.update((True,))
-        yield best
-
-    cols = stream.select("arrival_id", "sent_at", "received_at", "body")
-    return earliest_per_batch(cols).groupBy("arrival_id").applyInPandasWithState(
-        first_delivery,
-        outputStructType=ARRIVAL_SCHEMA,
-        stateStructType="seen boolean",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
-
-
-def tag_bodies(arrivals: DataFrame, width: int = DEFAULT_WIDTH) -> DataFrame:
-    """Add ``valid``, ``reason``, ``year`` and ``features`` parsed from ``body`` (parsed once)."""
-    cols = [F.col(c) for c in arrivals.columns]
-    p = with_parsed(arrivals, cols, "body", width)
-    b = F.col("body")
-    return p.select(
-        *cols,
-        F.col("valid"),
-        F.when(~F.col("valid"), L.invalid_reason(b, width)).alias("reason"),
-        F.when(F.col("valid"), F.col("year")).alias("year"),
-        F.when(F.col("valid"), F.col("features")).alias("features"),
-    )
-
-
-def utc_day(ts) -> F.Column:
-    """UTC calendar day of a timestamp, independent of the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
-
-
 # ---------------------------------------------------------------- running jobs
 
 def _snapshot_writer(path: str):
