@@ -43,6 +43,7 @@ def label_counts(rows: DataFrame, label_col: str = "year") -> DataFrame:
 
 
 GAP_BLOCK = 1 << 16
+GAP_TASKS = 64
 
 
 def fill_gaps(counts: DataFrame, key: str, value_cols: Sequence[str], parallelism: int | None = None) -> DataFrame:
@@ -52,14 +53,16 @@ def fill_gaps(counts: DataFrame, key: str, value_cols: Sequence[str], parallelis
     small as the number of distinct keys).  Each row finds the next present key
     with ``lead`` over that small table and emits itself followed by a zero row
     for every key in the gap.  The data is scanned once and nothing is joined.
-    Generation is spread over tasks and a long gap is cut into blocks of
-    ``GAP_BLOCK`` keys, so even a very wide range is not produced by one task.
+    Generation is spread over at most ``GAP_TASKS`` tasks (the per-label table
+    is small, so more would only schedule empty tasks on a large cluster) and a
+    long gap is cut into blocks of ``GAP_BLOCK`` keys, so even a very wide range
+    is not produced by one task.
     """
     types = dict(counts.dtypes)
     nxt = F.lead(key).over(Window.orderBy(key))
     with_next = counts.select(F.col(key), *value_cols, nxt.alias("_next"))
-    spread = with_next.repartition(parallelism) if parallelism else with_next.repartition(
-        counts.sparkSession.sparkContext.defaultParallelism)
+    tasks = parallelism or min(GAP_TASKS, counts.sparkSession.sparkContext.defaultParallelism)
+    spread = with_next.repartition(tasks)
     present = spread.select(key, *value_cols)
     gaps = spread.where(F.col("_next") > F.col(key) + 1).select(
         F.explode(F.sequence(F.col(key) + 1, F.col("_next") - 1, F.lit(GAP_BLOCK))).alias("_start"),
