@@ -136,3 +136,13 @@ def test_round_half_away_and_clamp_edges(spark):
     assert [r.r for r in rows[:3]] == [1999, 2000, -3]
     assert math.isnan(rows[3].c) and rows[4].c is None
     assert rows[5].c == 1930.0 and rows[6].c == 2010.0
+
+
+def test_gap_fill_across_several_blocks(spark):
+    counts = spark.createDataFrame([(-5, 2), (0, 1), (200_000, 3)], "year int, n bigint")
+    filled = PR.fill_gaps(counts, "year", ["n"])
+    r = filled.agg(F.count(F.lit(1)).alias("rows"), F.sum("n").alias("total"),
+                   F.min("year").alias("lo"), F.max("year").alias("hi"),
+                   F.countDistinct("year").alias("keys")).first()
+    assert (r.rows, r.keys, r.total, r.lo, r.hi) == (200_006, 200_006, 6, -5, 200_000)
+    assert filled.where("year = 65536 OR year = 131072").agg(F.sum("n")).first()[0] == 0
