@@ -147,10 +147,10 @@ def top_k(vectors: DataFrame, is_query, k: int = 10, max_pivots: int = 64, part_
         def both(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
             if not len(a) or not len(b):
                 return pd.DataFrame({"query_id": [], "id": [], "score": []}).astype("int64")
-            best = Search(_matrix(a["v"]), a["id"].to_numpy(), _matrix(b["v"]), b["id"].to_numpy(), k, a["worst"].to_numpy()).run()
+            best = Search(_matrix(a["v"]), a["id"].to_numpy(), _matrix(b["w"]), b["other"].to_numpy(), k, a["worst"].to_numpy()).run()
             return pd.DataFrame([(q, i, -s) for q, found in zip(a["id"], best) for s, i in found], columns=["query_id", "id", "score"]).astype("int64")
 
-        asked, data = asked.select(*key, "id", "v", "worst"), data.select(*key, "id", "v")
+        asked, data = asked.select(*key, "id", "v", "worst"), data.select(*key, F.col("id").alias("other"), F.col("v").alias("w"))
         return asked.groupBy(key).cogroup(data.groupBy(key)).applyInPandas(both, "query_id long, id long, score long")
 
     spark = vectors.sparkSession
