@@ -49,12 +49,19 @@ def build_parser() -> argparse.ArgumentParser:
     return ap
 
 
+def print_rows(table) -> None:
+    """Print every row, fetched partition by partition."""
+    print(*table.columns, sep="\t")
+    for row in table.toLocalIterator():
+        print(*row, sep="\t")
+
+
 def run(spark: SparkSession, args: argparse.Namespace) -> None:
     fmt, width = args.format, args.width
     if args.command == "local-analysis":
         res = songs.local_analysis(spark, args.train, args.test, width, fmt)
         res.summary.show(truncate=False)
-        res.histogram.show(500, truncate=False)
+        print_rows(res.histogram)
         for row in res.leading_block:
             print(*row)
         for row in res.head:
@@ -66,7 +73,7 @@ def run(spark: SparkSession, args: argparse.Namespace) -> None:
     elif args.command == "profile":
         rows = songs.typed_rows(spark, args.train, width, fmt)
         songs.PR.profile(rows).show(truncate=False)
-        songs.PR.label_histogram(rows).show(500, truncate=False)
+        print_rows(songs.PR.label_histogram(rows))
     elif args.command == "ingest":
         sources = dict(s.split("=", 1) for s in args.sources)
         ingest.ingest_exports(spark, sources, args.out_dir, width, fmt).show(truncate=False)

@@ -77,10 +77,14 @@ def error_by_label(scored: DataFrame) -> DataFrame:
 
 
 def error_histogram(scored: DataFrame) -> DataFrame:
-    """Signed whole-year errors ``round(prediction) - year``, gaps filled."""
+    """Signed whole-year errors ``round(prediction) - year``, gaps filled.
+
+    Fails, naming their number, if predictions are too far off for a whole-year error.
+    """
     err = (F.round(F.col("prediction"), 0) - F.col("year")).try_cast("int")
     counts = scored.select(err.alias("error")).groupBy("error").agg(F.count(F.lit(1)).alias("n"))
-    return fill_gaps(counts.where(F.col("error").isNotNull()), "error", ["n"])
+    lost = F.raise_error(F.concat(F.col("n").cast("string"), F.lit(" predictions have no error in whole years: null, or beyond the integer range")))
+    return fill_gaps(counts.select(F.coalesce("error", lost.cast("int")).alias("error"), "n"), "error", ["n"])
 
 
 def worst_predictions(scored: DataFrame, k: int = 20, id_col: str = "line_id") -> DataFrame:

@@ -26,8 +26,6 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_WIDTH = 4096
-
 CELL_SCHEMA = "i int, j int, value double"
 
 
@@ -77,10 +75,12 @@ def _partial_moments_kernel(width: int, label_counts: bool = False):
         if acc is None:
             return
         iu, ju = np.triu_indices(k)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(iu.astype(np.int32)), pa.array(ju.astype(np.int32)), pa.array(acc[iu, ju])],
-            names=["i", "j", "value"],
-        )
+        for start in range(0, len(iu), 1 << 20):
+            i, j = iu[start:start + (1 << 20)], ju[start:start + (1 << 20)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(i.astype(np.int32)), pa.array(j.astype(np.int32)), pa.array(acc[i, j])],
+                names=["i", "j", "value"],
+            )
         if counts:
             labs = np.fromiter(counts.keys(), dtype=np.int64, count=len(counts))
             freq = np.fromiter(counts.values(), dtype=np.float64, count=len(counts))
@@ -101,8 +101,8 @@ def moment_cells(rows: DataFrame, width: int, label_col: str = "year",
     With ``label_counts`` (integer labels) rows ``(-1, label, n)`` are added:
     the label histogram, from the same scan.
     """
-    if width < 1 or width > MAX_WIDTH:
-        raise ValueError(f"feature width must be within 1..{MAX_WIDTH}, got {width}")
+    if width < 1:
+        raise ValueError(f"feature width must be at least 1, got {width}")
     prepared = rows.select(F.col(label_col).cast("double").alias("y"),
                            F.col(features_col).cast("array<double>").alias("x"))
     partials = prepared.mapInArrow(_partial_moments_kernel(width, label_counts), CELL_SCHEMA)

@@ -2,8 +2,7 @@
 
 Every profile is one aggregation with map-side partial aggregation, so a label
 that holds a large share of the rows costs one partial row per task, not a
-hot reducer.  Gap filling works on the (small) per-label counts alone: each
-present label emits the zero rows up to the next present label.
+hot reducer.  Gap filling works on the per-label counts alone.
 """
 
 from __future__ import annotations
@@ -42,36 +41,29 @@ def label_counts(rows: DataFrame, label_col: str = "year") -> DataFrame:
     return rows.groupBy(F.col(label_col).alias("year")).agg(F.count(F.lit(1)).alias("n"))
 
 
+#: Keys that one task row generates at once; longer gaps are cut into blocks of this size.
 GAP_BLOCK = 1 << 16
-GAP_TASKS = 64
 
 
 def fill_gaps(counts: DataFrame, key: str, value_cols: Sequence[str], parallelism: int | None = None) -> DataFrame:
     """One row per integer ``key`` from the smallest to the largest, missing values 0.
 
-    ``counts`` holds one row per present key (already aggregated, so it is as
-    small as the number of distinct keys).  Each row finds the next present key
-    with ``lead`` over that small table and emits itself followed by a zero row
-    for every key in the gap.  The data is scanned once and nothing is joined.
-    Generation is spread over at most ``GAP_TASKS`` tasks (the per-label table
-    is small, so more would only schedule empty tasks on a large cluster) and a
-    long gap is cut into blocks of ``GAP_BLOCK`` keys, so even a very wide range
-    is not produced by one task.
+    ``counts`` holds one row per present key.  Each row covers itself and the gap up to the next
+    present key.  These ranges are cut into blocks, the blocks dealt out over the cluster, and only
+    then turned into keys, so a very wide gap is generated by many tasks.  Everything happens in
+    one branch: the input is read once.  A value that is null on a present row (unknown) stays null in the gap after it.
     """
     types = dict(counts.dtypes)
-    nxt = F.lead(key).over(Window.orderBy(key))
-    with_next = counts.select(F.col(key), *value_cols, nxt.alias("_next"))
-    tasks = parallelism or min(GAP_TASKS, counts.sparkSession.sparkContext.defaultParallelism)
-    spread = with_next.repartition(tasks)
-    present = spread.select(key, *value_cols)
-    gaps = spread.where(F.col("_next") > F.col(key) + 1).select(
-        F.explode(F.sequence(F.col(key) + 1, F.col("_next") - 1, F.lit(GAP_BLOCK))).alias("_start"),
-        (F.col("_next") - 1).alias("_end"),
-    ).select(
-        F.explode(F.sequence("_start", F.least(F.col("_start") + (GAP_BLOCK - 1), F.col("_end")))).alias(key),
-        *[F.lit(0).cast(types[c]).alias(c) for c in value_cols],
+    here = F.col(key).cast("long")
+    last = F.coalesce(F.lead(here).over(Window.orderBy(key)) - 1, here)
+    covered = counts.select(here.alias("_key"), *value_cols, last.alias("_last"))
+    blocks = covered.select("*", F.explode(F.sequence("_key", "_last", F.lit(GAP_BLOCK).cast("long"))).alias("_start"))
+    spread = blocks.repartition(parallelism or counts.sparkSession.sparkContext.defaultParallelism)
+    keys = spread.select("*", F.explode(F.sequence("_start", F.least(F.col("_start") + (GAP_BLOCK - 1), F.col("_last")))).alias("_at"))
+    return keys.select(
+        F.col("_at").cast(types[key]).alias(key),
+        *(F.when(F.col("_at") == F.col("_key"), F.col(c)).otherwise(F.col(c) * 0).cast(types[c]).alias(c) for c in value_cols),
     )
-    return present.unionByName(gaps)
 
 
 def label_histogram(rows: DataFrame, label_col: str = "year", tick_every: int = 10) -> DataFrame:
@@ -157,7 +149,8 @@ def year_mix(train: DataFrame, test: DataFrame, label_col: str = "year") -> Data
     """Train and test label counts side by side, gaps filled, with each side's share.
 
     Shares are taken on the per-label table (one row per present label, so its
-    global window is small) before the gaps are filled with zeros.
+    global window is small) before the gaps are filled with zeros.  A side
+    without rows has null shares.
     """
     both = train.select(F.col(label_col).alias("year"), F.lit(1).alias("tr"), F.lit(0).alias("te")).unionByName(
         test.select(F.col(label_col).alias("year"), F.lit(0).alias("tr"), F.lit(1).alias("te")))
@@ -166,7 +159,7 @@ def year_mix(train: DataFrame, test: DataFrame, label_col: str = "year") -> Data
     whole = Window.partitionBy()
     shares = counts.select(
         "year", "n_train", "n_test",
-        (F.col("n_train") / F.sum("n_train").over(whole)).alias("share_train"),
-        (F.col("n_test") / F.sum("n_test").over(whole)).alias("share_test"),
+        F.try_divide("n_train", F.sum("n_train").over(whole)).alias("share_train"),
+        F.try_divide("n_test", F.sum("n_test").over(whole)).alias("share_test"),
     )
     return fill_gaps(shares, "year", ["n_train", "n_test", "share_train", "share_test"])

@@ -87,7 +87,8 @@ def fit_ols_iterative(rows: DataFrame, label_col: str = "year", features_col: st
     """Least squares by MLlib L-BFGS (no regularisation), iterating over the data.
 
     MLlib standardises columns internally, which keeps the quasi-Newton steps
-    well conditioned.  Returns ``(weights with intercept last, iterations)``.
+    well conditioned.  Returns ``(weights with intercept last, iterations)`` and
+    fails if ``max_iter`` iterations were not enough.
     """
     from pyspark.ml.functions import array_to_vector
     from pyspark.ml.regression import LinearRegression
@@ -98,5 +99,7 @@ def fit_ols_iterative(rows: DataFrame, label_col: str = "year", features_col: st
                           regParam=0.0, elasticNetParam=0.0, fitIntercept=True,
                           standardization=True, maxIter=max_iter, tol=tol)
     model = lr.fit(data)
+    if model.summary.totalIterations >= max_iter:
+        raise RuntimeError(f"the iterative fit has not converged after {max_iter} iterations")
     w = np.append(model.coefficients.toArray(), model.intercept)
     return w, int(model.summary.totalIterations)
