@@ -34,7 +34,7 @@ class ByteEncoder:
         # A run of white space belongs to what follows it, and no piece reaches beyond that.
         self.units = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+").findall
         self.joined = {pair for token in self.merges.vocab for pair in zip(token, token[1:])}
-        self.memo = Memo(self._encode_unit)
+        self.memo, self.piece_memo = Memo(self._encode_unit), Memo(self._encode_piece)
         back = {letter: b for b, letter in enumerate(self.merges.letters)}
         self.bytes_of: dict[int, bytes] = {i: bytes(back[c] for c in token) for token, i in self.merges.vocab.items()}
         self.bytes_of |= {i: content.encode() for content, i in self.merges.special.items()}
@@ -49,9 +49,11 @@ class ByteEncoder:
         yield letters[start:]
 
     def _encode_unit(self, unit: str) -> bytes:
+        return b"".join(map(self.piece_memo.__getitem__, self.pieces(unit)))
+
+    def _encode_piece(self, piece: str) -> bytes:
         vocab, merge = self.merges.vocab, self.merges.merge
-        ids = [vocab[token] for piece in self.pieces(unit) for part in self.fragments(piece) for token in merge(part)]
-        return np.array(ids, "<i4").tobytes()
+        return np.array([vocab[token] for part in self.fragments(piece) for token in merge(part)], "<i4").tobytes()
 
     def encode(self, text: str) -> bytes:
         special = self.merges.special

@@ -48,12 +48,16 @@ class Merges:
         """Join the adjacent pair of lowest rank, leftmost first, until no pair has a rank."""
         if len(parts) > 48:
             return self._merge_long(parts)
-        rank = self.rank
-        while len(parts) > 1:
-            best, at = min((rank.get(pair, 1 << 60), i) for i, pair in enumerate(zip(parts, parts[1:])))
-            if best == 1 << 60:
-                break
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+        rank, none = self.rank.get, 1 << 60
+        ranks = [rank(pair, none) for pair in zip(parts, parts[1:])]
+        while ranks and (best := min(ranks)) < none:
+            i = ranks.index(best)
+            parts[i : i + 2] = [parts[i] + parts[i + 1]]
+            del ranks[i]
+            if i:
+                ranks[i - 1] = rank((parts[i - 1], parts[i]), none)
+            if i < len(ranks):
+                ranks[i] = rank((parts[i], parts[i + 1]), none)
         return parts
 
     def _merge_long(self, parts: list[str]) -> list[str]:
@@ -83,7 +87,7 @@ class Memo(dict):
     """Results of ``make`` by key.  Once full it keeps what it has and works out the rest anew,
     so memory stays bounded and results never change."""
 
-    def __init__(self, make, size: int = 500_000, longest: int = 64):
+    def __init__(self, make, size: int = 300_000, longest: int = 64):
         super().__init__()
         self.make, self.size, self.longest = make, size, longest
 

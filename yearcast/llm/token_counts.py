@@ -52,7 +52,8 @@ class PrefixCounter:
         self.longest = max(len(t.removesuffix(self.merges.suffix)) for t in self.merges.vocab)
         self.fits: dict[tuple[str, str], bool] = {}
         self.memo = Memo(self._unit_counts, 100_000)
-        self.totals = Memo(lambda unit: sum(self._piece_counts(m[0], False)[-1] for m in self.pieces(unit)))
+        self.piece_totals = Memo(lambda piece: self._piece_counts(piece, False)[-1])
+        self.totals = Memo(lambda unit: sum(self.piece_totals[m[0]] for m in self.pieces(unit)))
 
     def _letters(self, token: str) -> list[str]:
         """The symbols merging starts from; a word's last letter carries the end mark."""
@@ -74,7 +75,7 @@ class PrefixCounter:
     def _last(self, word: str, i: int, end: str, last: list[str], count: list[int]) -> tuple[str, int]:
         """Last token and count of the first ``i`` letters, followed by ``end``."""
         vocab, fits = self.merges.vocab, self.fits
-        for start in range(max(0, i - self.longest), i):
+        for start in range(i - 1, max(-1, i - self.longest - 1), -1):  # most tokens are short
             token = word[start:i] + end
             if token in vocab:
                 known = fits.get((last[start], token))
