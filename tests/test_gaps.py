@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from yearcast.operators import evaluation, profile
+from yearcast.plans import songs
 
 
 def test_year_at_integer_limit(spark):
@@ -37,3 +38,10 @@ def test_errors_beyond_whole_years_are_reported(spark):
     scored = spark.createDataFrame([(2000, 2001.0), (2000, 1e12)], "year int, prediction double")
     with pytest.raises(Exception, match="1 predictions have no error in whole years"):
         evaluation.error_histogram(scored).collect()
+
+
+def test_distinct_lines_of_an_empty_export(spark, tmp_path):
+    lines = spark.createDataFrame([(1, "a"), (2, "b"), (3, "a")], "line_id long, value string")
+    lines.write.parquet(str(tmp_path / "train_lines.parquet"))
+    lines.limit(0).write.parquet(str(tmp_path / "test_lines.parquet"))
+    assert {tuple(r) for r in songs.approx_distinct_lines(spark, str(tmp_path)).collect()} == {("train", 2), ("test", 0)}

@@ -95,10 +95,10 @@ def duplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct raw lines per export (HyperLogLog++, about 1% error)."""
-    both = read_line_table(spark, train_path(data_dir)).select(F.lit("train").alias("source"), "value").unionByName(
-        read_line_table(spark, test_path(data_dir)).select(F.lit("test").alias("source"), "value"))
-    return both.groupBy("source").agg(F.approx_count_distinct("value", 0.01).alias("n_distinct"))
+    """Estimated distinct raw lines per export (HyperLogLog++, about 1% error); 0 for an empty one."""
+    train, test = (D.approx_distinct(read_line_table(spark, path(data_dir))).select(F.lit(source).alias("source"), "n_distinct")
+                   for source, path in (("train", train_path), ("test", test_path)))
+    return train.unionByName(test)
 
 
 # ---------------------------------------------------------------- row operators
