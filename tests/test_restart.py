@@ -15,6 +15,7 @@ import pytest
 from conftest import assert_same_rows, duck_views
 from yearcast.plans import ingest as I
 from yearcast.plans import songs_sql as Q
+from yearcast.plans.songs import train_path
 from yearcast.streaming import arrivals as A
 from yearcast.streaming import arrivals_sql as AQ
 
@@ -73,82 +74,119 @@ def test_line_ingest_resumes_and_replays_exactly_once(spark, sf001, scratch):
     assert typed.count() + quarantine.count() == n_lines
 
 
-def test_feed_ingest_is_independent_of_batching_and_restarts(spark, sf001, scratch):
-    src = os.path.join(scratch, "feed")
-    files = split_parquet(os.path.join(sf001, "song_arrivals.parquet"), os.path.join(scratch, "all"), 5,
-                          "received_at")
-    os.makedirs(src)
-    for f in files[:3]:
-        os.link(f, os.path.join(src, os.path.basename(f)))
-    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
-    A.run_to_end(A.start_arrival_ingest(spark, src, out, ckpt, max_files_per_trigger=1))
-    for f in files[3:]:
-        os.link(f, os.path.join(src, os.path.basename(f)))
-    drop_last_commit(ckpt)
-    A.run_to_end(A.start_arrival_ingest(spark, src, out, ckpt, max_files_per_trigger=2))
-
-    duck = duck_views(sf001)
-    typed = I.read_batches(spark, f"{out}/typed", A.ARRIVAL_TYPED_SCHEMA).collect()
-    assert_same_rows(typed, duck.sql(AQ.STREAM_INGEST_ARRIVALS).fetchall(), 1)
-    bad = I.read_batches(spark, f"{out}/quarantine", A.ARRIVAL_QUARANTINE_SCHEMA).collect()
-    assert_same_rows(bad, duck.sql(AQ.STREAM_INVALID_ARRIVALS).fetchall(), 1)
-
-
-def test_running_aggregates_survive_restart(spark, sf001, scratch):
-    src = os.path.join(scratch, "feed")
-    files = split_parquet(os.path.join(sf001, "song_arrivals.parquet"), os.path.join(scratch, "all"), 4,
-                          "received_at")
-    os.makedirs(src)
-    os.link(files[0], os.path.join(src, os.path.basename(files[0])))
-    out, ckpt = os.path.join(scratch, "hourly"), os.path.join(scratch, "ckpt")
-    A.run_to_end(A.start_hourly_counts(spark, src, out, ckpt))
-    for f in files[1:]:
-        os.link(f, os.path.join(src, os.path.basename(f)))
-    A.run_to_end(A.start_hourly_counts(spark, src, out, ckpt, max_files_per_trigger=1))
-    got = A.read_snapshot(spark, out, "window_start timestamp, n_arrivals bigint, n_valid bigint").collect()
-    assert_same_rows(got, duck_views(sf001).sql(AQ.STREAM_HOURLY_COUNTS).fetchall(), 1)
+FEED_RESULTS = [
+    (A.start_arrival_ingest, A.typed_arrivals, AQ.STREAM_INGEST_ARRIVALS, 1),
+    (A.start_arrival_ingest, A.invalid_arrivals, AQ.STREAM_INVALID_ARRIVALS, 1),
+    (A.start_arrival_ingest, A.late_arrivals, AQ.STREAM_LATE_ARRIVALS, 1),
+    (A.start_year_counts, A.year_counts, AQ.STREAM_YEAR_COUNTS, 1),
+    (A.start_hourly_counts, A.hourly_counts, AQ.STREAM_HOURLY_COUNTS, 1),
+]
+
+
+def late_first_feed(src_dir: str, scratch: str, parts: int) -> list:
+    """The feed in reverse order of receipt, and first deliveries made up for 40 of its last rows."""
+    import pyarrow as pa
+    import pyarrow.compute as pc
+
+    table = pq.read_table(os.path.join(src_dir, "song_arrivals.parquet")).sort_by([("received_at", "descending")])
+    part = table.slice(0, 40)
+    earlier = pc.subtract(part["received_at"], pa.scalar(10**6, pa.duration("us")))
+    body = pa.array([("1950" + b[4:]) if k % 2 else "n/a" for k, b in enumerate(part["body"].to_pylist())])
+    made_up = part.set_column(2, "received_at", earlier.cast(part.schema.field("received_at").type)).set_column(3, "body", body)
+    table = pa.concat_tables([table, made_up.cast(table.schema)])
+    folder = os.path.join(scratch, "all")
+    os.makedirs(folder)
+    paths, now = [], time.time() - 1000
+    step = (table.num_rows + parts - 1) // parts
+    for k in range(parts):
+        paths.append(os.path.join(folder, f"part-{k:03d}.parquet"))
+        pq.write_table(table.slice(k * step, step), paths[-1])
+        os.utime(paths[-1], (now + k, now + k))
+    return paths
 
 
-def test_hot_arrival_id_is_reduced_and_exact(spark, scratch):
-    """A made-up feed: id 7 is delivered 3,000 times; its first delivery must win, once."""
-    import datetime as dt
+def feed_answer(paths: list, data_dir: str, sql: str) -> list:
+    duck = duck_views(data_dir)
+    duck.execute(f"CREATE OR REPLACE VIEW song_arrivals AS SELECT * FROM read_parquet({paths})")
+    return duck.sql(sql).fetchall()
 
-    body = "2001," + ",".join(["1.5"] * 90)
-    other = "1999," + ",".join(["2.5"] * 90)
-    t0 = dt.datetime(2026, 11, 2, 12, 0, 0)
-    rows = [(7, t0, t0 + dt.timedelta(seconds=k + 1), body) for k in range(3000)]
-    rows += [(k, t0, t0 + dt.timedelta(seconds=k), other) for k in range(100, 160)]
-    rows.append((7, t0, t0 + dt.timedelta(seconds=5000), other))  # a late delivery with another body
-    df = spark.createDataFrame(rows, "arrival_id bigint, sent_at timestamp, received_at timestamp, body string")
-    src = os.path.join(scratch, "feed")
-    df.orderBy("received_at").repartition(4).write.parquet(src)
-    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
-    A.run_to_end(A.start_arrival_ingest(spark, src, out, ckpt))
-    typed = I.read_batches(spark, f"{out}/typed", A.ARRIVAL_TYPED_SCHEMA)
-    assert typed.count() == 61
-    hot = typed.where("arrival_id = 7").collect()
-    assert len(hot) == 1 and hot[0].year == 2001
-    assert hot[0].received_at == t0 + dt.timedelta(seconds=1)
-
-
-def test_scoring_stream_running_error_survives_replay(spark, sf001, scratch):
-    from yearcast.plans.songs import train_path
 
+@pytest.mark.parametrize("start,read,sql,keys", FEED_RESULTS, ids=[r[1].__name__ for r in FEED_RESULTS])
+def test_feed_in_any_order_and_batching_with_a_stop(spark, sf001, scratch, start, read, sql, keys):
+    files = late_first_feed(sf001, scratch, 4)
     src = os.path.join(scratch, "feed")
-    files = split_parquet(os.path.join(sf001, "song_arrivals.parquet"), os.path.join(scratch, "all"), 4,
-                          "received_at")
     os.makedirs(src)
     for f in files[:2]:
         os.link(f, os.path.join(src, os.path.basename(f)))
-    model = A.train_model(spark, train_path(sf001))
     out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
-    A.run_to_end(A.start_score_arrivals(spark, src, model, out, ckpt, max_files_per_trigger=1))
+    A.run_to_end(start(spark, src, out, ckpt, max_files_per_trigger=1))
     drop_last_commit(ckpt)
     for f in files[2:]:
         os.link(f, os.path.join(src, os.path.basename(f)))
-    A.run_to_end(A.start_score_arrivals(spark, src, model, out, ckpt, max_files_per_trigger=1))
-    duck = duck_views(sf001)
-    assert_same_rows(A.running_error(spark, out).collect(), duck.sql(AQ.STREAM_SCORE_ARRIVALS).fetchall(), 0)
-    preds = spark.read.parquet(os.path.join(out, "predictions"))
-    n_valid = len(duck.sql(AQ.STREAM_INGEST_ARRIVALS).fetchall())
-    assert preds.count() == n_valid == preds.select("arrival_id").distinct().count()
+    A.run_to_end(start(spark, src, out, ckpt, max_files_per_trigger=1))
+    want = feed_answer(files, sf001, sql)
+    assert_same_rows(read(spark, out).collect(), want, keys)
+    whole = os.path.join(scratch, "whole")
+    A.run_to_end(start(spark, src, whole, os.path.join(scratch, "ckpt-whole")))
+    assert_same_rows(read(spark, whole).collect(), want, keys)
+
+
+def test_models_follow_replaced_deliveries(spark, sf001, scratch):
+    files = late_first_feed(sf001, scratch, 3)
+    src, train = os.path.dirname(files[0]), train_path(sf001)
+    model = A.model_beside_checkpoint(spark, train, os.path.join(scratch, "model"))
+
+    def run(start, name, *args):
+        out, ckpt = os.path.join(scratch, name), os.path.join(scratch, f"{name}-ckpt")
+        A.run_to_end(start(spark, src, *args, out, ckpt, max_files_per_trigger=1))
+        return out, ckpt
+
+    scores, _ = run(A.start_score_arrivals, "scores", model)
+    assert_same_rows(A.running_error(spark, scores).collect(), feed_answer(files, sf001, AQ.STREAM_SCORE_ARRIVALS), 0)
+    predictions = A.arrival_predictions(spark, scores)
+    n_valid = len(feed_answer(files, sf001, AQ.STREAM_INGEST_ARRIVALS))
+    assert predictions.count() == n_valid == predictions.select("arrival_id").distinct().count()
+    daily, _ = run(A.start_daily_error, "daily", model)
+    assert_same_rows(A.daily_error(spark, daily).collect(), feed_answer(files, sf001, AQ.STREAM_DAILY_MAE), 1)
+    weights, ckpt = run(A.start_running_weights, "weights", train)
+    assert_same_rows(A.running_weights(spark, train, weights, ckpt).collect(),
+                     feed_answer(files, sf001, AQ.STREAM_OLS_WEIGHTS), 1)
+
+
+def test_repeated_autumn_hour_keeps_its_instant(spark, scratch):
+    """A made-up arrival sent in the first pass of the hour that New York's clocks repeat."""
+    src = os.path.join(scratch, "feed")
+    body = "2001," + ",".join(["1.5"] * 90)
+    spark.range(1).selectExpr("id AS arrival_id", "timestamp_seconds(1793511000) AS sent_at",
+                              "timestamp_seconds(1793511005) AS received_at", f"'{body}' AS body").write.parquet(src)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        out = os.path.join(scratch, "out")
+        A.run_to_end(A.start_arrival_ingest(spark, src, out, os.path.join(scratch, "ckpt")))
+        assert A.typed_arrivals(spark, out).selectExpr("unix_seconds(sent_at)").first()[0] == 1793511000
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_registered_feed_job_resumes_after_a_stop(spark, sf001, scratch, monkeypatch):
+    data = os.path.join(scratch, "data")
+    split_parquet(os.path.join(sf001, "song_arrivals.parquet"), os.path.join(data, "song_arrivals.parquet"), 3,
+                  "received_at")
+    monkeypatch.setattr(A, "FILES_PER_BATCH", 1)
+    write, written = A.write_arrivals, []
+
+    def stop_at_second(batch, batch_id, *args):
+        if batch_id == 1 and written == [0]:
+            written.append("stopped")
+            raise RuntimeError("stopped for the test")
+        written.append(batch_id)
+        write(batch, batch_id, *args)
+
+    monkeypatch.setattr(A, "write_arrivals", stop_at_second)
+    with pytest.raises(Exception):
+        A.stream_ingest_arrivals(spark, data)
+    want = duck_views(sf001).sql(AQ.STREAM_INGEST_ARRIVALS).fetchall()
+    for _ in range(2):
+        assert_same_rows(A.stream_ingest_arrivals(spark, data).collect(), want, 1)
+    assert written == [0, "stopped", 1, 2]

@@ -14,6 +14,7 @@ CASES = [
     (A.stream_year_counts, AQ.STREAM_YEAR_COUNTS, 1),
     (A.stream_hourly_counts, AQ.STREAM_HOURLY_COUNTS, 1),
     (A.stream_late_arrivals, AQ.STREAM_LATE_ARRIVALS, 1),
+    (A.stream_duplicate_bodies, AQ.STREAM_DUPLICATE_BODIES, 1),
     (A.stream_daily_mae, AQ.STREAM_DAILY_MAE, 1),
     (A.stream_score_arrivals, AQ.STREAM_SCORE_ARRIVALS, 0),
     (A.stream_ols_weights, AQ.STREAM_OLS_WEIGHTS, 1),

@@ -8,6 +8,7 @@ machine-local folder would not survive the loss of an executor.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -17,7 +18,7 @@ from pyspark.sql import SparkSession
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for durable job output (see the module docstring)."""
     sc = spark.sparkContext
-    found = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
+    found = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if found:
         return found.rstrip("/")
     if sc.master.startswith("local"):
@@ -32,9 +33,46 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/yearcast/{name}/{uuid.uuid4().hex}"
 
 
+def job_dir(spark: SparkSession, name: str, *inputs: str) -> str:
+    """The folder of job ``name`` over ``inputs``: the same for every run while the input files stay the same.
+
+    A rerun therefore replaces the job's output or resumes from its checkpoint.
+    Files are told apart by path, length and modification time, so tables that were
+    written anew start a new folder.
+    """
+    files = []
+    for location in inputs:
+        fs, path = _file_system(spark, location)
+        found = fs.listFiles(path, True)
+        while found.hasNext():
+            f = found.next()
+            files.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+        files.append(location)
+    key = hashlib.sha256("\n".join(sorted(files)).encode()).hexdigest()[:32]
+    return f"{shared_dir(spark)}/yearcast/{name}/{key}"
+
+
+def _file_system(spark: SparkSession, location: str):
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
+
+
+def finished_folders(spark: SparkSession, path: str) -> list[str]:
+    """Folders under ``path`` whose write was committed, in name order."""
+    if not path_exists(spark, path):
+        return []
+    fs, root = _file_system(spark, path)
+    folders = sorted(f"{path}/{s.getPath().getName()}" for s in fs.listStatus(root) if s.isDirectory())
+    return [f for f in folders if path_exists(spark, f"{f}/_SUCCESS")]
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling run has written itself."""
+    fs, folder = _file_system(spark, path)
+    fs.delete(folder, True)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its file system (any Hadoop-supported scheme)."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, p = _file_system(spark, path)
     return bool(fs.exists(p))

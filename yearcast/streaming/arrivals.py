@@ -1,46 +1,43 @@
 """Structured Streaming jobs over the feed of newly labelled songs.
 
-Every job reads the feed through :func:`~yearcast.streaming.deliveries.first_deliveries`,
-so each arrival counts once, as its earliest delivery.
-
-Aggregates are built-in streaming aggregations in complete mode (their state
-is one row per year, hour or day, or one row per moment cell), written by
-``foreachBatch`` as one versioned snapshot per micro-batch, so a replayed batch
-rewrites its own version and readers take the latest.  Row outputs are
-append-only: the Parquet file sink, or per-batch folders written with
-overwrite.  Every job restarts from its checkpoint with no loss and no double
-write.  Lateness never drops a row: no watermark is used, because late songs
-must still count in their ``sent_at`` hour or day.
+Every job keeps a table of arrivals, one row per ``arrival_id`` as its first
+delivery (:mod:`yearcast.streaming.deliveries`).  Running figures are additive:
+each micro-batch adds the rows that it brought and takes away those that an
+earlier delivery replaced, so the results depend neither on the order in which
+the feed lands nor on how it is cut into batches.  A replayed batch rewrites its
+own folders, and a restarted job goes on from its checkpoint.  Lateness never
+drops a row: no watermark is used, because late songs must still count in their
+``sent_at`` hour or day.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yearcast.functions import linear as LF
 from yearcast.functions.lines import DEFAULT_WIDTH
-from yearcast.operators.moments import Moments, moment_cells, collect_moments
+from yearcast.operators.moments import CELL_SCHEMA, Moments, moment_cells
 from yearcast.operators.regression import fit_ols_from_moments, weights_frame
-from yearcast.operators.solve import solve_least_squares
-from yearcast.plans.ingest import read_batches
 from yearcast.plans.songs import table_path, train_path, typed_rows
-from yearcast.plans.workspace import path_exists, run_dir
+from yearcast.plans.workspace import job_dir, path_exists
 from yearcast.sources.feed import read_arrival_stream
 from yearcast.streaming.deliveries import (
+    add_to_totals,
+    batch_folder,
+    changes,
+    current_arrivals,
     first_deliveries,
+    latest_totals,
     prefer_rocksdb_state_store,
-    tag_bodies,
     utc_day,
+    write_arrivals,
 )
 
 LATE_AFTER_SECONDS = 600.0
-
-ARRIVAL_TYPED_SCHEMA = ("arrival_id bigint, sent_at timestamp, received_at timestamp, year int, "
-                        "features array<double>")
-ARRIVAL_QUARANTINE_SCHEMA = "arrival_id bigint, received_at timestamp, body string, reason string"
-
+FILES_PER_BATCH = 1000  # progress of the folder-level jobs is committed after this many feed files
 
 
 def arrivals_path(data_dir: str) -> str:
@@ -48,20 +45,6 @@ def arrivals_path(data_dir: str) -> str:
     return table_path(data_dir, "song_arrivals")
 
 
-# ---------------------------------------------------------------- running jobs
-
-def _snapshot_writer(path: str):
-    """Write each complete-mode result as its own version, ``<path>/batch=<id>``.
-
-    A replayed batch rewrites its own version; readers take the latest
-    committed one (:func:`read_snapshot`), so they never see a half-written
-    snapshot.
-    """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id:012d}")
-    return write
-
-
 def run_to_end(query) -> None:
     """Wait for a query started with an available-now trigger; re-raise its failure."""
     query.awaitTermination()
@@ -70,125 +53,151 @@ def run_to_end(query) -> None:
 
 
 def start_arrival_ingest(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
-                         max_files_per_trigger: int | None = None, width: int = DEFAULT_WIDTH):
-    """Typed songs and quarantined bodies of first deliveries, one folder per micro-batch.
+                         max_files_per_trigger: int | None = None, width: int = DEFAULT_WIDTH,
+                         publish: Callable[[DataFrame, int], None] | None = None):
+    """Keep the arrivals table under ``out_dir`` up to date with the feed at ``source``.
 
-    Each arrival id reaches exactly one batch (the state suppresses
-    redeliveries), and a replayed batch overwrites its own folder, so the
-    union of folders holds every valid arrival exactly once.
+    ``publish(changes, batch_id)`` is called after each micro-batch with the signed
+    rows that it changed, for figures kept beside the table.
     """
-    firsts = tag_bodies(first_deliveries(_feed(spark, source, max_files_per_trigger)), width)
+    prefer_rocksdb_state_store(spark)
+    firsts = first_deliveries(read_arrival_stream(spark, source, max_files_per_trigger))
+    table = f"{out_dir}/arrivals"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            folder = f"batch={batch_id:012d}"
-            (batch.where(F.col("valid"))
-             .select("arrival_id", "sent_at", "received_at", "year", "features")
-             .write.mode("overwrite").parquet(f"{out_dir}/typed/{folder}"))
-            (batch.where(~F.col("valid"))
-             .select("arrival_id", "received_at", "body", "reason")
-             .write.mode("overwrite").parquet(f"{out_dir}/quarantine/{folder}"))
-        finally:
-            batch.unpersist()
-
-    return (firsts.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+        write_arrivals(batch, batch_id, table, width)
+        if publish is not None:
+            publish(changes(batch.sparkSession, table, batch_id), batch_id)
 
+    return (firsts.writeStream.outputMode("update").foreachBatch(write_batch)
+            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
-def stream_ingest_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Final typed table of valid first deliveries, keyed by ``arrival_id``."""
-    base = run_dir(spark, "stream_ingest_arrivals")
-    run_to_end(start_arrival_ingest(spark, arrivals_path(data_dir), f"{base}/out", f"{base}/checkpoint"))
-    return read_batches(spark, f"{base}/out/typed", ARRIVAL_TYPED_SCHEMA)
 
+def typed_arrivals(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Valid arrivals of the table under ``out_dir``: ids, times, year and features."""
+    return current_arrivals(spark, f"{out_dir}/arrivals").where("valid").select(
+        "arrival_id", "sent_at", "received_at", "year", "features")
 
-def stream_invalid_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine of first deliveries whose body is invalid, each id once."""
-    base = run_dir(spark, "stream_invalid_arrivals")
-    run_to_end(start_arrival_ingest(spark, arrivals_path(data_dir), f"{base}/out", f"{base}/checkpoint"))
-    return read_batches(spark, f"{base}/out/quarantine", ARRIVAL_QUARANTINE_SCHEMA)
 
+def invalid_arrivals(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Quarantined arrivals of the table under ``out_dir``: raw body and reason."""
+    return current_arrivals(spark, f"{out_dir}/arrivals").where("NOT valid").select(
+        "arrival_id", "received_at", "body", "reason")
 
-def start_late_arrivals(spark: SparkSession, source: str, out_path: str, checkpoint: str,
-                        late_after_seconds: float = LATE_AFTER_SECONDS,
-                        max_files_per_trigger: int | None = None):
-    """Append first deliveries that landed more than ``late_after_seconds`` after sending."""
-    firsts = first_deliveries(_feed(spark, source, max_files_per_trigger))
+
+def late_arrivals(spark: SparkSession, out_dir: str, late_after_seconds: float = LATE_AFTER_SECONDS) -> DataFrame:
+    """Arrivals, valid or not, that landed more than ``late_after_seconds`` after they were sent."""
     delay = (F.unix_micros("received_at") - F.unix_micros("sent_at")) / F.lit(1e6)
-    late = firsts.where(F.col("sent_at").isNotNull()).select(
+    return current_arrivals(spark, f"{out_dir}/arrivals").select(
         "arrival_id", "sent_at", "received_at", delay.alias("delay_seconds")
     ).where(F.col("delay_seconds") > F.lit(late_after_seconds))
-    return (late.writeStream.format("parquet").option("path", out_path)
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+
+
+def duplicate_bodies(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Bodies, equal byte for byte, that arrived under more than one ``arrival_id``, with those ids ascending."""
+    return (current_arrivals(spark, f"{out_dir}/arrivals").groupBy("body")
+            .agg(F.array_sort(F.collect_list("arrival_id")).alias("arrival_ids"), F.first("valid").alias("valid"))
+            .where(F.size("arrival_ids") > 1))
+
+
+def _ingest_folder(spark: SparkSession, data_dir: str, job: str) -> str:
+    """Bring job ``job``'s arrivals table up to date with the feed of ``data_dir``; its output folder."""
+    feed = arrivals_path(data_dir)
+    base = job_dir(spark, job, feed)
+    run_to_end(start_arrival_ingest(spark, feed, f"{base}/out", f"{base}/checkpoint", FILES_PER_BATCH))
+    return f"{base}/out"
+
+
+def stream_ingest_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final typed table of valid first deliveries, keyed by ``arrival_id``."""
+    return typed_arrivals(spark, _ingest_folder(spark, data_dir, "stream_ingest_arrivals"))
+
+
+def stream_invalid_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine of first deliveries whose body is invalid, each id once."""
+    return invalid_arrivals(spark, _ingest_folder(spark, data_dir, "stream_invalid_arrivals"))
 
 
 def stream_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct arrivals that landed more than ten minutes after they were sent."""
-    base = run_dir(spark, "stream_late_arrivals")
-    run_to_end(start_late_arrivals(spark, arrivals_path(data_dir), f"{base}/late", f"{base}/checkpoint"))
-    return spark.read.schema("arrival_id bigint, sent_at timestamp, received_at timestamp, "
-                             "delay_seconds double").parquet(f"{base}/late")
+    return late_arrivals(spark, _ingest_folder(spark, data_dir, "stream_late_arrivals"))
 
 
-def _tagged_firsts(spark: SparkSession, source: str, max_files_per_trigger: int | None,
-                   width: int = DEFAULT_WIDTH) -> DataFrame:
-    return tag_bodies(first_deliveries(_feed(spark, source, max_files_per_trigger)), width)
+def stream_duplicate_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Songs that the sender registered under several ids, each body once."""
+    return duplicate_bodies(spark, _ingest_folder(spark, data_dir, "stream_duplicate_bodies"))
 
 
-def _feed(spark: SparkSession, source: str, max_files_per_trigger: int | None) -> DataFrame:
-    prefer_rocksdb_state_store(spark)
-    return read_arrival_stream(spark, source, max_files_per_trigger)
+# ---------------------------------------------------------------- running figures
+
+YEAR_COUNTS_SCHEMA = "year int, n bigint"
+HOURLY_COUNTS_SCHEMA = "window_start timestamp, n_arrivals bigint, n_valid bigint"
+DAILY_ERROR_SCHEMA = "day date, n bigint, sum_abs double, sum_bias double"
+RUNNING_ERROR_SCHEMA = "n_scored bigint, sum_abs double, sum_abs_clamped double"
 
 
-def start_year_counts(spark: SparkSession, source: str, out_path: str, checkpoint: str,
+def start_year_counts(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
                       max_files_per_trigger: int | None = None):
-    """Running count of valid distinct arrivals per year (complete snapshot per batch)."""
-    counts = (_tagged_firsts(spark, source, max_files_per_trigger).where(F.col("valid"))
-              .groupBy("year").agg(F.count(F.lit(1)).alias("n")))
-    return (counts.writeStream.outputMode("complete").foreachBatch(_snapshot_writer(out_path))
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    """Keep the count of valid distinct arrivals per year under ``out_dir``."""
+    add = add_to_totals(f"{out_dir}/totals", ["year"])
+
+    def publish(changed: DataFrame, batch_id: int) -> None:
+        add(changed.where("valid").groupBy("year").agg(F.sum("sign").alias("n")), batch_id)
+
+    return start_arrival_ingest(spark, source, out_dir, checkpoint, max_files_per_trigger, publish=publish)
+
+
+def year_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """``(year, n)`` after the last micro-batch of :func:`start_year_counts`."""
+    return latest_totals(spark, f"{out_dir}/totals", YEAR_COUNTS_SCHEMA).where("n > 0")
 
 
 def stream_year_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final count of valid distinct arrivals per year."""
-    base = run_dir(spark, "stream_year_counts")
-    run_to_end(start_year_counts(spark, arrivals_path(data_dir), f"{base}/counts", f"{base}/checkpoint"))
-    return read_snapshot(spark, f"{base}/counts", "year int, n bigint")
+    feed = arrivals_path(data_dir)
+    base = job_dir(spark, "stream_year_counts", feed)
+    run_to_end(start_year_counts(spark, feed, f"{base}/out", f"{base}/checkpoint", FILES_PER_BATCH))
+    return year_counts(spark, f"{base}/out")
 
 
-def start_hourly_counts(spark: SparkSession, source: str, out_path: str, checkpoint: str,
+def start_hourly_counts(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
                         max_files_per_trigger: int | None = None):
-    """Distinct and valid arrivals per UTC hour of ``sent_at``; late rows count in their hour."""
-    hourly = (_tagged_firsts(spark, source, max_files_per_trigger).where(F.col("sent_at").isNotNull())
-              .groupBy(F.window("sent_at", "1 hour").alias("w"))
-              .agg(F.count(F.lit(1)).alias("n_arrivals"), F.count(F.when(F.col("valid"), 1)).alias("n_valid"))
-              .select(F.col("w.start").alias("window_start"), "n_arrivals", "n_valid"))
-    return (hourly.writeStream.outputMode("complete").foreachBatch(_snapshot_writer(out_path))
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    """Keep distinct and valid arrivals per UTC hour of ``sent_at``; late rows count in their hour."""
+    add = add_to_totals(f"{out_dir}/totals", ["window_start"])
+
+    def publish(changed: DataFrame, batch_id: int) -> None:
+        add(changed.where("sent_at IS NOT NULL").groupBy(F.window("sent_at", "1 hour").start.alias("window_start"))
+            .agg(F.sum("sign").alias("n_arrivals"),
+                 F.sum(F.when(F.col("valid"), F.col("sign")).otherwise(0)).alias("n_valid")), batch_id)
+
+    return start_arrival_ingest(spark, source, out_dir, checkpoint, max_files_per_trigger, publish=publish)
+
+
+def hourly_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """``(window_start, n_arrivals, n_valid)`` after the last micro-batch of :func:`start_hourly_counts`."""
+    return latest_totals(spark, f"{out_dir}/totals", HOURLY_COUNTS_SCHEMA).where("n_arrivals > 0")
 
 
 def stream_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final distinct and valid arrivals per UTC hour of send time."""
-    base = run_dir(spark, "stream_hourly_counts")
-    run_to_end(start_hourly_counts(spark, arrivals_path(data_dir), f"{base}/hourly", f"{base}/checkpoint"))
-    return read_snapshot(spark, f"{base}/hourly", "window_start timestamp, n_arrivals bigint, n_valid bigint")
-
+    feed = arrivals_path(data_dir)
+    base = job_dir(spark, "stream_hourly_counts", feed)
+    run_to_end(start_hourly_counts(spark, feed, f"{base}/out", f"{base}/checkpoint", FILES_PER_BATCH))
+    return hourly_counts(spark, f"{base}/out")
 
-def read_snapshot(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The latest complete-mode snapshot written by a feed job (empty if none yet)."""
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    versions = spark.read.parquet(path)
-    last = versions.agg(F.max("batch").alias("_last"))
-    cols = [c.split()[0] for c in schema.split(",")]
-    return versions.join(last, versions["batch"] == last["_last"]).select(*cols)
 
+def base_moments_in_checkpoint(spark: SparkSession, train_location: str, checkpoint: str,
+                               width: int = DEFAULT_WIDTH) -> Moments:
+    """Training moments kept beside the stream's checkpoint.
 
-def train_model(spark: SparkSession, train_location: str, width: int = DEFAULT_WIDTH):
-    """Least-squares model of the training export (one moments pass, driver solve)."""
-    m = collect_moments(typed_rows(spark, train_location, width), width)
-    return fit_ols_from_moments(m)[0]
+    The first start computes them (one moments pass) and writes the cells
+    under ``<checkpoint>/base_moments``; every restart reads the same cells, so
+    refits after a restart add arrivals to exactly the same training sums.
+    """
+    path = f"{checkpoint}/base_moments"
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        moment_cells(typed_rows(spark, train_location, width), width).write.mode("overwrite").parquet(path)
+    return Moments.from_cells(spark.read.parquet(path).select("i", "j", "value").collect(), width)
 
 
 def model_beside_checkpoint(spark: SparkSession, train_location: str, checkpoint: str,
@@ -197,161 +206,118 @@ def model_beside_checkpoint(spark: SparkSession, train_location: str, checkpoint
     return fit_ols_from_moments(base_moments_in_checkpoint(spark, train_location, checkpoint, width))[0]
 
 
-def start_daily_error(spark: SparkSession, source: str, model, out_path: str, checkpoint: str,
+def start_daily_error(spark: SparkSession, source: str, model, out_dir: str, checkpoint: str,
                       max_files_per_trigger: int | None = None):
-    """Per UTC day of ``sent_at``: valid arrivals, their mean absolute error and mean bias."""
-    pred = model.prediction(F.col("features"))
-    daily = (_tagged_firsts(spark, source, max_files_per_trigger)
-             .where(F.col("valid") & F.col("sent_at").isNotNull())
-             .select(utc_day(F.col("sent_at")).alias("day"), F.col("year").cast("double").alias("y"),
-                     pred.alias("p"))
-             .groupBy("day").agg(F.count(F.lit(1)).alias("n"), F.avg(F.abs(F.col("y") - F.col("p"))).alias("mae"),
-                                 F.avg(F.col("p") - F.col("y")).alias("bias")))
-    return (daily.writeStream.outputMode("complete").foreachBatch(_snapshot_writer(out_path))
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-
+    """Keep the model's error and bias on valid arrivals per UTC day of ``sent_at``."""
+    add = add_to_totals(f"{out_dir}/totals", ["day"])
+    miss = model.prediction(F.col("features")) - F.col("year")
 
-def stream_daily_mae(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Final per-day error and bias of the training model on valid arrivals."""
-    base = run_dir(spark, "stream_daily_mae")
-    model = model_beside_checkpoint(spark, train_path(data_dir), f"{base}/model")
-    run_to_end(start_daily_error(spark, arrivals_path(data_dir), model, f"{base}/daily", f"{base}/checkpoint"))
-    return read_snapshot(spark, f"{base}/daily", "day date, n bigint, mae double, bias double")
+    def publish(changed: DataFrame, batch_id: int) -> None:
+        add(changed.where("valid AND sent_at IS NOT NULL")
+            .select(utc_day(F.col("sent_at")).alias("day"), "sign", miss.alias("miss"))
+            .groupBy("day").agg(F.sum("sign").alias("n"), F.sum(F.col("sign") * F.abs("miss")).alias("sum_abs"),
+                                F.sum(F.col("sign") * F.col("miss")).alias("sum_bias")), batch_id)
 
+    return start_arrival_ingest(spark, source, out_dir, checkpoint, max_files_per_trigger, publish=publish)
 
-RUNNING_ERROR_SCHEMA = "n_scored bigint, sum_abs double, sum_abs_clamped double"
 
+def daily_error(spark: SparkSession, out_dir: str) -> DataFrame:
+    """``(day, n, mae, bias)`` after the last micro-batch of :func:`start_daily_error`."""
+    return latest_totals(spark, f"{out_dir}/totals", DAILY_ERROR_SCHEMA).where("n > 0").select(
+        "day", "n", (F.col("sum_abs") / F.col("n")).alias("mae"), (F.col("sum_bias") / F.col("n")).alias("bias"))
 
-def _previous_totals(spark: SparkSession, path: str, batch_id: int):
-    """Running totals committed by the latest batch before ``batch_id`` (zeros if none).
 
-    Every batch writes its totals, so batch ``batch_id - 1`` is read directly;
-    only when it is missing are the earlier snapshots searched.
-    """
-    prev = f"{path}/batch={batch_id - 1:012d}"
-    if batch_id > 0 and path_exists(spark, f"{prev}/_SUCCESS"):
-        r = spark.read.schema(RUNNING_ERROR_SCHEMA).parquet(prev).first()
-        return int(r["n_scored"]), float(r["sum_abs"]), float(r["sum_abs_clamped"])
-    if not path_exists(spark, path):
-        return 0, 0.0, 0.0
-    snaps = spark.read.parquet(path).where(F.col("batch") < batch_id)
-    last = snaps.agg(F.max("batch")).first()[0]
-    if last is None:
-        return 0, 0.0, 0.0
-    r = snaps.where(F.col("batch") == last).first()
-    return int(r["n_scored"]), float(r["sum_abs"]), float(r["sum_abs_clamped"])
+def stream_daily_mae(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final per-day error and bias of the training model on valid arrivals."""
+    feed, train = arrivals_path(data_dir), train_path(data_dir)
+    base = job_dir(spark, "stream_daily_mae", feed, train)
+    model = model_beside_checkpoint(spark, train, f"{base}/model")
+    run_to_end(start_daily_error(spark, feed, model, f"{base}/out", f"{base}/checkpoint", FILES_PER_BATCH))
+    return daily_error(spark, f"{base}/out")
 
 
 def start_score_arrivals(spark: SparkSession, source: str, model, out_dir: str, checkpoint: str,
                          max_files_per_trigger: int | None = None, low: float = LF.DEFAULT_LOW,
                          high: float = LF.DEFAULT_HIGH):
-    """Score valid first deliveries; write predictions by arrival id and the running error.
+    """Write each arrival's prediction by ``arrival_id`` and keep the running error of valid arrivals."""
+    add = add_to_totals(f"{out_dir}/totals", [])
+    prediction = model.prediction(F.col("features")).alias("prediction")
 
-    One query: each micro-batch writes its predictions under
-    ``predictions/batch=<id>`` and the running totals under
-    ``running/batch=<id>`` = latest totals before this batch + this batch's sums.
-    A replayed batch reads the same earlier totals and rewrites both folders
-    with the same rows.
-    """
-    pred = model.prediction(F.col("features"))
-    scored = (_tagged_firsts(spark, source, max_files_per_trigger).where(F.col("valid"))
-              .select("arrival_id", "year", pred.alias("prediction")))
+    def publish(changed: DataFrame, batch_id: int) -> None:
+        folder = batch_folder(f"{out_dir}/predictions", batch_id)
+        changed.select("arrival_id", "sign", "valid", "year", prediction).write.mode("overwrite").parquet(folder)
+        p, y, sign = F.col("prediction"), F.col("year"), F.col("sign")
+        sums = changed.sparkSession.read.parquet(folder).where("valid").agg(
+            F.coalesce(F.sum(sign), F.lit(0)).alias("n_scored"),
+            F.coalesce(F.sum(sign * F.abs(y - p)), F.lit(0.0)).alias("sum_abs"),
+            F.coalesce(F.sum(sign * F.abs(y - LF.clamp(p, low, high))), F.lit(0.0)).alias("sum_abs_clamped"))
+        add(sums, batch_id)
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            folder = f"batch={batch_id:012d}"
-            batch.write.mode("overwrite").parquet(f"{out_dir}/predictions/{folder}")
-            p, y = F.col("prediction"), F.col("year").cast("double")
-            sums = batch.agg(F.count(F.lit(1)).alias("n"), F.sum(F.abs(y - p)).alias("a"),
-                             F.sum(F.abs(y - LF.clamp(p, low, high))).alias("c")).first()
-            n0, a0, c0 = _previous_totals(batch.sparkSession, f"{out_dir}/running", batch_id)
-            totals = (n0 + int(sums["n"]), a0 + float(sums["a"] or 0.0), c0 + float(sums["c"] or 0.0))
-            batch.sparkSession.createDataFrame([totals], RUNNING_ERROR_SCHEMA).write.mode("overwrite").parquet(
-                f"{out_dir}/running/{folder}")
-        finally:
-            batch.unpersist()
-
-    return (scored.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+    return start_arrival_ingest(spark, source, out_dir, checkpoint, max_files_per_trigger, publish=publish)
+
+
+def arrival_predictions(spark: SparkSession, out_dir: str) -> DataFrame:
+    """``(arrival_id, year, prediction)`` of every valid arrival, from the batch that last changed it."""
+    rows = spark.read.parquet(f"{out_dir}/predictions")
+    replaced = (rows.where("sign < 0").groupBy(F.col("arrival_id").alias("replaced_id"))
+                .agg(F.max("batch").alias("replaced_in")))
+    return (rows.where("sign > 0 AND valid")
+            .join(replaced, F.col("arrival_id").eqNullSafe(F.col("replaced_id")), "left")
+            .where("replaced_in IS NULL OR batch >= replaced_in").select("arrival_id", "year", "prediction"))
 
 
 def running_error(spark: SparkSession, out_dir: str) -> DataFrame:
-    """``(n_scored, mae, mae_clamped)`` from the latest running totals."""
-    path = f"{out_dir}/running"
-    if not path_exists(spark, path):
-        return spark.createDataFrame([(0, None, None)], "n_scored bigint, mae double, mae_clamped double")
-    snaps = spark.read.parquet(path)
-    last = snaps.agg(F.max("batch").alias("b"))
-    latest = snaps.join(last, snaps["batch"] == last["b"])
+    """``(n_scored, mae, mae_clamped)`` after the last micro-batch; null errors while nothing was scored."""
     n = F.col("n_scored")
-    return latest.select(n, F.when(n > 0, F.col("sum_abs") / n).alias("mae"),
-                         F.when(n > 0, F.col("sum_abs_clamped") / n).alias("mae_clamped"))
+    totals = latest_totals(spark, f"{out_dir}/totals", RUNNING_ERROR_SCHEMA).agg(
+        F.coalesce(F.sum(n), F.lit(0)).alias("n_scored"), F.sum("sum_abs").alias("a"), F.sum("sum_abs_clamped").alias("c"))
+    return totals.select(n, F.when(n > 0, F.col("a") / n).alias("mae"), F.when(n > 0, F.col("c") / n).alias("mae_clamped"))
 
 
 def stream_score_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final running error of the training model over all valid arrivals."""
-    base = run_dir(spark, "stream_score_arrivals")
-    model = model_beside_checkpoint(spark, train_path(data_dir), f"{base}/model")
-    run_to_end(start_score_arrivals(spark, arrivals_path(data_dir), model, f"{base}/out", f"{base}/checkpoint"))
+    feed, train = arrivals_path(data_dir), train_path(data_dir)
+    base = job_dir(spark, "stream_score_arrivals", feed, train)
+    model = model_beside_checkpoint(spark, train, f"{base}/model")
+    run_to_end(start_score_arrivals(spark, feed, model, f"{base}/out", f"{base}/checkpoint", FILES_PER_BATCH))
     return running_error(spark, f"{base}/out")
 
 
-def base_moments_in_checkpoint(spark: SparkSession, train_location: str, checkpoint: str,
-                               width: int = DEFAULT_WIDTH) -> Moments:
-    """Training moments kept beside the stream's checkpoint.
-
-    The first start computes them (one moments pass) and writes the cells
-    under ``<checkpoint>/base_moments``; every restart reads the same cells, so
-    refits after a restart add arrivals to exactly the same training sums.
-    """
-    path = f"{checkpoint}/base_moments"
-    if not path_exists(spark, f"{path}/_SUCCESS"):
-        moment_cells(typed_rows(spark, train_location, width), width).write.mode("overwrite").parquet(path)
-    return Moments.from_cells(spark.read.parquet(path).select("i", "j", "value").collect(), width)
-
-
 def start_running_weights(spark: SparkSession, source: str, train_location: str, out_dir: str,
                           checkpoint: str, max_files_per_trigger: int | None = None,
                           width: int = DEFAULT_WIDTH):
-    """Keep running moment sums of valid arrivals in state; refit after every micro-batch.
+    """Keep the moment sums of valid arrivals; refit on them and the training moments after every micro-batch.
 
-    The per-cell sums of ``[y, x, 1][y, x, 1]^T`` over valid distinct arrivals
-    are a streaming aggregation (d^2 keys of checkpointed state).  After each
-    batch the complete sums are added to the training moments (kept beside the
-    checkpoint) and the p x p system is solved on the driver; the weights are
-    written under ``weights/batch=<id>``.
+    The sums are one row per cell of the moment matrix, whatever the number of
+    arrivals; the weights are written under ``weights/batch=<id>``.
     """
     base = base_moments_in_checkpoint(spark, train_location, checkpoint, width)
-    valid = _tagged_firsts(spark, source, max_files_per_trigger, width).where(F.col("valid"))
-    cells = moment_cells(valid.select("year", "features"), width)
+    add = add_to_totals(f"{out_dir}/totals", ["i", "j"])
 
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        arrived = Moments.from_cells(batch.collect(), width)
-        model, sol = fit_ols_from_moments(base + arrived)
-        weights_frame(batch.sparkSession, sol.weights).write.mode("overwrite").parquet(
-            f"{out_dir}/weights/batch={batch_id:012d}")
+    def publish(changed: DataFrame, batch_id: int) -> None:
+        valid = changed.where("valid")
+        added = moment_cells(valid.where("sign > 0"), width)
+        removed = moment_cells(valid.where("sign < 0"), width)
+        cells = added.unionByName(removed.withColumn("value", -F.col("value")))
+        arrived = Moments.from_cells(add(cells, batch_id).collect(), width)
+        _, solution = fit_ols_from_moments(base + arrived)
+        weights_frame(changed.sparkSession, solution.weights).write.mode("overwrite").parquet(
+            batch_folder(f"{out_dir}/weights", batch_id))
 
-    return (cells.writeStream.outputMode("complete").foreachBatch(publish)
-            .option("checkpointLocation", f"{checkpoint}/stream").trigger(availableNow=True).start())
+    return start_arrival_ingest(spark, source, out_dir, f"{checkpoint}/stream", max_files_per_trigger, width, publish)
 
 
-def latest_weights(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Weights published by the last micro-batch of :func:`start_running_weights`."""
-    path = f"{out_dir}/weights"
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], "i int, weight double")
-    allw = spark.read.parquet(path)
-    last = allw.agg(F.max("batch").alias("b"))
-    return allw.join(last, allw["batch"] == last["b"]).select("i", "weight")
+def running_weights(spark: SparkSession, train_location: str, out_dir: str, checkpoint: str,
+                    width: int = DEFAULT_WIDTH) -> DataFrame:
+    """Weights after the last micro-batch of :func:`start_running_weights`."""
+    base = base_moments_in_checkpoint(spark, train_location, checkpoint, width)
+    arrived = Moments.from_cells(latest_totals(spark, f"{out_dir}/totals", CELL_SCHEMA).collect(), width)
+    return weights_frame(spark, fit_ols_from_moments(base + arrived)[1].weights)
 
 
 def stream_ols_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares weights over the training lines plus every valid arrival."""
-    base = run_dir(spark, "stream_ols_weights")
-    ckpt = f"{base}/checkpoint"
-    run_to_end(start_running_weights(spark, arrivals_path(data_dir), train_path(data_dir), f"{base}/out", ckpt))
-    if not path_exists(spark, f"{base}/out/weights"):
-        return weights_frame(spark, solve_least_squares(base_moments_in_checkpoint(
-            spark, train_path(data_dir), ckpt)).weights)
-    return latest_weights(spark, f"{base}/out")
+    feed, train = arrivals_path(data_dir), train_path(data_dir)
+    base = job_dir(spark, "stream_ols_weights", feed, train)
+    run_to_end(start_running_weights(spark, feed, train, f"{base}/out", f"{base}/checkpoint", FILES_PER_BATCH))
+    return running_weights(spark, train, f"{base}/out", f"{base}/checkpoint")

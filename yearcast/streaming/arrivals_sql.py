@@ -46,6 +46,10 @@ SELECT arrival_id, sent_at, received_at, (epoch_us(received_at) - epoch_us(sent_
 FROM ({FIRST_DELIVERIES})
 WHERE sent_at IS NOT NULL AND (epoch_us(received_at) - epoch_us(sent_at)) / 1e6 > 600"""
 
+STREAM_DUPLICATE_BODIES = f"""
+SELECT body, list(arrival_id ORDER BY arrival_id) AS arrival_ids, any_value(valid) AS valid
+FROM ({TAGGED_ARRIVALS}) GROUP BY body HAVING count(*) > 1"""
+
 _SCORED_ARRIVALS = f"""{WEIGHTS_CTE},
   va AS (SELECT * FROM ({TAGGED_ARRIVALS}) WHERE valid),
   sa AS (SELECT va.arrival_id, any_value(va.sent_at) AS sent_at, any_value(va.year) AS year,

@@ -1,25 +1,23 @@
-"""Building blocks of the feed jobs: first deliveries, parsed bodies, state store choice.
-
-The feed is delivered at least once: an ``arrival_id`` may arrive again later
-with a later ``received_at``; only its first delivery counts, even when a later
-one carries a different body.  :func:`first_deliveries` emits each arrival
-exactly once, as its earliest delivery: a stateless map-side step keeps each
-id's earliest row per Arrow batch, then ``applyInPandasWithState`` keyed by
-``arrival_id`` (state in the checkpointed state store) picks the smallest
-``received_at`` within a micro-batch and suppresses ids seen in earlier ones
-(the feed lands in ``received_at`` order).
+"""Building blocks of the feed jobs: first deliveries, the arrivals table, running totals.
+
+The feed is delivered at least once and in any order: an ``arrival_id`` may
+arrive again, and its first delivery (smallest ``received_at``) may land after a
+later one.  :func:`first_deliveries` keeps each id's first delivery as a built-in
+streaming aggregation.  :func:`write_arrivals` upserts what a micro-batch changed
+into a table of one folder per batch, and :func:`changes` turns it into signed
+rows (+1 for the new first delivery, -1 for the one it replaces), from which
+:func:`add_to_totals` keeps any additive figure exact.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from yearcast.functions import lines as L
 from yearcast.functions.lines import DEFAULT_WIDTH
 from yearcast.operators.parse import with_parsed
-from yearcast.sources.feed import ARRIVAL_SCHEMA
+from yearcast.plans.workspace import delete_folder, finished_folders, path_exists
 
 
 STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
@@ -40,72 +38,97 @@ def prefer_rocksdb_state_store(spark: SparkSession) -> None:
         spark.conf.set(STATE_STORE_KEY, ROCKSDB_PROVIDER)
 
 
-def earliest_per_batch(arrivals: DataFrame) -> DataFrame:
-    """Map-side pre-reduction: within each Arrow batch keep one row per id, its earliest.
+def first_deliveries(stream: DataFrame) -> DataFrame:
+    """First delivery so far of every id whose first delivery changed in a micro-batch (update mode).
 
-    Stateless and per task, so it runs before the exchange on ``arrival_id``: an
-    id delivered many times reaches the state function as at most one row per
-    batch per task instead of all of its deliveries.
+    Of deliveries with equal ``received_at`` the one of smallest ``sent_at``, then
+    ``body``, counts, so the result doesn't depend on how the feed is cut into
+    batches.  Redeliveries that change nothing give no row.  ``replaces`` tells
+    whether an earlier batch knew the id already.  Batches are told apart by their
+    start time, which the checkpoint records and a replayed batch reuses.
     """
+    now = F.current_timestamp()
+    delivery = F.struct("received_at", "sent_at", "body", now.alias("landed"))
+    best = (stream.select("arrival_id", delivery.alias("delivery"), now.alias("landed"))
+            .groupBy("arrival_id")
+            .agg(F.min("delivery").alias("first"), F.min("landed").alias("since"), F.max("landed").alias("until")))
+    return best.where(F.col("first.landed") == now).select(
+        "arrival_id", "first.sent_at", "first.received_at", "first.body",
+        (F.col("since") != F.col("until")).alias("replaces"))
 
-    def keep_earliest(batches):
-        import numpy as np
-        import pyarrow as pa
-        import pyarrow.compute as pc
-
-        for batch in batches:
-            if batch.num_rows < 2:
-                yield batch
-                continue
-            table = pa.Table.from_batches([batch])
-            order = pc.sort_indices(table, sort_keys=[("arrival_id", "ascending"), ("received_at", "ascending")])
-            table = table.take(order)
-            ids = table.column("arrival_id")
-            if ids.null_count:
-                yield from table.to_batches()
-                continue
-            ids = ids.to_numpy()
-            first = np.ones(len(ids), dtype=bool)
-            first[1:] = ids[1:] != ids[:-1]
-            yield from table.filter(pa.array(first)).to_batches()
-
-    return arrivals.mapInArrow(keep_earliest, arrivals.schema)
 
+ARRIVALS_SCHEMA = ("arrival_id bigint, sent_at timestamp, received_at timestamp, body string, replaces boolean, "
+                   "valid boolean, reason string, year int, features array<double>, batch bigint")
 
-def first_deliveries(stream: DataFrame) -> DataFrame:
-    """Each ``arrival_id`` once, with its earliest delivery (smallest ``received_at``).
 
-    Each group is consumed as a stream of Arrow chunks, so an id delivered very
-    many times costs time in one task but never holds its rows in memory.  The
-    state function is defined here, self-contained, so Python workers receive
-    it by value and need not import this package.
-    """
+def batch_folder(path: str, batch_id: int) -> str:
+    """Folder of one micro-batch in a table that a feed job writes."""
+    return f"{path}/batch={batch_id:012d}"
 
-    def first_delivery(key, pdfs, state):
-        if state.exists:
-            for _ in pdfs:
-                pass
-            return
-        best = None
-        for pdf in pdfs:
-            if pdf.empty:
-                continue
-            cand = pdf.loc[[pdf["received_at"].idxmin()]]
-            if best is None or cand["received_at"].iloc[0] < best["received_at"].iloc[0]:
-                best = cand
-        if best is None:
-            return
-        state.update((True,))
-        yield best
-
-    cols = stream.select("arrival_id", "sent_at", "received_at", "body")
-    return earliest_per_batch(cols).groupBy("arrival_id").applyInPandasWithState(
-        first_delivery,
-        outputStructType=ARRIVAL_SCHEMA,
-        stateStructType="seen boolean",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
-    )
+
+def write_arrivals(batch: DataFrame, batch_id: int, path: str, width: int = DEFAULT_WIDTH) -> None:
+    """Parse a micro-batch of :func:`first_deliveries` and write it; a replayed batch rewrites its own folder."""
+    tag_bodies(batch, width).write.mode("overwrite").parquet(batch_folder(path, batch_id))
+
+
+def current_arrivals(spark: SparkSession, path: str, before: int | None = None) -> DataFrame:
+    """The arrivals table: one row per ``arrival_id``, as of the latest batch or the one before ``before``.
+
+    Only ids that were replaced are grouped; every other row is read as it is.
+    """
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], ARRIVALS_SCHEMA)
+    rows = spark.read.schema(ARRIVALS_SCHEMA).parquet(path)
+    if before is not None:
+        rows = rows.where(F.col("batch") < before)
+    latest = (rows.where("replaces").groupBy(F.col("arrival_id").alias("replaced_id"))
+              .agg(F.max("batch").alias("replaced_in")))
+    return (rows.join(latest, rows["arrival_id"].eqNullSafe(latest["replaced_id"]), "left")
+            .where(F.col("replaced_in").isNull() | (F.col("batch") == F.col("replaced_in")))
+            .drop("replaced_id", "replaced_in"))
+
+
+def changes(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
+    """What batch ``batch_id`` changed in the arrivals table: new rows with ``sign`` 1, replaced ones with -1."""
+    new = spark.read.schema(ARRIVALS_SCHEMA).parquet(path).where(F.col("batch") == batch_id)
+    added = new.withColumn("sign", F.lit(1))
+    replacing = new.where("replaces").select(F.col("arrival_id").alias("replacing_id"))
+    if batch_id == 0 or replacing.isEmpty():
+        return added
+    old = current_arrivals(spark, path, before=batch_id)
+    gone = old.join(replacing, old["arrival_id"].eqNullSafe(replacing["replacing_id"]), "left_semi")
+    return added.unionByName(gone.withColumn("sign", F.lit(-1)))
+
+
+def add_to_totals(path: str, keys: list[str]):
+    """A function ``(delta, batch_id)`` that adds ``delta``'s measures per key to the running totals at ``path``.
+
+    Each batch writes the totals of the batch before it plus its own, so a replay
+    writes the same again.  Of the totals written by this run only the last two
+    are kept.
+    """
+    written = []
+
+    def add(delta: DataFrame, batch_id: int) -> DataFrame:
+        spark = delta.sparkSession
+        rows = delta
+        if batch_id > 0:
+            rows = spark.read.schema(delta.schema).parquet(batch_folder(path, batch_id - 1)).unionByName(delta)
+        measures = [F.sum(c).cast(delta.schema[c].dataType).alias(c) for c in delta.columns if c not in keys]
+        folder = batch_folder(path, batch_id)
+        rows.groupBy(*keys).agg(*measures).write.mode("overwrite").parquet(folder)
+        written.append(folder)
+        if len(written) > 2:
+            delete_folder(spark, written.pop(0))
+        return spark.read.schema(delta.schema).parquet(folder)
+
+    return add
+
+
+def latest_totals(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The running totals after the last finished batch (empty before the first)."""
+    finished = finished_folders(spark, path)
+    return spark.read.schema(schema).parquet(finished[-1]) if finished else spark.createDataFrame([], schema)
 
 
 def tag_bodies(arrivals: DataFrame, width: int = DEFAULT_WIDTH) -> DataFrame:
