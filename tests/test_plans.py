@@ -36,3 +36,9 @@ def test_moments_pass_is_one_arrow_map_and_one_cell_exchange(spark, sf001):
 def test_profile_is_a_single_aggregate(spark, sf001):
     p = plan(S.profile(spark, sf001))
     assert p.count("Exchange") == 1
+
+
+def test_fit_on_text_reads_the_export_once(spark, tmp_path):
+    spark.createDataFrame([("2001,1.5,2.5",)], "value string").write.text(str(tmp_path / "export"))
+    p = plan(M.moment_cells(S.typed_rows(spark, str(tmp_path / "export"), 2, "text", numbered=False), 2))
+    assert p.count("FileScan text") == 1 and "Join" not in p

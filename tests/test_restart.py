@@ -15,7 +15,9 @@ import pytest
 from conftest import assert_same_rows, duck_views
 from yearcast.plans import ingest as I
 from yearcast.plans import songs_sql as Q
-from yearcast.plans.songs import train_path
+from yearcast.plans.songs import local_song_analysis, train_path
+from yearcast.plans.songs import test_path as held_out_path
+from yearcast.plans.workspace import job_dir
 from yearcast.streaming import arrivals as A
 from yearcast.streaming import arrivals_sql as AQ
 
@@ -58,14 +60,14 @@ def test_line_ingest_resumes_and_replays_exactly_once(spark, sf001, scratch):
     out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
 
     I.resumable_ingest(spark, src, out, ckpt, max_files_per_trigger=1).awaitTermination()
-    first = I.read_batches(spark, f"{out}/typed", I.TYPED_SCHEMA).count()
+    first = I.typed_lines(spark, out).count()
     for f in files[2:]:
         os.link(f, os.path.join(src, os.path.basename(f)))
     drop_last_commit(ckpt)  # as if stopped after writing batch 1 but before committing it
     I.resumable_ingest(spark, src, out, ckpt, max_files_per_trigger=1).awaitTermination()
 
-    typed = I.read_batches(spark, f"{out}/typed", I.TYPED_SCHEMA)
-    quarantine = I.read_batches(spark, f"{out}/quarantine", I.QUARANTINE_SCHEMA)
+    typed = I.typed_lines(spark, out)
+    quarantine = I.quarantined_lines(spark, out)
     want = duck_views(sf001).sql(Q.PARSE_LABELED).fetchall()
     assert 0 < first < len(want)
     assert_same_rows(typed.collect(), want, 1)
@@ -190,3 +192,31 @@ def test_registered_feed_job_resumes_after_a_stop(spark, sf001, scratch, monkeyp
     for _ in range(2):
         assert_same_rows(A.stream_ingest_arrivals(spark, data).collect(), want, 1)
     assert written == [0, "stopped", 1, 2]
+
+
+def test_registered_write_jobs_replace_their_output(spark, sf0001):
+    """A second run leaves one copy of each output, in the same folder."""
+    data = sf0001
+    train, test = train_path(data), held_out_path(data)
+    folder = job_dir(spark, "song_ingest", train, test)
+    first = I.song_ingest(spark, data).collect()
+    assert sorted(I.song_ingest(spark, data).collect()) == sorted(first)
+    assert I.read_typed(spark, folder).count() == sum(r.n_valid for r in first)
+    n = I.prediction_export(spark, data).count()
+    again = I.prediction_export(spark, data)
+    assert again.count() == n == again.select("line_id").distinct().count()
+    n = I.song_ingest_restart(spark, data).count()
+    assert I.song_ingest_restart(spark, data).count() == n == next(r.n_valid for r in first if r.source == "train")
+
+
+def test_ingest_of_an_empty_export_reports_zeros(spark, scratch):
+    spark.createDataFrame([], "line_id bigint, value string").write.parquet(os.path.join(scratch, "none"))
+    counts = I.ingest_exports(spark, {"none": os.path.join(scratch, "none")}, os.path.join(scratch, "out"))
+    assert [tuple(r) for r in counts.collect()] == [("none", 0, 0, 0, 0)]
+
+
+def test_local_analysis_writes_its_histogram(spark, sf0001):
+    local_song_analysis(spark, sf0001)
+    folder = job_dir(spark, "local_song_analysis", train_path(sf0001), held_out_path(sf0001))
+    assert_same_rows(spark.read.parquet(f"{folder}/histogram").select("year", "n").collect(),
+                     [r[:2] for r in duck_views(sf0001).sql(Q.LABEL_HISTOGRAM).fetchall()], 1)

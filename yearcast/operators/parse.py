@@ -29,11 +29,16 @@ def with_parsed(lines: DataFrame, keep: list, value_col: str = "value",
 
 
 def tag_lines(lines: DataFrame, id_col: str = "line_id", value_col: str = "value",
-              width: int = L.DEFAULT_WIDTH) -> DataFrame:
-    """Every line with ``valid``, ``reason``, ``n_fields``, and (for valid lines) ``year`` and ``features``."""
-    p = with_parsed(lines, [F.col(id_col), F.col(value_col).alias("value")], value_col, width)
+              width: int = L.DEFAULT_WIDTH, keep: list[str] | None = None) -> DataFrame:
+    """Every line with ``valid``, ``reason``, ``n_fields``, and (for valid lines) ``year`` and ``features``.
+
+    Columns named in ``keep`` are carried along.
+    """
+    keep = keep or []
+    p = with_parsed(lines, [*keep, F.col(id_col), F.col(value_col).alias("value")], value_col, width)
     v = F.col("value")
     return p.select(
+        *keep,
         F.col(id_col),
         v,
         F.col("valid"),

@@ -33,7 +33,7 @@ from yearcast.operators.regression import (
     weights_frame,
 )
 from yearcast.operators.solve import check_norms, condition_numbers, solve_scaled
-from yearcast.plans.workspace import shared_dir
+from yearcast.plans.workspace import job_dir, shared_dir
 from yearcast.sources.lines import read_line_table, read_lines
 
 QUANTILES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
@@ -54,15 +54,19 @@ def test_path(data_dir: str) -> str:
     return table_path(data_dir, "test_lines")
 
 
-def typed_rows(spark: SparkSession, path: str, width: int = DEFAULT_WIDTH, fmt: str = "parquet") -> DataFrame:
-    """Valid lines of the export at ``path`` (a Parquet line table, or plain text with ``fmt="text"``)."""
-    return P.parse_labeled(read_lines(spark, path, fmt), width=width)
+def typed_rows(spark: SparkSession, path: str, width: int = DEFAULT_WIDTH, fmt: str = "parquet",
+               numbered: bool = True) -> DataFrame:
+    """Valid lines of the export at ``path`` (a Parquet line table, or plain text with ``fmt="text"``).
+
+    Text lines are numbered in a pass of their own; without ``numbered`` their ``line_id`` is null.
+    """
+    return P.parse_labeled(read_lines(spark, path, fmt, numbered), width=width)
 
 
 def fit_from_location(spark: SparkSession, path: str, width: int = DEFAULT_WIDTH,
                       scaled: bool = False, fmt: str = "parquet"):
     """Moments pass over the training lines at ``path`` and the driver-side solve."""
-    m = M.collect_moments(typed_rows(spark, path, width, fmt), width)
+    m = M.collect_moments(typed_rows(spark, path, width, fmt, numbered=False), width)
     model, sol = fit_ols_from_moments(m, scaled)
     return model, sol, m
 
@@ -352,15 +356,15 @@ def evaluate_plain(spark: SparkSession, train_location: str, test_location: str,
                    width: int = DEFAULT_WIDTH, fmt: str = "parquet") -> DataFrame:
     """Fit least squares on the training lines and report ``(n_test, mae)`` on the test lines."""
     model, _, _ = fit_from_location(spark, train_location, width, fmt=fmt)
-    return E.mae(E.score(typed_rows(spark, test_location, width, fmt), model))
+    return E.mae(E.score(typed_rows(spark, test_location, width, fmt, numbered=False), model))
 
 
 def evaluate_fused(spark: SparkSession, train_location: str, test_location: str,
                    width: int = DEFAULT_WIDTH, fmt: str = "parquet") -> DataFrame:
     """As :func:`evaluate_plain`; ``X^T y`` and ``X^T X`` come from one stacked moments pass."""
-    m = M.collect_moments(typed_rows(spark, train_location, width, fmt), width)
+    m = M.collect_moments(typed_rows(spark, train_location, width, fmt, numbered=False), width)
     model, _ = fit_ols_from_moments(m)
-    return E.mae(E.score(typed_rows(spark, test_location, width, fmt), model))
+    return E.mae(E.score(typed_rows(spark, test_location, width, fmt, numbered=False), model))
 
 
 def evaluate_scaled_clamped(spark: SparkSession, train_location: str, test_location: str,
@@ -368,7 +372,7 @@ def evaluate_scaled_clamped(spark: SparkSession, train_location: str, test_locat
                             high: float = LF.DEFAULT_HIGH, fmt: str = "parquet") -> DataFrame:
     """Fit on columns scaled by their training L2 norms, clamp predictions, report the error."""
     model, _, _ = fit_from_location(spark, train_location, width, scaled=True, fmt=fmt)
-    scored = E.score(typed_rows(spark, test_location, width, fmt), model)
+    scored = E.score(typed_rows(spark, test_location, width, fmt, numbered=False), model)
     return E.clamp_report(scored, low, high).select("n_test", "n_low", "n_high", "mae_clamped")
 
 
@@ -427,7 +431,7 @@ def local_analysis(spark: SparkSession, train_location: str, test_location: str,
     predictions.
     """
     shared_dir(spark)
-    train = typed_rows(spark, train_location, width, fmt)
+    train = typed_rows(spark, train_location, width, fmt, numbered=False)
     cells = M.moment_cells(train, width, label_counts=True).checkpoint()
     m = M.Moments.from_cells(cells.where(F.col("i") >= 0).collect(), width)
     counts = cells.where(F.col("i") == M.LABEL_COUNT_ROW).select(
@@ -459,5 +463,8 @@ def local_analysis(spark: SparkSession, train_location: str, test_location: str,
 
 
 def local_song_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Headline row of the local analysis (see :func:`local_analysis`)."""
-    return local_analysis(spark, train_path(data_dir), test_path(data_dir)).summary
+    """Headline row of the local analysis (see :func:`local_analysis`); the histogram is written beside it."""
+    train, test = train_path(data_dir), test_path(data_dir)
+    result = local_analysis(spark, train, test)
+    result.histogram.write.mode("overwrite").parquet(f"{job_dir(spark, 'local_song_analysis', train, test)}/histogram")
+    return result.summary

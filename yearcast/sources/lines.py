@@ -65,13 +65,15 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def read_lines(spark: SparkSession, location: str, fmt: str = "parquet") -> DataFrame:
+def read_lines(spark: SparkSession, location: str, fmt: str = "parquet", numbered: bool = True) -> DataFrame:
     """``(line_id, value)`` from a Parquet line table (``parquet``) or a plain text export (``text``).
 
-    For text, ``line_id`` is the 1-based line number in file order.
+    For text, ``line_id`` is the 1-based line number in file order, or null if not ``numbered``, which saves a pass.
     """
     if fmt == "parquet":
         return read_line_table(spark, location)
+    if fmt == "text" and not numbered:
+        return spark.read.option("lineSep", "\n").text(location).select(F.lit(None).cast("long").alias("line_id"), "value")
     if fmt == "text":
         return read_text_lines(spark, location).select(F.col("line_no").alias("line_id"), "value")
     raise ValueError(f"unknown line format {fmt!r}; use 'parquet' or 'text'")
