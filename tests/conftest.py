@@ -54,6 +54,13 @@ def duck_views(data_dir: str):
     return con
 
 
+def write_text_lines(lines, order_col: str, value_col: str, folder: str) -> None:
+    """A small table as one text file in a folder, the values in ascending ``order_col``, one line each."""
+    os.makedirs(folder)
+    with open(os.path.join(folder, "part-0.txt"), "w", encoding="utf-8", newline="") as out:
+        out.writelines(f"{row[0]}\n" for row in lines.orderBy(order_col).select(value_col).collect())
+
+
 def close(a, b, rel=1e-6, abs_tol=1e-6) -> bool:
     if a is None or b is None:
         return a is None and b is None

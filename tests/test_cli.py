@@ -3,8 +3,8 @@
 import os
 import re
 
+from conftest import write_text_lines
 from yearcast import cli
-from yearcast.sources.lines import write_text_lines
 
 TRAIN = ["1990,0,0", "1992,1,0", "1987,0,1", "1989,1,1", "1994,2,0", "1992,4,2", "year,a,b"]
 TEST = ["1991,0.125,0", "1930,0,30", "2005,20,0", "1989,1,1", ""]

@@ -3,7 +3,8 @@
 import os
 import tempfile
 
-from yearcast.sources.lines import read_text_lines, write_text_lines
+from conftest import write_text_lines
+from yearcast.sources.lines import read_text_lines
 
 
 def test_line_numbers_across_files_and_splits(spark):

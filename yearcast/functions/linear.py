@@ -31,6 +31,11 @@ def with_intercept(features: Column) -> Column:
     return F.array_append(features, F.lit(1.0))
 
 
+def dot(a: Column, b: Column) -> Column:
+    """Sum of the products of two equally long arrays."""
+    return _sum(F.zip_with(a, b, lambda x, y: x * y))
+
+
 def linear_predict(features: Column, weights: Sequence[float]) -> Column:
     """``w . [x, 1]``: features dotted with ``weights[:-1]`` plus the intercept ``weights[-1]``."""
     w = [float(v) for v in weights]

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from yearcast.functions import lines as L
+from yearcast.plans.workspace import run_dir
 
 
 def duplicate_lines(lines: DataFrame, id_col: str = "line_id", value_col: str = "value",
@@ -32,26 +33,49 @@ def approx_distinct(lines: DataFrame, value_col: str = "value", rsd: float = 0.0
     return lines.agg(F.approx_count_distinct(value_col, rsd).alias("n_distinct"))
 
 
-def row_key(year, features, width: int) -> F.Column:
+#: So many 64-bit hashes (16 MB) are sent to every task; more are joined by a shuffle.
+BROADCAST_HASHES = 2_000_000
+
+
+def row_key(year, features) -> F.Column:
     """64-bit hash of a typed row; ``+ 0.0`` maps -0.0 to 0.0 so rows equal as doubles hash equal."""
     return F.xxhash64(year, F.transform(features, lambda x: x + F.lit(0.0)))
 
 
-def overlap_counts(test: DataFrame, train: DataFrame, id_col: str = "line_id",
-                   width: int = L.DEFAULT_WIDTH) -> DataFrame:
+def with_key(rows: DataFrame) -> DataFrame:
+    """Typed rows with their hash ``h``."""
+    return rows.withColumn("h", row_key(F.col("year"), F.col("features")))
+
+
+def _kept(hashes: DataFrame) -> DataFrame:
+    """A column of hashes, found once and broadcast if few."""
+    path = run_dir(hashes.sparkSession, "row-hashes")
+    hashes.write.parquet(path)
+    hashes = hashes.sparkSession.read.schema("h bigint").parquet(path)
+    return F.broadcast(hashes) if hashes.count() <= BROADCAST_HASHES else hashes
+
+
+def common_hashes(test: DataFrame, train: DataFrame) -> DataFrame:
+    """Hashes ``h`` that occur on both sides; only hashes are compared, the features stay where they are."""
+    return _kept(train.select("h").join(test.select("h").distinct(), "h", "left_semi").distinct())
+
+
+def repeated_hashes(rows: DataFrame) -> DataFrame:
+    """Hashes ``h`` held by two or more rows."""
+    return _kept(rows.groupBy("h").count().where("count > 1").select("h"))
+
+
+def overlap_counts(test: DataFrame, train: DataFrame, id_col: str = "line_id") -> DataFrame:
     """Test rows with at least one train row of equal label and equal features (as doubles).
 
-    The held-out side is the small one: training rows are first reduced to
-    those whose row hash occurs among the test rows (a semi join on a 64-bit
-    key, broadcast by adaptive execution when the measured key set is small),
-    so the full training rows are never shuffled.  The survivors are counted
-    per exact ``(year, features)`` (partial aggregation absorbs a heavily
-    repeated row) and joined to the test rows on the exact key, so hash
-    collisions cannot produce a false match and each test row meets at most
+    The hashes found on both sides reduce both to the few rows that may match.
+    Training rows are then counted per exact ``(year, features)`` (partial
+    aggregation absorbs a heavily repeated row) and joined on the exact key, so
+    hash collisions cannot produce a false match and each test row meets at most
     one aggregated row.  Spark normalises -0.0 to 0.0 in the exact keys.
     """
-    t = test.select(id_col, "year", "features", row_key(F.col("year"), F.col("features"), width).alias("h"))
-    tr = train.select("year", "features", row_key(F.col("year"), F.col("features"), width).alias("h"))
-    near = tr.join(t.select("h").distinct(), "h", "left_semi")
-    counts = near.groupBy("year", "features").agg(F.count(F.lit(1)).alias("n_train_matches"))
-    return t.join(counts, ["year", "features"], "inner").select(id_col, "n_train_matches")
+    test, train = with_key(test.select(id_col, "year", "features")), with_key(train.select("year", "features"))
+    common = common_hashes(test, train)
+    counts = (train.join(common, "h", "left_semi").groupBy("year", "features")
+              .agg(F.count(F.lit(1)).alias("n_train_matches")))
+    return test.join(common, "h", "left_semi").join(counts, ["year", "features"]).select(id_col, "n_train_matches")

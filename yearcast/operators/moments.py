@@ -23,7 +23,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CELL_SCHEMA = "i int, j int, value double"
@@ -93,6 +93,41 @@ def _partial_moments_kernel(width: int, label_counts: bool = False):
     return kernel
 
 
+def grouped_moments(rows: DataFrame, width: int, group: Column, label_col: str = "year",
+                    features_col: str = "features") -> dict[int, "Moments"]:
+    """The moments of every value of ``group``, a whole number such as a fold or a day, from one scan.
+
+    Moments add up, so a fit on any union of groups needs no further pass.  Tasks and driver hold one
+    ``O(d^2)`` matrix for each group: groups must be few.  Groups without rows are missing.
+    """
+    def kernel(batches):
+        import numpy as np
+        import pyarrow as pa
+
+        sums = {}
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            groups = batch.column(0).to_numpy(zero_copy_only=False)
+            x = batch.column(2).flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, width)
+            block = np.column_stack([batch.column(1).to_numpy(zero_copy_only=False), x, np.ones(batch.num_rows)])
+            for g in np.unique(groups).tolist():
+                own = block[groups == g]
+                sums[g] = sums.get(g, 0.0) + own.T @ own
+        i, j = np.triu_indices(width + 2)
+        for g, matrix in sums.items():
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(i), g, np.int64)), pa.array(i.astype(np.int32)), pa.array(j.astype(np.int32)),
+                 pa.array(matrix[i, j])], names=["g", "i", "j", "value"])
+
+    prepared = rows.select(group.cast("long").alias("g"), F.col(label_col).cast("double").alias("y"), features_col)
+    cells = prepared.mapInArrow(kernel, f"g long, {CELL_SCHEMA}").groupBy("g", "i", "j").agg(F.sum("value"))
+    found: dict[int, list] = {}
+    for g, *cell in cells.collect():
+        found.setdefault(g, []).append(cell)
+    return {g: Moments.from_cells(own, width) for g, own in found.items()}
+
+
 def moment_cells(rows: DataFrame, width: int, label_col: str = "year",
                  features_col: str = "features", label_counts: bool = False) -> DataFrame:
     """Upper triangle of ``sum u u^T`` as ``(i, j, value)``, ``0 <= i <= j <= width + 1``.

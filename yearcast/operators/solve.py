@@ -93,6 +93,26 @@ def solve_scaled(m: Moments) -> LeastSquaresSolution:
     return LeastSquaresSolution(weights=ws / norms, scaled_weights=ws, norms=norms)
 
 
+def solve_ridge(m: Moments, penalty: float) -> np.ndarray:
+    """Weights minimising ``sum (y - w.[x, 1])^2 + penalty * sum_i (norm_i * w_i)^2``; the intercept is free.
+
+    The penalty acts on L2-scaled columns, so a feature's unit of measure doesn't matter.
+    """
+    _require_rows(m)
+    g, b, norms = scaled_system(m)
+    g[np.arange(m.width), np.arange(m.width)] += penalty
+    return _solve_spd(g, b) / norms
+
+
+def inverse_gram(m: Moments) -> np.ndarray:
+    """``(X^T X)^-1``, inverted on L2-scaled columns; raises like :func:`solve_least_squares`."""
+    _require_rows(m)
+    if not np.all(m.norms > 0):
+        raise SingularSystemError("X^T X is singular: a column is all zeros")
+    g, _, norms = scaled_system(m)
+    return _solve_spd(g, np.eye(len(g))) / np.outer(norms, norms)
+
+
 def condition_numbers(m: Moments) -> tuple[float, float]:
     """Ratio of largest to smallest eigenvalue of ``G`` and of ``D^-1 G D^-1`` (inf when singular)."""
     def cond(a: np.ndarray) -> float:

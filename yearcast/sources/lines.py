@@ -77,20 +77,3 @@ def read_lines(spark: SparkSession, location: str, fmt: str = "parquet", numbere
     if fmt == "text":
         return read_text_lines(spark, location).select(F.col("line_no").alias("line_id"), "value")
     raise ValueError(f"unknown line format {fmt!r}; use 'parquet' or 'text'")
-
-
-def write_text_lines(lines: DataFrame, order_col: str, value_col: str, path: str) -> None:
-    """Write one text file of ``value_col`` in ascending ``order_col``, one line each.
-
-    The range-partitioned sort is concatenated in partition order into a single
-    file, which is what a plain single-file export looks like.
-    """
-    (
-        lines.select(order_col, value_col)
-        .orderBy(order_col)
-        .select(value_col)
-        .coalesce(1)
-        .write.mode("overwrite")
-        .option("lineSep", "\n")
-        .text(path)
-    )

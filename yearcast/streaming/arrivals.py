@@ -100,7 +100,7 @@ def duplicate_bodies(spark: SparkSession, out_dir: str) -> DataFrame:
             .where(F.size("arrival_ids") > 1))
 
 
-def _ingest_folder(spark: SparkSession, data_dir: str, job: str) -> str:
+def ingest_folder(spark: SparkSession, data_dir: str, job: str) -> str:
     """Bring job ``job``'s arrivals table up to date with the feed of ``data_dir``; its output folder."""
     feed = arrivals_path(data_dir)
     base = job_dir(spark, job, feed)
@@ -110,22 +110,22 @@ def _ingest_folder(spark: SparkSession, data_dir: str, job: str) -> str:
 
 def stream_ingest_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final typed table of valid first deliveries, keyed by ``arrival_id``."""
-    return typed_arrivals(spark, _ingest_folder(spark, data_dir, "stream_ingest_arrivals"))
+    return typed_arrivals(spark, ingest_folder(spark, data_dir, "stream_ingest_arrivals"))
 
 
 def stream_invalid_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine of first deliveries whose body is invalid, each id once."""
-    return invalid_arrivals(spark, _ingest_folder(spark, data_dir, "stream_invalid_arrivals"))
+    return invalid_arrivals(spark, ingest_folder(spark, data_dir, "stream_invalid_arrivals"))
 
 
 def stream_late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct arrivals that landed more than ten minutes after they were sent."""
-    return late_arrivals(spark, _ingest_folder(spark, data_dir, "stream_late_arrivals"))
+    return late_arrivals(spark, ingest_folder(spark, data_dir, "stream_late_arrivals"))
 
 
 def stream_duplicate_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Songs that the sender registered under several ids, each body once."""
-    return duplicate_bodies(spark, _ingest_folder(spark, data_dir, "stream_duplicate_bodies"))
+    return duplicate_bodies(spark, ingest_folder(spark, data_dir, "stream_duplicate_bodies"))
 
 
 # ---------------------------------------------------------------- running figures
