@@ -23,7 +23,10 @@ from pyspark.sql import functions as F
 from yearcast.llm.shipping import on_workers
 from yearcast.llm.storage import saved
 
-LEAF = 64
+#: Rows of a leaf, searched by one matrix product.
+LEAF = 256
+#: Centres with fewer rows around them than a quarter leaf that a node tries before it takes its rows for scattered.
+SPARSE_CENTRES = 16
 
 
 @dataclass
@@ -36,19 +39,29 @@ class Node:
     children: list["Node"]
 
 
-def cover_tree(points: np.ndarray, rows: np.ndarray | None = None, radius: float | None = None) -> Node:
-    """A cover tree: each level's centres lie more than half its parent's radius apart and cover all points."""
-    rows = np.arange(len(points)) if rows is None else rows
-    own = points[rows]
-    centre = own[0]
-    far = np.sqrt(((own - centre) ** 2).sum(1))
-    node = Node(rows, centre, float(far.max()), [])
-    if len(rows) > LEAF and node.radius > 0:
-        left, step = rows, node.radius / 2
-        while len(left):
-            away = np.sqrt(((points[left] - points[left[0]]) ** 2).sum(1))
-            node.children.append(cover_tree(points, left[away <= step]))
-            left = left[away > step]
+def _cover(points: np.ndarray, rows: np.ndarray) -> Node:
+    centre = points[rows[0]]
+    return Node(rows, centre, float(np.sqrt(((points[rows] - centre) ** 2).sum(1)).max()), [])
+
+
+def cover_tree(points: np.ndarray, rows: np.ndarray | None = None) -> Node:
+    """A cover tree: each level's centres lie more than half its parent's radius apart and cover its points.
+
+    Points with few others around them, as most are in many dimensions, share leaves instead of
+    forming a node each; a leaf's radius covers them all the same.
+    """
+    node = _cover(points, np.arange(len(points)) if rows is None else rows)
+    if len(node.rows) > LEAF and node.radius > 0:
+        left, scattered = node.rows, []
+        while len(left) and len(scattered) < SPARSE_CENTRES:
+            near = ((points[left] - points[left[0]]) ** 2).sum(1) <= (node.radius / 2) ** 2
+            if near.sum() < LEAF // 4:
+                scattered.append(left[near])
+            else:
+                node.children.append(cover_tree(points, left[near]))
+            left = left[~near]
+        rest = np.concatenate([*scattered, left])
+        node.children += [_cover(points, rest[k : k + LEAF]) for k in range(0, len(rest), LEAF)]
     return node
 
 
@@ -87,9 +100,14 @@ class Search:
                 self.descend(a, child)
 
     def compare(self, queries: np.ndarray, rows: np.ndarray) -> None:
+        for start in range(LEAF, len(rows), LEAF):  # a leaf of equal vectors may be large
+            self.compare(queries, rows[start : start + LEAF])
+        rows = rows[:LEAF]
         scores = self.q[queries] @ self.d[rows].T
         for i, own in zip(queries.tolist(), scores):
             keep = np.flatnonzero((own >= self.worst[i]) & (self.ids[rows] != self.query_ids[i]))
+            if len(keep) > self.k:
+                keep = keep[own[keep] >= np.sort(own[keep])[-self.k]]
             if len(keep):
                 found = self.best[i] + [(-int(own[j]), int(self.ids[rows[j]])) for j in keep]
                 self.best[i] = sorted(found)[: self.k]
