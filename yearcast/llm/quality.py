@@ -50,6 +50,13 @@ class Rules:
     min_common_words: int = 100
 
 
+def _small(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """Slices of few rows, so that what Python holds at once doesn't depend on Spark's batches."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)
+
+
 def _parts(counts: np.ndarray) -> np.ndarray:
     """Shares in millionths; whole numbers, so that their sums don't depend on the order."""
     return counts * PARTS // max(1, int(counts.sum()))
@@ -124,7 +131,7 @@ def language_references(docs: DataFrame, rules: Rules = Rules(), text_col: str =
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         measure, sums = Measures(), {}
-        for batch in batches:
+        for batch in _small(batches):
             langs = [x if x in COMMON_WORDS else "" for x in batch.column(1).to_pylist()]
             for lang, (counts, *shares) in zip(langs, measure(batch.column(0).to_pylist(), langs)):
                 if not base_failed(counts, rules):
@@ -171,7 +178,7 @@ def _judged(docs: DataFrame, references: dict[str, np.ndarray], rules: Rules, te
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         measure = Measures()
-        for batch in batches:
+        for batch in _small(batches):
             found = verdicts(batch, measure)
             if keep_only:
                 yield batch.filter(pa.array(found["kept"], pa.bool_()))
