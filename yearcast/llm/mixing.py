@@ -72,7 +72,7 @@ def _levels(leaf: Mapping[str, Column]) -> list[Column]:
     return [F.coalesce(leaf[level].cast("string"), F.lit("")).alias(level) for level in LEVELS]
 
 
-def plan_mixture(sized: DataFrame, budget: int | float, weights: Mapping[Path, float], id_col: str = "doc_id", seed: int = 17, max_epochs: int = 1) -> DataFrame:
+def plan_mixture(sized: DataFrame, budget: int | float, weights: Mapping[Path, float], id_col: str = "doc_id", seed: int = 17, max_epochs: int = 1, block_tokens: int = 20_000_000) -> DataFrame:
     """How much of each leaf to take: ``(domain, language, source, full, cut)``, one row a leaf.
 
     ``budget`` is a number of tokens, or a share of all tokens if it is a float.  ``full`` epochs
@@ -87,16 +87,18 @@ def plan_mixture(sized: DataFrame, budget: int | float, weights: Mapping[Path, f
     budgets = sized.sparkSession.createDataFrame(rows, "domain string, language string, source string, full long, rest long")
 
     # Sums by block of the shuffle find the block in which the last epoch ends; only that block's
-    # documents are put in order.  A block has about twenty million tokens, however large the leaf.
-    blocks = float(max(1, total // 20_000_000))
+    # documents are put in order.  A block has about ``block_tokens`` tokens, however large the leaf.
+    # If none of them is taken, the cut is the last place before the block.
+    blocks = float(max(1, total // block_tokens))
     ordered = sized.join(_small(budgets, len(rows)), LEVELS).where("rest > 0").withColumn("place", _place(seed, id_col))
     ordered = ordered.withColumn("block", F.floor(F.col("place") / float(1 << 63) * blocks))
     before = Window.partitionBy(LEVELS).orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    sums = ordered.groupBy(*LEVELS, "block", "rest").agg(F.sum("n_tokens").alias("n")).withColumn("start", F.coalesce(F.sum("n").over(before), F.lit(0)))
-    last = sums.where("start < rest and start + n >= rest").select(*LEVELS, "block", "start")
+    sums = ordered.groupBy(*LEVELS, "block", "rest").agg(F.sum("n_tokens").alias("n"), F.max("place").alias("top"))
+    sums = sums.withColumn("start", F.coalesce(F.sum("n").over(before), F.lit(0))).withColumn("edge", F.max("top").over(before))
+    last = sums.where("start < rest and start + n >= rest").select(*LEVELS, "block", "start", "edge")
     inside = Window.partitionBy(LEVELS).orderBy("place").rangeBetween(Window.unboundedPreceding, -1)
     taken = ordered.join(_small(last, len(rows)), [*LEVELS, "block"]).withColumn("sum", F.col("start") + F.coalesce(F.sum("n_tokens").over(inside), F.lit(0)))
-    cuts = taken.where("sum + n_tokens / 2 < rest").groupBy(LEVELS).agg(F.max("place").alias("cut"))
+    cuts = taken.groupBy(LEVELS).agg(F.expr("coalesce(max(place) filter (where sum + n_tokens / 2 < rest), max(edge))").alias("cut"))
     return saved(budgets.drop("rest").join(cuts, LEVELS, "left"), "mixing-plan")
 
 
