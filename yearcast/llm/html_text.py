@@ -28,13 +28,18 @@ from yearcast.llm.storage import saved
 SILENT = {"script", "style", "noscript", "template", "svg", "math", "iframe", "object", "canvas", "head", "title", "select", "textarea", "button"}
 #: Elements that hold a site's furniture.
 FURNITURE = {"nav", "header", "footer", "aside", "form", "menu", "dialog"}
-#: The same by words of the class, id or role attribute.
+#: The same by class, id or role: names made of these words, and of ``PLACING`` beside them.
 FURNITURE_WORDS = {
     "ad", "ads", "advert", "adverts", "advertisement", "advertising", "banner", "sponsor", "sponsored", "promo",
     "nav", "navbar", "navigation", "menu", "breadcrumb", "breadcrumbs", "header", "masthead", "footer", "sidebar", "aside", "complementary", "contentinfo",
     "cookie", "cookies", "consent", "notice", "popup", "modal", "newsletter", "subscribe", "signup", "login", "search",
     "comment", "comments", "disqus", "reply", "replies", "share", "sharing", "social", "related", "widget", "toolbar", "pagination",
 }
+PLACING = {
+    "site", "top", "bottom", "left", "right", "primary", "secondary", "global", "bar", "box", "block", "area", "list", "item", "items",
+    "link", "links", "button", "buttons", "icons", "section", "slot", "unit", "container", "inner", "wrap", "wrapper", "form",
+}
+REPLIES = {"comment", "comments", "disqus", "reply", "replies"}
 #: Elements that don't end a block.
 INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label", "mark", "q", "rp",
@@ -49,35 +54,48 @@ _HIDDEN = re.compile(r"""(?:^|\s)hidden(?=\s|=|$)|aria-hidden\s*=\s*["']?true"""
 _WORD = re.compile(r"[a-z]+")
 
 
+def _named_words(names: str, known: set[str]) -> set[str]:
+    """The words of ``known`` by which one of the names, taken whole, marks furniture."""
+    words = [set(_WORD.findall(name)) for name in names.split()]
+    return {w for name in words if name <= known | PLACING for w in name & known}
+
+
 def blocks(html: str) -> Iterator[tuple[str, bool, str]]:
     """``(presentation, own, text)`` of each text block outside the furniture, in page order.
 
-    ``own`` tells whether the block lies in an article or main element.
+    ``own`` tells whether the block lies in an article or main element.  A form, or an element that only its
+    class, id or role calls furniture, is none if the page's article or main element lies in it; articles within
+    comments or within another article don't count for that.
     """
-    stack: list[tuple[str, str, bool]] = []  # tag, presentation, furniture
-    text: list[str] = []
-    skip = own = 0
+    stack: list[tuple[str, str, bool, int]] = []  # tag, presentation, furniture, number if it may be furniture
+    text: list[tuple[tuple[int, ...], str]] = []
+    found: list[tuple[str, bool, list[tuple[tuple[int, ...], str]]]] = []
+    doubtful: tuple[int, ...] = ()  # numbers of the open elements that may be furniture
+    replies: set[int] = set()
+    cleared: set[int] = set()
+    skip = own = count = 0
     place = ("", False)
     at = 0
 
-    def flush() -> Iterator[tuple[str, bool, str]]:
-        joined = " ".join(unescape("".join(text)).split())
-        text.clear()
-        if joined:
-            yield *place, joined
+    def flush() -> None:
+        if text:
+            found.append((*place, text.copy()))
+            text.clear()
 
     def close(k: int) -> None:
-        nonlocal skip, own
-        for tag, _, furniture in stack[k:]:
+        nonlocal skip, own, doubtful
+        for tag, _, furniture, number in stack[k:]:
             skip -= furniture
             own -= tag in OWN_TEXT
+            if number:
+                doubtful = tuple(n for n in doubtful if n != number)
         del stack[k:]
 
     while at < len(html):
         match = _TOKEN.search(html, at)
         end = match.start() if match else len(html)
         if end > at and not skip:
-            text.append(html[at:end])
+            text.append((doubtful, html[at:end]))
         if not match:
             break
         at = match.end()
@@ -85,10 +103,10 @@ def blocks(html: str) -> Iterator[tuple[str, bool, str]]:
             continue
         tag = match[2].lower()
         if tag not in INLINE:
-            yield from flush()
+            flush()
         if match[1]:
             k = next((k for k in range(len(stack) - 1, -1, -1) if stack[k][0] == tag), None)
-            if k is not None and not (tag in INLINE and any(t not in INLINE for t, _, _ in stack[k:])):
+            if k is not None and not (tag in INLINE and any(t not in INLINE for t, *_ in stack[k:])):
                 close(k)
         elif tag not in VOID:
             if tag in ("p", "li") and stack:  # these end where the next one begins
@@ -96,18 +114,23 @@ def blocks(html: str) -> Iterator[tuple[str, bool, str]]:
                 if k is not None and stack[k][0] == tag:
                     close(k)
             named = {m[1].lower(): (m[2] or m[3] or m[4] or "").lower() for m in _NAMED.finditer(match[3])}
-            words = {w for value in named.values() for w in _WORD.findall(value)}
-            if own:  # an article may have a heading part of its own
-                words -= {"header", "masthead"}
-            furniture = (
-                tag in SILENT or tag in FURNITURE and not (own and tag == "header")
-                or bool(words & FURNITURE_WORDS) and tag not in ("html", "body", *OWN_TEXT)
-                or bool(_HIDDEN.search(match[3]))
-            )
+            # An article may have a heading part of its own.
+            words = _named_words(" ".join(named.values()), FURNITURE_WORDS - {"header", "masthead"} if own else FURNITURE_WORDS) if named else set()
+            furniture = tag in SILENT or tag in FURNITURE - {"form"} and not (own and tag == "header") or bool(_HIDDEN.search(match[3]))
+            doubt = tag == "form" or bool(words) and tag not in ("html", "body", *OWN_TEXT)
             if not match[3].endswith("/"):
                 above = stack[-1][1] if stack else ""
                 style = above if tag in INLINE else f"{above}/{tag}" + (f".{named['class']}" if named.get("class") else "")
-                stack.append((tag, style, furniture))
+                if tag == "main":
+                    cleared.update(doubtful)
+                elif tag == "article" and not any(t == "article" for t, *_ in stack):
+                    cleared.update(n for n in doubtful if n not in replies)
+                count += doubt
+                stack.append((tag, style, furniture, count if doubt else 0))
+                if doubt:
+                    doubtful += (count,)
+                    if words & REPLIES:
+                        replies.add(count)
                 skip += furniture
                 own += tag in OWN_TEXT
             if tag in ("script", "style", "textarea", "title"):  # raw text up to its own end tag
@@ -115,7 +138,11 @@ def blocks(html: str) -> Iterator[tuple[str, bool, str]]:
                 at = raw.start() if raw else len(html)
         if tag not in INLINE:
             place = (stack[-1][1] if stack else "", own > 0)
-    yield from flush()
+    flush()
+    for style, is_own, pieces in found:
+        joined = " ".join(unescape("".join(t for numbers, t in pieces if cleared.issuperset(numbers))).split())
+        if joined:
+            yield style, is_own, joined
 
 
 def page_blocks(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
