@@ -120,6 +120,18 @@ def test_quality_measures_and_verdicts(spark):
     assert quality.quality_filter(docs, {}).columns == docs.columns
 
 
+def test_junk_does_not_move_the_references(spark):
+    rng = random.Random(4)
+    common = quality.COMMON_WORDS["en"].split()
+    word = lambda: "".join(rng.choice("abcdefghijklm") for _ in range(6))
+    good = [" ".join(rng.choice(common) if rng.random() < 0.2 else word() for _ in range(150)) for _ in range(60)]
+    junk = [" | ".join(word() for _ in range(150)) for _ in range(15)] + [" ".join(word() for _ in range(150)) for _ in range(15)]
+    docs = spark.createDataFrame([(k, t, "en") for k, t in enumerate(good + junk)], "doc_id long, text string, lang string")
+    references = quality.language_references(docs)
+    assert (references["en"] == quality.language_references(docs.where("doc_id < 60"))["en"]).all()
+    assert {r["doc_id"] for r in quality.quality_filter(docs, references).collect()} == set(range(60))
+
+
 def test_licences(spark):
     filler = " ".join(f"f{k}" for k in range(37))
     texts = [f"{filler}. {notice} {filler}" for _, notice in license_scan.NOTICES] + [filler, "", None, "licensed under the sea", license_scan.NOTICES[1][1].upper()]

@@ -2,8 +2,9 @@
 
 A document passes if it has enough words, does not mostly repeat itself, and its distributions of
 character classes and of common words lie near those of its language.  The language references
-are means over all documents that pass the counting rules, every document weighing the same, so
-they need no outside data and follow the corpus.
+are means over the corpus's plain prose, every document weighing the same, so they need no outside
+data.  What is plain prose is told by fixed shares of letters and common words, so junk does not move the
+references, however much of it there is.
 """
 
 from __future__ import annotations
@@ -112,6 +113,12 @@ def base_failed(counts: list[int], rules: Rules) -> bool:
     return counts[0] < rules.min_words or 100 * counts[4] > rules.max_repeat_percent * counts[0]
 
 
+def plain_prose(lang: str, classes: np.ndarray, common: np.ndarray) -> bool:
+    """Nine tenths of the characters are letters or white space and, in a language with a word list,
+    a tenth of the words are common ones."""
+    return int(classes[[1, 2, 3, 7]].sum()) >= 0.9 * PARTS and (lang not in COMMON_WORDS or int(common[:N_COMMON].sum()) >= 0.1 * PARTS)
+
+
 def distance(p: np.ndarray, q: np.ndarray) -> float:
     """Jensen-Shannon distance (base 2, from 0 to 1) of two histograms; 0 if one is empty."""
     if not p.sum() or not q.sum():
@@ -125,7 +132,7 @@ def distance(p: np.ndarray, q: np.ndarray) -> float:
 
 def language_references(docs: DataFrame, rules: Rules = Rules(), text_col: str = "text", lang_col: str = "lang") -> dict[str, np.ndarray]:
     """Summed shares of character classes and common words for each language, over all documents
-    that pass the counting rules.  Languages without a word list share the entry ``""``, so there
+    of plain prose that pass the counting rules.  Languages without a word list share the entry ``""``, so there
     are never more than five entries."""
     names = [f"h{k}" for k in range(N_CLASSES + N_COMMON + 1)]
 
@@ -134,7 +141,7 @@ def language_references(docs: DataFrame, rules: Rules = Rules(), text_col: str =
         for batch in _small(batches):
             langs = [x if x in COMMON_WORDS else "" for x in batch.column(1).to_pylist()]
             for lang, (counts, *shares) in zip(langs, measure(batch.column(0).to_pylist(), langs)):
-                if not base_failed(counts, rules):
+                if not base_failed(counts, rules) and plain_prose(lang, *shares):
                     sums[lang] = sums.get(lang, 0) + np.concatenate(shares)
         if sums:
             yield pa.RecordBatch.from_arrays([pa.array(sums), *map(pa.array, np.array(list(sums.values())).T)], names=["lang", *names])
