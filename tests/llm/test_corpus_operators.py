@@ -155,6 +155,13 @@ def test_urls_rules_and_links(spark):
     assert {r["page_id"]: r["rule"] for r in url_filter.judge_pages(df, rules).collect()}[1] == "good.org/x"
 
 
+def test_distrust_reaches_far_hosts(spark):
+    links = spark.createDataFrame([(f"h{k + 1}", f"h{k}", 1) for k in range(14)], "source string, target string, n long")
+    seeds = spark.createDataFrame([("h0", 0.0, 1.0)], "host string, trust double, distrust double")
+    found = {r["host"]: r["distrust"] for r in url_filter.host_scores(links, seeds).collect()}
+    assert found == pytest.approx({f"h{k}": 0.15 * 0.85**k for k in range(15)}, abs=1e-6)
+
+
 def test_shortage_goes_to_siblings_first():
     offers = {("a", "x"): 10, ("a", "y"): 1000, ("b", "x"): 1000}
     assert mixing.leaf_budgets(400, offers, {}) == {("a", "x"): 10, ("a", "y"): 190, ("b", "x"): 200}

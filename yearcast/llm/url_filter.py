@@ -43,11 +43,12 @@ def fitting_rule(rules: Sequence[tuple[str, str]], host: Column, path: Column) -
     return found
 
 
-def host_scores(links: DataFrame, seeds: DataFrame, damping: float = 0.85, rounds: int = 10) -> DataFrame:
+def host_scores(links: DataFrame, seeds: DataFrame, damping: float = 0.85, tolerance: float = 1e-6) -> DataFrame:
     """``(host, trust, distrust)`` of every host that some trust or distrust reaches.
 
     ``links`` has source, target and how many pages link; ``seeds`` has host, trust and distrust
-    from 0 to 1.  Scores are in units of one seed, so limits on them hold for a web of any size.
+    from 0 to 1.  Scores are in units of one seed, so limits on them hold for a web of any size.  Rounds go on
+    until three of them change the scores by less than ``tolerance`` of the seeds' sum in total.
     """
     edges = links.where("source <> target").groupBy("source", "target").agg(F.sum("n").alias("n"))
     out, into = edges.groupBy("source").agg(F.sum("n").alias("total")), edges.groupBy("target").agg(F.sum("n").alias("total"))
@@ -59,11 +60,15 @@ def host_scores(links: DataFrame, seeds: DataFrame, damping: float = 0.85, round
     scores = start
     if not steps.isEmpty():
         base = start.withColumn("score", F.col("score") * (1 - damping))
-        for k in range(rounds):
-            moved = steps.join(scores, ["good", "host"]).groupBy("good", F.col("to").alias("host")).agg(F.sum(F.col("part") * F.col("score") * damping).alias("score"))
-            scores = base.unionByName(moved).groupBy("good", "host").agg(F.sum("score").alias("score"))
-            if k % 3 == 2 or k == rounds - 1:
-                scores = saved(scores, "host-scores")
+        total, change = start.agg(F.sum("score")).first()[0] or 0.0, float("inf")
+        while change > tolerance * total:
+            before = scores
+            for _ in range(3):
+                moved = steps.join(scores, ["good", "host"]).groupBy("good", F.col("to").alias("host")).agg(F.sum(F.col("part") * F.col("score") * damping).alias("score"))
+                scores = base.unionByName(moved).groupBy("good", "host").agg(F.sum("score").alias("score"))
+            scores = saved(scores, "host-scores")
+            moves = scores.unionByName(before.withColumn("score", -F.col("score"))).groupBy("good", "host").agg(F.abs(F.sum("score")).alias("move"))
+            change = moves.agg(F.sum("move")).first()[0] or 0.0
     score = lambda good: F.round(F.coalesce(F.sum(F.when(F.col("good") == good, F.col("score"))), F.lit(0.0)), 12)
     return scores.groupBy("host").agg(score(True).alias("trust"), score(False).alias("distrust"))
 
