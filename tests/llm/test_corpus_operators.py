@@ -229,3 +229,12 @@ def test_wrappers_keep_their_article(wrapper):
     page = f"<body><div {wrapper}><div class='site-header'>Name</div><article>Story<div class='comments'><article>Reply</article></div></article></div><div class='comments'><article>Me too</article></div></body>"
     assert [text for _, _, text in html_text.blocks(page)] == ["Story"]
     assert [text for _, _, text in html_text.blocks("<div class='has-sidebar'>Text<form>Find</form><div class='x cookie-box'>Yes</div></div>")] == ["Text"]
+
+
+def test_copies_and_tables_keep_their_text(spark):
+    story = "<div class='story'>{}</div>"
+    pages = [("copies.net", story.format("Same"))] * 700 + [("copies.net", story.format(f"Story {k}")) for k in range(30)] + [("table.net", "<table>" + "<tr><td>1</td></tr>" * 25 + "</table>")]
+    pages += [("lines.net", f"<article><p>A long story, number {k}</p><div class='follow'>Follow us</div></article>") for k in range(30)]
+    rows = [(k, f"http://{host}/", html) for k, (host, html) in enumerate(pages)]
+    texts = [r["text"] for r in sorted(html_text.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect())]
+    assert texts == ["Same"] * 700 + [f"Story {k}" for k in range(30)] + [" ".join("1" * 25)] + [f"A long story, number {k}" for k in range(30)]

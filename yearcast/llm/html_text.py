@@ -2,13 +2,14 @@
 
 A page is a row of blocks, each with its presentation: the chain of elements around it, with their
 classes.  Merging the pages of a host by presentation gives its site style tree, whose nodes know
-on how many pages they occur and which contents they hold there.  A node of articles holds
+on how many different pages they occur and which contents they hold there.  A node of articles holds
 something else on every page; a node of the template holds the same few contents again and again,
 so the entropy of its contents is low for the number of pages.  Such nodes, and elements that by
 their tag, role or class are menus, headers, footers, notices, adverts, forms or comments, are
-unimportant, and their branches are left out of every page.  What stands inside an article or main
-element is the page's own text: there the site's statistics don't apply, so a text that a site
-publishes several times is kept each time.
+unimportant, and their branches are left out of every page.  A page with an article or main element
+consists of what stands inside it, without the lines that the site repeats there.  Equal pages count once,
+and repeated lines that make up most of an article stay, so a text that a site publishes several times is
+kept each time.
 """
 
 from __future__ import annotations
@@ -157,28 +158,34 @@ def page_blocks(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
 
 
 def unimportant_styles(parsed: DataFrame, min_pages: int = 20, min_importance: float = 0.5) -> DataFrame:
-    """``(host, styles)``: the style-tree nodes outside articles whose contents tell little.
+    """``(host, styles)``: the style-tree nodes whose contents tell little.
 
-    A node's importance is the entropy of its contents over the pages that show it, relative to
-    the entropy of as many different contents.  Nodes on fewer than ``min_pages`` pages say
-    nothing yet and stay.
+    A node's importance is the entropy of its contents over the different pages that show it, relative to
+    the entropy of as many different contents; of several contents on a page, the mean counts.  Nodes on
+    fewer than ``min_pages`` different pages say nothing yet and stay.
     """
-    shown = parsed.select("host", F.explode("blocks").alias("b")).where("not b.own").select("host", "b.style", F.xxhash64("b.text").alias("content"))
-    nodes = shown.groupBy("host", "style", "content").count().groupBy("host", "style").agg(F.sum("count").alias("n"), F.sum(F.col("count") * F.log2("count")).alias("s"))
-    entropy = F.log2("n") - F.col("s") / F.col("n")
+    contents = F.transform("blocks", lambda b: F.struct(b["style"].alias("style"), F.xxhash64(b["text"]).alias("content")))
+    styles = F.transform("blocks", lambda b: F.struct(b["style"].alias("style"), F.lit(None).cast("long").alias("content")))  # count the pages
+    pages = parsed.select("host", F.xxhash64("blocks").alias("page"), F.array_distinct(F.concat(contents, styles)).alias("nodes")).dropDuplicates(["host", "page"])
+    shown = pages.select("host", F.inline("nodes")).groupBy("host", "style", "content").count()
+    of_content = lambda x: F.sum(F.when(F.col("content").isNotNull(), x))
+    nodes = shown.groupBy("host", "style").agg(F.sum(F.when(F.col("content").isNull(), F.col("count"))).alias("n"), (of_content(F.col("count") * F.log2("count")) / of_content(F.col("count"))).alias("shared"))
+    entropy = F.log2("n") - F.col("shared")
     return nodes.where((F.col("n") >= min_pages) & (entropy < min_importance * F.log2("n"))).groupBy("host").agg(F.collect_set("style").alias("styles"))
 
 
 def main_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """``(id_col, url_col, text)`` of every page: its important blocks, joined by single spaces.
 
-    A page with an article or main element gives the text inside it; without one, all blocks that
-    the site's style tree finds important.  A null or empty page gives an empty text; null urls
+    Important is what the site's style tree finds so: of the text inside the article or main element, or of all
+    blocks on a page without one.  An article keeps all its text if less than half of it is important.  A null or empty page gives an empty text; null urls
     share one host.  Repeated rows are kept; other columns are ignored.
     """
     parsed = saved(page_blocks(pages, id_col, url_col, html_col), "page-blocks")
     judged = parsed.join(unimportant_styles(parsed), "host", "left")
     own = F.filter("blocks", lambda b: b["own"])
-    others = F.filter("blocks", lambda b: ~F.coalesce(F.array_contains(F.col("styles"), b["style"]), F.lit(False)))
-    chosen = F.when(F.size(own) > 0, own).otherwise(others)
+    important = lambda b: ~F.coalesce(F.array_contains(F.col("styles"), b["style"]), F.lit(False))
+    length = lambda chosen: F.aggregate(chosen, F.lit(0), lambda n, b: n + F.length(b["text"]))
+    telling = F.filter("blocks", lambda b: b["own"] & important(b))
+    chosen = F.when(F.size(own) == 0, F.filter("blocks", important)).when(2 * length(telling) >= length(own), telling).otherwise(own)
     return judged.select(id_col, url_col, F.array_join(F.transform(chosen, lambda b: b["text"]), " ").alias("text"))
