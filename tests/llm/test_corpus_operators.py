@@ -134,11 +134,27 @@ def test_junk_does_not_move_the_references(spark):
 
 def test_licences(spark):
     filler = " ".join(f"f{k}" for k in range(37))
-    texts = [f"{filler}. {notice} {filler}" for _, notice in license_scan.NOTICES] + [filler, "", None, "licensed under the sea", license_scan.NOTICES[1][1].upper()]
+    texts = [f"{filler}. {notice} {filler}" for _, notice in license_scan.NOTICES] + [filler, "", None, "licensed under the sea", license_scan.PASSAGES[0][1].upper()]
     found = {(r["doc_id"], r["license"]) for r in license_scan.find_notices(documents(spark, texts)).collect()}
     assert found == {(k, name) for k, (name, _) in enumerate(license_scan.NOTICES)} | {(len(texts) - 1, "Apache-2.0")}
 
 
+def test_usual_wordings_of_licences(spark):
+    said = {
+        "Licensed under the MIT License": "MIT", "Licensed under CC BY 4.0": "CC-BY-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": "CC-BY-SA-4.0",
+        "subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at": "MPL-2.0", "Released under the ISC license": "ISC",
+        "This work is licensed under the GNU General Public License, version 2.": "GPL-2.0", "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0",
+    }
+    texts = ["x " * (k % 9) + text + f" y{k} z" * 5 for k, text in enumerate(said)]
+    found = sorted((r["doc_id"], r["license"]) for r in license_scan.find_notices(documents(spark, texts)).collect())
+    assert found == list(enumerate(said.values()))
+
+
+def test_short_verbatim_notices_are_always_found(spark):
+    texts = [f"a{k} b{k} c{k} Released under the MIT License. d{k} e{k} f{k} g{k}" for k in range(20_000)]
+    assert license_scan.find_notices(documents(spark, texts)).count() == len(texts)
+
+
 def test_urls_rules_and_links(spark):
     link = '<a href="http://{}/x">'
     pages = [
