@@ -197,7 +197,7 @@ def test_mixture_reaches_its_budget(spark):
 
 def test_mixture_is_the_same_with_many_blocks(spark):
     docs = spark.createDataFrame([(k, "d", "en", f"s{k % 40}", 100) for k in range(2000)], "doc_id long, domain string, language string, source string, n_tokens long")
-    epochs = lambda **blocks: {r["doc_id"]: r["epochs"] for r in mixing.with_epochs(docs, mixing.plan_mixture(docs, 0.5, {}, **blocks)).collect()}
+    epochs = lambda **blocks: {r["doc_id"]: r["epochs"] for r in mixing.with_epochs(docs, mixing.plan_mixture(docs, 101_200, {}, **blocks)).collect()}
     many = epochs(block_tokens=1000)
     assert many == epochs() and sum(many.values()) == 1000
 
