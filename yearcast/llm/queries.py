@@ -11,7 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yearcast.llm import bpe, html_text, license_scan, mixing, ngram_join, quality, sharding, token_counts, top_k, url_filter
+from yearcast.llm import bpe, exact_copies, html_text, license_scan, mixing, ngram_join, quality, sharding, token_counts, top_k, url_filter, whitening
+from yearcast.llm.columns import finite_vector
 from yearcast.llm.storage import saved
 
 
@@ -84,8 +85,7 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten rows of highest inner product for every hundredth embedding, in 1/1024 steps."""
-    finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf"))
-    vectors = _table(spark, data_dir, "embeddings").where(F.forall("embedding", finite))
+    vectors = _table(spark, data_dir, "embeddings").where(finite_vector("embedding"))
     steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 1024))
     return top_k.top_k(vectors.select("vec_id", steps.alias("vector")), F.col("vec_id") % 100 == 0).select("query_id", F.col("rank").cast("int"), "vec_id", "score")
 
@@ -98,3 +98,24 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its group of near copies: Jaccard 0.75 or more on five-word shingles."""
     return ngram_join.near_copy_groups(_table(spark, data_dir, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding, in 1/256 steps, along the four directions of largest variance, each scaled to variance one.
+
+    ``deviation`` is the squared distance from the mean in exact whole numbers: that of n times the vector from the sum.
+    """
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
+    vectors = _table(spark, data_dir, "embeddings").where(finite_vector("embedding")).select("vec_id", steps.alias("vector"))
+    model = whitening.fit_whitening(vectors)
+    if model is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
+    away = F.zip_with("vector", F.array(*(F.lit(int(t)) for t in model.total)), lambda x, t: (model.n * x - t) * (model.n * x - t))
+    explained = F.array(*(F.lit(float(v / model.whole_variance) if model.whole_variance else None).cast("double") for v in model.variances))
+    placed = vectors.select("vec_id", F.aggregate(away, F.lit(0).cast("long"), lambda a, b: a + b).alias("deviation"), F.posexplode(whitening.whitened(F.col("vector"), model)).alias("k", "whitened"))
+    return placed.select("vec_id", (F.col("k") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened", F.get(explained, F.col("k")).alias("explained"), F.lit(model.identity_error).alias("identity_error"))
+
+
+def document_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the one of its exact copies that stays, A-Z and a-z being equal."""
+    return exact_copies.exact_copies(_table(spark, data_dir, "documents")).withColumnRenamed("digest", "text_sha256")
