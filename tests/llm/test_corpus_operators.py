@@ -44,7 +44,7 @@ def plain_groups(texts):
 @pytest.mark.parametrize("often", [30, 3])  # with 3, most shared shingles take the way of frequent ones
 def test_near_copies_match_all_pairs(spark, monkeypatch, often):
     monkeypatch.setattr(ngram_join, "FREQUENT", often)
-    monkeypatch.setattr(ngram_join, "BLOCK", 7)
+    monkeypatch.setattr(ngram_join, "BLOCK", 900)
     rng = random.Random(5)
     passage, texts = prose(rng, 60), [None, "", "one", "One", "one two three", "Ä b c d e", "ä b c d e", "a b c\x1cd e f g"]
     for size in (8, 30, 90, 200, 600):

@@ -17,6 +17,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 
+from yearcast.llm.batches import small
 from yearcast.llm.merges import WHITE, Memo, load_merges
 from yearcast.llm.shipping import on_workers
 
@@ -73,12 +74,6 @@ def _encoder(path: str) -> ByteEncoder:
     return ByteEncoder(path)
 
 
-def _small(batch: pa.RecordBatch, rows: int = 500) -> Iterator[pa.RecordBatch]:
-    """Slices of few rows, so that what Python holds at once doesn't depend on Spark's batches."""
-    for start in range(0, batch.num_rows, rows):
-        yield batch.slice(start, rows)
-
-
 def encode_texts(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(id_col, ids array<int>)`` for every row: the token ids of its whole text.
 
@@ -88,7 +83,7 @@ def encode_texts(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_c
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = _encoder(tokenizer).encode
-        for batch in (s for b in batches for s in _small(b)):
+        for batch in small(batches):
             ids = [encode(text or "") for text in batch.column(1).to_pylist()]
             ends = np.cumsum([0, *(len(x) // 4 for x in ids)], dtype=np.int32)
             values = pa.array(np.frombuffer(b"".join(ids), "<i4"))
@@ -108,7 +103,7 @@ def decode_ids(encoded: DataFrame, tokenizer: str, ids_col: str = "ids", out_col
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         decode = _encoder(tokenizer).decode
-        for batch in (s for b in batches for s in _small(b)):
+        for batch in small(batches):
             ids = batch.column(at)
             flat = ids.values.to_numpy(zero_copy_only=False)
             ends = ids.offsets.to_numpy()

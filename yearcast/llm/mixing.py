@@ -102,9 +102,9 @@ def plan_mixture(sized: DataFrame, budget: int | float, weights: Mapping[Path, f
     return saved(budgets.drop("rest").join(cuts, LEVELS, "left"), "mixing-plan")
 
 
-def _place(seed: int, id_col: str) -> Column:
+def _place(seed: int, id_col: str, full: str = "full") -> Column:
     """A document's place in the shuffle of the epoch after its leaf's full ones."""
-    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col("full"), F.col(id_col)), 1)
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.col(full), F.col(id_col)), 1)
 
 
 def _small(df: DataFrame, rows: int) -> DataFrame:
@@ -116,11 +116,11 @@ def with_epochs(rows: DataFrame, plan: DataFrame, leaf: Mapping[str, Column] | N
     """``rows`` with ``epochs``: how often the planned mixture holds each, 0 if it leaves it out.
 
     Rows of equal ids in a leaf are taken or left together.  Without ``leaf`` the rows must have the level columns
-    themselves.  Nothing is shuffled: a row's leaf and id decide.
+    themselves.  Nothing is shuffled: a row's leaf and id decide.  Other columns stay as they are; one named ``epochs`` is replaced.
     """
-    names = [f"_{level}" for level in LEVELS]
+    names = [f"_leaf_{level}" for level in LEVELS]
     own = rows.select("*", *(c.alias(n) for c, n in zip(_levels(leaf or {level: F.col(level) for level in LEVELS}), names)))
-    plan = plan.select(*(F.col(level).alias(n) for level, n in zip(LEVELS, names)), "full", "cut")
-    epochs = F.col("full") + F.when(_place(seed, id_col) <= F.col("cut"), 1).otherwise(0)
+    plan = plan.select(*(F.col(level).alias(n) for level, n in zip(LEVELS, names)), F.col("full").alias("_leaf_full"), F.col("cut").alias("_leaf_cut"))
+    epochs = F.col("_leaf_full") + F.when(_place(seed, id_col, "_leaf_full") <= F.col("_leaf_cut"), 1).otherwise(0)
     joined = own.join(_small(plan, plan.count()), names, "left").withColumn("epochs", F.coalesce(epochs, F.lit(0)).cast("int"))
     return joined.select(*(c for c in rows.columns if c != "epochs"), "epochs")

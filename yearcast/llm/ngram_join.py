@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from yearcast.llm.batches import release, small
 from yearcast.llm.components import components
 from yearcast.llm.shipping import on_workers
 from yearcast.llm.storage import saved
@@ -38,8 +39,8 @@ MAX_FREQUENT = 250_000
 #: Classes of frequent shingles, by number of shingles in the set.  Small sets use one class; large ones several,
 #: which needs a longer prefix but forms fewer combinations.  Linked sets always share a row.
 CLASSES = ((1, 0, 160), (32, 110, 1 << 62))
-#: Documents compared in one block of a cluster.
-BLOCK = 1000
+#: Shingles compared in one block of a cluster, on average.
+BLOCK = 400_000
 
 
 def shingle_sets(texts: list[str | None]) -> Iterator[np.ndarray]:
@@ -87,12 +88,6 @@ def _lists(arrays: list[np.ndarray]) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, arrays)], dtype=np.int32)), pa.array(flat))
 
 
-def _slices(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, batch.num_rows, rows):
-            yield batch.slice(start, rows)
-
-
 def frequent_shingles(docs: DataFrame) -> np.ndarray:
     """Sorted hashes of shingles that many documents share.
 
@@ -103,7 +98,7 @@ def frequent_shingles(docs: DataFrame) -> np.ndarray:
 
     def near(frequent: np.ndarray | None):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in _slices(batches):
+            for batch in small(batches):
                 if frequent is None:
                     rows = [s[: allowed_misses(len(s)) + 1] for s in shingle_sets(batch.column(0).to_pylist())]
                 else:
@@ -138,7 +133,7 @@ def _indexed(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
     """``(id, n, a, b, rare, combined)``: set size, two halves of the set's fingerprint, signatures."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _slices(batches):
+        for batch in small(batches):
             sets = list(shingle_sets(batch.column(1).to_pylist()))
             prints = np.array([[np.bitwise_xor.reduce(s), mix(s + np.uint64(7)).sum(dtype=np.uint64)] if len(s) else [0, 0] for s in sets], np.uint64).view(np.int64).reshape(-1, 2)
             rare, combined = zip(*(signatures(s, frequent) for s in sets))
@@ -151,7 +146,7 @@ def _sets_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """``(id, shingles)`` of the wanted ids.  Few ids go to all tasks, so that the texts stay where they are."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _slices(batches):
+        for batch in small(batches):
             yield pa.RecordBatch.from_arrays([batch.column(0), _lists(list(shingle_sets(batch.column(1).to_pylist())))], names=["id", "shingles"])
 
     wanted = F.broadcast(wanted) if wanted.count() <= 2_000_000 else wanted
@@ -173,7 +168,7 @@ def near_copy_links(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     clusters = _clusters(index, known)
     pairs = _rare_pairs(index, known, clusters)
     sets = saved(_sets_of(texts, pairs.select(F.col("a").alias("id")).union(pairs.select("b")).union(clusters.select("id")).distinct()), "shingle-sets").dropDuplicates(["id"])
-    return members, saved(_compared(pairs, sets).unionByName(_compared_blocks(clusters, sets)).distinct(), "near-copy-links")
+    return members, saved(_compared(pairs, sets).unionByName(_compared_blocks(clusters.join(known, "id"), sets)).distinct(), "near-copy-links")
 
 
 def _clusters(index: DataFrame, known: DataFrame) -> DataFrame:
@@ -211,7 +206,7 @@ def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 def _compared_blocks(clusters: DataFrame, sets: DataFrame) -> DataFrame:
     """Links that connect each group within the clusters, found block against block."""
-    sizes = clusters.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    sizes = clusters.groupBy("cluster").agg(F.ceil(F.sum("n") / BLOCK).cast("int").alias("blocks"))
     placed = clusters.join(sizes, "cluster").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
     # A block meets itself and every other one: its row goes to each pair of blocks that it is part of.
     others = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda o: F.struct(F.least(o, F.col("block")).alias("i"), F.greatest(o, F.col("block")).alias("j")))
@@ -219,7 +214,9 @@ def _compared_blocks(clusters: DataFrame, sets: DataFrame) -> DataFrame:
 
     def links(group: pd.DataFrame) -> pd.DataFrame:
         ids, found = group["id"].to_numpy(), [np.asarray(s, np.int64) for s in group["shingles"]]
-        return pd.DataFrame(connecting_links(ids, found), columns=["a", "b"], dtype="int64")
+        links = pd.DataFrame(connecting_links(ids, found), columns=["a", "b"], dtype="int64")
+        release()
+        return links
 
     return tasks.groupBy("cluster", "i", "j").applyInPandas(links, "a long, b long")
 

@@ -4,28 +4,37 @@ A document passes if it has enough words, does not mostly repeat itself, and its
 character classes and of common words lie near those of its language.  The language references
 are means over the corpus's plain prose, every document weighing the same, so they need no outside
 data.  What is plain prose is told by fixed shares of letters and common words, so junk does not move the
-references, however much of it there is.
+references, however much of it there is.  Each language is judged by itself: other languages' documents change
+nothing, and a language with too little plain prose has no reference and is judged by the counts alone.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from yearcast.llm.batches import release, small
 from yearcast.llm.shipping import on_workers
 from yearcast.llm.words import IS_SPACE, WordHasher, windows
 
-#: Frequent function words of each supported language.
+#: Frequent function words of languages, as in running text.  Other languages are judged without them.
 COMMON_WORDS = {
     "en": "the of and to in a is that it for was on are as with be by this from or",
     "de": "der die und in den von zu das mit sich des auf für ist im dem nicht ein eine als",
     "fr": "de la le et les des en un du une que est pour qui dans par plus pas au sur",
     "es": "de la que el en y a los del se las por un para con no una su al lo",
+    "it": "di e il la che in a per un è del non sono una i le con si da come",
+    "pt": "de a o que e do da em um para com não uma os no se na por mais as",
+    "nl": "de van het een en in is dat op te zijn met voor niet aan er om ook als die",
+    "pl": "w i na z do się nie to że jest o od po jak za ale przez są dla jego",
+    "ru": "и в не на что с по как это к но из у за от о для так же бы",
+    "sv": "och i att det som en på är av för med den till inte har om ett de jag var",
 }
 N_COMMON = 20
 #: Character classes by byte: other, white space, lower case, upper case, digits, prose
@@ -49,13 +58,14 @@ class Rules:
     min_class_words: int = 50
     max_word_distance: float = 0.3
     min_common_words: int = 100
+    #: Plain documents that a language needs for references of its own.
+    min_documents: int = 30
 
 
-def _small(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
-    """Slices of few rows, so that what Python holds at once doesn't depend on Spark's batches."""
-    for batch in batches:
-        for start in range(0, batch.num_rows, rows):
-            yield batch.slice(start, rows)
+def language(name: str | None) -> str:
+    """The language of a code such as ``en`` or ``pt-BR``; empty for anything else, so there can't be many."""
+    found = re.match(r"\s*([A-Za-z]{2,3})\s*(?:$|[-_])", name or "", re.ASCII)
+    return found[1].lower() if found else ""
 
 
 def _parts(counts: np.ndarray) -> np.ndarray:
@@ -131,69 +141,68 @@ def distance(p: np.ndarray, q: np.ndarray) -> float:
 
 
 def language_references(docs: DataFrame, rules: Rules = Rules(), text_col: str = "text", lang_col: str = "lang") -> dict[str, np.ndarray]:
-    """Summed shares of character classes and common words for each language, over all documents
-    of plain prose that pass the counting rules.  Languages without a word list share the entry ``""``, so there
-    are never more than five entries."""
-    names = [f"h{k}" for k in range(N_CLASSES + N_COMMON + 1)]
+    """Summed shares of character classes and common words for each language, over all its documents
+    of plain prose that pass the counting rules.  Languages with too few of them are left out."""
+    names = ["n", *(f"h{k}" for k in range(N_CLASSES + N_COMMON + 1))]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         measure, sums = Measures(), {}
-        for batch in _small(batches):
-            langs = [x if x in COMMON_WORDS else "" for x in batch.column(1).to_pylist()]
+        for batch in small(batches):
+            langs = list(map(language, batch.column(1).to_pylist()))
             for lang, (counts, *shares) in zip(langs, measure(batch.column(0).to_pylist(), langs)):
-                if not base_failed(counts, rules) and plain_prose(lang, *shares):
-                    sums[lang] = sums.get(lang, 0) + np.concatenate(shares)
+                if lang and not base_failed(counts, rules) and plain_prose(lang, *shares):
+                    sums[lang] = sums.get(lang, 0) + np.concatenate([[1], *shares])
         if sums:
             yield pa.RecordBatch.from_arrays([pa.array(sums), *map(pa.array, np.array(list(sums.values())).T)], names=["lang", *names])
 
     shares = on_workers(docs).select(docs[text_col], docs[lang_col]).mapInArrow(run, "lang string, " + ", ".join(f"{n} long" for n in names))
-    rows = shares.groupBy("lang").agg(*(F.sum(n) for n in names)).collect()
-    return {row[0]: np.array(row[1:], np.int64) for row in rows}
+    rows = shares.groupBy("lang").agg(*(F.sum(n).alias(n) for n in names)).where(F.col("n") >= rules.min_documents).collect()
+    return {row[0]: np.array(row[2:], np.int64) for row in rows}
+
+
+#: What ``quality`` tells of a text, in order.
+VERDICT = {
+    "n_words": pa.int64(), "word_chars": pa.int64(), "n_symbols": pa.int64(), "n_dup_lines": pa.int64(), "n_repeat_words": pa.int64(),
+    "base_failed": pa.bool_(), "kept": pa.bool_(), "class_distance": pa.float64(), "word_distance": pa.float64(),
+}
+
+
+def verdict(text: Column | str, lang: Column | str, references: dict[str, np.ndarray], rules: Rules = Rules()) -> Column:
+    """A struct of the measures and the verdict; only that comes back from Python, not the text."""
+
+    def judge(texts: list[str | None], names: list[str | None], measure: Measures) -> Iterator[tuple]:
+        langs = list(map(language, names))
+        for lang, (counts, classes, common) in zip(langs, measure(texts, langs)):
+            usual = references.get(lang)
+            far = [0.0, 0.0] if usual is None else [distance(classes, usual[:N_CLASSES]), distance(common, usual[N_CLASSES:])]
+            failed = base_failed(counts, rules)
+            odd = counts[0] >= rules.min_class_words and far[0] > rules.max_class_distance or counts[0] >= rules.min_common_words and far[1] > rules.max_word_distance
+            yield *counts, failed, not failed and not odd, *far
+
+    def run(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        measure = Measures()
+        for texts, names in columns:
+            found = [row for start in range(0, len(texts), 500) for row in judge(texts[start : start + 500].to_pylist(), names[start : start + 500].to_pylist(), measure)]
+            values = zip(*found) if found else [()] * len(VERDICT)
+            yield pa.StructArray.from_arrays([pa.array(v, kind) for v, kind in zip(values, VERDICT.values())], names=list(VERDICT))
+        release()
+
+    names = {pa.int64(): "long", pa.bool_(): "boolean", pa.float64(): "double"}
+    return F.arrow_udf(run, "struct<" + ", ".join(f"{name}: {names[kind]}" for name, kind in VERDICT.items()) + ">")(text, lang)
 
 
 def quality_rules(docs: DataFrame, references: dict[str, np.ndarray], rules: Rules = Rules(), text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """``docs`` with a struct column ``quality`` in place of its text.
 
-    The struct holds n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words (long),
-    class_distance and word_distance (double), base_failed and kept (boolean).  A null or empty text has
+    The struct holds n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words (long), base_failed and kept
+    (boolean), class_distance and word_distance (double).  A null or empty text has
     no words and fails.  A language without references is judged by the counting rules alone.
     Repeated rows are judged alike; a column named ``quality`` is replaced.
     """
-    return _judged(docs, references, rules, text_col, lang_col, False)
+    rest = [docs[c] for c in docs.columns if c not in (text_col, "quality")]
+    return on_workers(docs).select(*rest, verdict(docs[text_col], docs[lang_col], references, rules).alias("quality"))
 
 
 def quality_filter(docs: DataFrame, references: dict[str, np.ndarray], rules: Rules = Rules(), text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """The rows of ``docs`` that pass the rules, with all their columns."""
-    return _judged(docs, references, rules, text_col, lang_col, True)
-
-
-def _judged(docs: DataFrame, references: dict[str, np.ndarray], rules: Rules, text_col: str, lang_col: str, keep_only: bool) -> DataFrame:
-    at_text, at_lang = docs.columns.index(text_col), docs.columns.index(lang_col)
-    rest = [k for k, name in enumerate(docs.columns) if keep_only or name not in (text_col, "quality")]
-
-    def verdicts(batch: pa.RecordBatch, measure: Measures) -> dict[str, list]:
-        langs = [x if x in COMMON_WORDS else "" for x in batch.column(at_lang).to_pylist()]
-        out: dict[str, list] = {name: [] for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "class_distance", "word_distance", "base_failed", "kept")}
-        for lang, (counts, classes, common) in zip(langs, measure(batch.column(at_text).to_pylist(), langs)):
-            usual = references.get(lang)
-            far = [0.0, 0.0] if usual is None else [distance(classes, usual[:N_CLASSES]), distance(common, usual[N_CLASSES:])]
-            failed = base_failed(counts, rules)
-            odd = counts[0] >= rules.min_class_words and far[0] > rules.max_class_distance or counts[0] >= rules.min_common_words and far[1] > rules.max_word_distance
-            for values, value in zip(out.values(), [*counts, *far, failed, not failed and not odd]):
-                values.append(value)
-        return out
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        measure = Measures()
-        for batch in _small(batches):
-            found = verdicts(batch, measure)
-            if keep_only:
-                yield batch.filter(pa.array(found["kept"], pa.bool_()))
-            else:
-                kinds = [pa.int64()] * 5 + [pa.float64()] * 2 + [pa.bool_()] * 2
-                struct = pa.StructArray.from_arrays([pa.array(v, t) for v, t in zip(found.values(), kinds)], names=list(found))
-                yield pa.RecordBatch.from_arrays([*(batch.column(k) for k in rest), struct], names=[*(batch.schema.names[k] for k in rest), "quality"])
-
-    schema = ", ".join(f"`{docs.schema[k].name}` {docs.schema[k].dataType.simpleString()}" for k in rest)
-    measures = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, class_distance double, word_distance double, base_failed boolean, kept boolean"
-    return on_workers(docs).mapInArrow(run, schema if keep_only else f"{schema}{', ' * bool(rest)}quality struct<{measures.replace(' ', ': ').replace(',: ', ', ')}>")
+    return on_workers(docs).where(verdict(docs[text_col], docs[lang_col], references, rules)["kept"])
