@@ -243,8 +243,8 @@ def test_page_text(spark):
 @pytest.mark.parametrize("wrapper", ['class="content-sidebar-wrap"', 'class="has-sidebar"', 'class="no-header"', 'id="search-page"', 'class="sidebar"', 'role="search"'])
 def test_wrappers_keep_their_article(wrapper):
     page = f"<body><div {wrapper}><div class='site-header'>Name</div><article>Story<div class='comments'><article>Reply</article></div></article></div><div class='comments'><article>Me too</article></div></body>"
-    assert [text for _, _, text in html_text.blocks(page)] == ["Story"]
-    assert [text for _, _, text in html_text.blocks("<div class='has-sidebar'>Text<form>Find</form><div class='x cookie-box'>Yes</div></div>")] == ["Text"]
+    assert [text for *_, text in html_text.blocks(page)] == ["Story"]
+    assert [text for *_, text in html_text.blocks("<div class='has-sidebar'>Text<form>Find</form><div class='x cookie-box'>Yes</div></div>")] == ["Text"]
 
 
 def test_copies_and_tables_keep_their_text(spark):

@@ -4,16 +4,21 @@ from __future__ import annotations
 
 import ctypes
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 
 
-def small(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
-    """Slices of few rows, so that what Python holds at once doesn't depend on Spark's batches."""
+def small(batches: Iterator[pa.RecordBatch], rows: int = 500, after: Callable[[], None] | None = None) -> Iterator[pa.RecordBatch]:
+    """Slices of few rows, so that what Python holds at once doesn't depend on Spark's batches.
+
+    After the last one, ``after`` is called and free memory given back.
+    """
     for batch in batches:
         for start in range(0, batch.num_rows, rows):
             yield batch.slice(start, rows)
+    if after:
+        after()
     release()
 
 

@@ -52,6 +52,11 @@ class ByteEncoder:
     def _encode_unit(self, unit: str) -> bytes:
         return b"".join(map(self.piece_memo.__getitem__, self.pieces(unit)))
 
+    def shrink(self) -> None:
+        """Forget most of what is remembered, between tasks."""
+        self.memo.shrink()
+        self.piece_memo.shrink()
+
     def _encode_piece(self, piece: str) -> bytes:
         vocab, merge = self.merges.vocab, self.merges.merge
         return np.array([vocab[token] for part in self.fragments(piece) for token in merge(part)], "<i4").tobytes()
@@ -82,9 +87,9 @@ def encode_texts(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_c
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoder(tokenizer).encode
-        for batch in small(batches):
-            ids = [encode(text or "") for text in batch.column(1).to_pylist()]
+        encoder = _encoder(tokenizer)
+        for batch in small(batches, after=encoder.shrink):
+            ids = [encoder.encode(text or "") for text in batch.column(1).to_pylist()]
             ends = np.cumsum([0, *(len(x) // 4 for x in ids)], dtype=np.int32)
             values = pa.array(np.frombuffer(b"".join(ids), "<i4"))
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(pa.array(ends), values)], names=["id", "ids"])

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from hashlib import blake2b
 from html import unescape
 
 import pandas as pd
@@ -25,8 +26,8 @@ from pyspark.sql import functions as F
 from yearcast.llm.shipping import on_workers
 from yearcast.llm.storage import saved
 
-#: Elements whose content is never page text.
-SILENT = {"script", "style", "noscript", "template", "svg", "math", "iframe", "object", "canvas", "head", "title", "select", "textarea", "button"}
+#: Elements whose content is never page text.  The head itself isn't one: its end may be left out, and then text begins the body.
+SILENT = {"script", "style", "noscript", "template", "svg", "math", "iframe", "object", "canvas", "title", "select", "textarea", "button"}
 #: Elements that hold a site's furniture.
 FURNITURE = {"nav", "header", "footer", "aside", "form", "menu", "dialog"}
 #: The same by class, id or role: names made of these words, and of ``PLACING`` beside them.
@@ -48,10 +49,11 @@ INLINE = {
 }
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 OWN_TEXT = {"article", "main"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)|<[!?][^>]*(?:>|\Z)", re.S)
-_NAMED = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-_HIDDEN = re.compile(r"""(?:^|\s)hidden(?=\s|=|$)|aria-hidden\s*=\s*["']?true""", re.I)
+# A quote opens an attribute's value only right after the equals sign; anywhere else it is a character like others.
+_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]+|=\s*(?:"[^"]*"|'[^']*')|=)*)(?:>|\Z)|<[!?][^>]*(?:>|\Z)""", re.S)
+_ATTRIBUTE = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?|["']""")
 _WORD = re.compile(r"[a-z]+")
 
 
@@ -61,21 +63,30 @@ def _named_words(names: str, known: set[str]) -> set[str]:
     return {w for name in words if name <= known | PLACING for w in name & known}
 
 
-def blocks(html: str) -> Iterator[tuple[str, bool, str]]:
-    """``(presentation, own, text)`` of each text block outside the furniture, in page order.
+def _attributes(text: str) -> dict[str, str]:
+    """Attributes in lower case by name; of several with one name the first counts."""
+    found: dict[str, str] = {}
+    for name, *values in _ATTRIBUTE.findall(text):
+        if name:
+            found.setdefault(name.lower(), "".join(values).lower())
+    return found
 
-    ``own`` tells whether the block lies in an article or main element.  A form, or an element that only its
+
+def blocks(html: str) -> Iterator[tuple[str, bool, bool, str]]:
+    """``(presentation, own, heading, text)`` of each text block outside the furniture, in page order.
+
+    ``own`` tells whether the block lies in an article or main element, ``heading`` whether it is a heading.  A form, or an element that only its
     class, id or role calls furniture, is none if the page's article or main element lies in it; articles within
     comments or within another article don't count for that.
     """
     stack: list[tuple[str, str, bool, int]] = []  # tag, presentation, furniture, number if it may be furniture
     text: list[tuple[tuple[int, ...], str]] = []
-    found: list[tuple[str, bool, list[tuple[tuple[int, ...], str]]]] = []
+    found: list[tuple[str, bool, bool, list[tuple[tuple[int, ...], str]]]] = []
     doubtful: tuple[int, ...] = ()  # numbers of the open elements that may be furniture
     replies: set[int] = set()
     cleared: set[int] = set()
     skip = own = count = 0
-    place = ("", False)
+    place = ("", False, False)
     at = 0
 
     def flush() -> None:
@@ -114,10 +125,11 @@ def blocks(html: str) -> Iterator[tuple[str, bool, str]]:
                 k = next((k for k in range(len(stack) - 1, -1, -1) if stack[k][0] not in INLINE), None)
                 if k is not None and stack[k][0] == tag:
                     close(k)
-            named = {m[1].lower(): (m[2] or m[3] or m[4] or "").lower() for m in _NAMED.finditer(match[3])}
+            given = _attributes(match[3]) if match[3] else {}
+            named = {name: given[name] for name in ("class", "id", "role") if name in given}
             # An article may have a heading part of its own.
             words = _named_words(" ".join(named.values()), FURNITURE_WORDS - {"header", "masthead"} if own else FURNITURE_WORDS) if named else set()
-            furniture = tag in SILENT or tag in FURNITURE - {"form"} and not (own and tag == "header") or bool(_HIDDEN.search(match[3]))
+            furniture = tag in SILENT or tag in FURNITURE - {"form"} and not (own and tag == "header") or "hidden" in given or given.get("aria-hidden") == "true"
             doubt = tag == "form" or bool(words) and tag not in ("html", "body", *OWN_TEXT)
             if not match[3].endswith("/"):
                 above = stack[-1][1] if stack else ""
@@ -138,21 +150,26 @@ def blocks(html: str) -> Iterator[tuple[str, bool, str]]:
                 raw = re.compile(f"</{tag}", re.I).search(html, at)
                 at = raw.start() if raw else len(html)
         if tag not in INLINE:
-            place = (stack[-1][1] if stack else "", own > 0)
+            place = (stack[-1][1] if stack else "", own > 0, any(t in HEADINGS for t, *_ in stack))
     flush()
-    for style, is_own, pieces in found:
+    for style, is_own, heading, pieces in found:
         joined = " ".join(unescape("".join(t for numbers, t in pieces if cleared.issuperset(numbers))).split())
         if joined:
-            yield style, is_own, joined
+            yield style, is_own, heading, joined
+
+
+def _number(style: str) -> int:
+    """The same 64-bit number for a presentation on every machine, far shorter than the presentation."""
+    return int.from_bytes(blake2b(style.encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
 
 
 def page_blocks(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """``(id_col, url_col, host, blocks)`` of every page; ``blocks`` holds style, own and text."""
+    """``(id_col, url_col, host, blocks)`` of every page; ``blocks`` holds style (a number), own, heading and text."""
 
     def run(html: pd.Series) -> pd.Series:
-        return html.map(lambda h: [{"style": s, "own": o, "text": t} for s, o, t in blocks(h or "")])
+        return html.map(lambda h: [{"style": _number(s), "own": o, "heading": b, "text": t} for s, o, b, t in blocks(h or "")])
 
-    parse = F.pandas_udf(run, "array<struct<style: string, own: boolean, text: string>>")
+    parse = F.pandas_udf(run, "array<struct<style: long, own: boolean, heading: boolean, text: string>>")
     host = F.lower(F.regexp_extract(F.coalesce(F.col(url_col), F.lit("")), r"://([^/?#]*)", 1))
     return on_workers(pages).select(id_col, url_col, host.alias("host"), parse(html_col).alias("blocks"))
 
@@ -178,14 +195,18 @@ def main_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
     """``(id_col, url_col, text)`` of every page: its important blocks, joined by single spaces.
 
     Important is what the site's style tree finds so: of the text inside the article or main element, or of all
-    blocks on a page without one.  An article keeps all its text if less than half of it is important.  A null or empty page gives an empty text; null urls
+    blocks on a page without one.  An article keeps its headings, which sites use again and again, and all its text if less
+    than half of it is important.  A null or empty page gives an empty text; null urls
     share one host.  Repeated rows are kept; other columns are ignored.
     """
     parsed = saved(page_blocks(pages, id_col, url_col, html_col), "page-blocks")
-    judged = parsed.join(unimportant_styles(parsed), "host", "left")
+    styles = saved(unimportant_styles(parsed), "page-styles")
+    # Pages stay where they are while the styles of all hosts fit every task.
+    few = styles.agg(F.coalesce(F.sum(F.size("styles")), F.lit(0)) <= 2_000_000).first()[0]
+    judged = parsed.join(F.broadcast(styles) if few else styles, "host", "left")
     own = F.filter("blocks", lambda b: b["own"])
     important = lambda b: ~F.coalesce(F.array_contains(F.col("styles"), b["style"]), F.lit(False))
     length = lambda chosen: F.aggregate(chosen, F.lit(0), lambda n, b: n + F.length(b["text"]))
-    telling = F.filter("blocks", lambda b: b["own"] & important(b))
+    telling = F.filter("blocks", lambda b: b["own"] & (b["heading"] | important(b)))
     chosen = F.when(F.size(own) == 0, F.filter("blocks", important)).when(2 * length(telling) >= length(own), telling).otherwise(own)
     return judged.select(id_col, url_col, F.array_join(F.transform(chosen, lambda b: b["text"]), " ").alias("text"))

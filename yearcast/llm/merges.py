@@ -9,6 +9,7 @@ from __future__ import annotations
 import functools
 import heapq
 import json
+from itertools import islice
 
 import regex
 
@@ -97,6 +98,13 @@ class Memo(dict):
             self[key] = value
         return value
 
+    def shrink(self, size: int = 50_000) -> None:
+        """Forget all but the oldest results, which are those of frequent keys."""
+        if len(self) > size:
+            oldest = dict(islice(self.items(), size))
+            self.clear()
+            self.update(oldest)
+
 
 @functools.lru_cache(maxsize=4)
 def load_merges(path: str) -> Merges:
