@@ -21,7 +21,7 @@ from yearcast.functions.lines import DEFAULT_WIDTH
 from yearcast.operators import evaluation as E
 from yearcast.operators import parse as P
 from yearcast.plans.songs import fit_from_location, test_path, train_path, typed_rows
-from yearcast.plans.workspace import job_dir, path_exists
+from yearcast.plans.workspace import feed_dir, job_dir, path_exists
 from yearcast.sources.feed import read_line_stream
 from yearcast.sources.lines import read_lines
 
@@ -119,7 +119,7 @@ def quarantined_lines(spark: SparkSession, out_dir: str) -> DataFrame:
 def song_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed table of the training export; a run after a stop goes on from the last finished batch."""
     train = train_path(data_dir)
-    base = job_dir(spark, "song_ingest_restart", train)
+    base = feed_dir(spark, "song_ingest_restart", train)
     q = resumable_ingest(spark, train, f"{base}/out", f"{base}/checkpoint", FILES_PER_BATCH)
     q.awaitTermination()
     return typed_lines(spark, f"{base}/out")

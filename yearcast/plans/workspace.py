@@ -34,22 +34,50 @@ def run_dir(spark: SparkSession, name: str) -> str:
 
 
 def job_dir(spark: SparkSession, name: str, *inputs: str) -> str:
-    """The folder of job ``name`` over ``inputs``: the same for every run while the input files stay the same.
+    """The folder of job ``name`` over the locations ``inputs``, the same for every run, so a rerun replaces its output."""
+    key = hashlib.sha256("\n".join(inputs).encode()).hexdigest()[:32]
+    return f"{shared_dir(spark)}/yearcast/{name}/{key}"
+
+
+def feed_dir(spark: SparkSession, name: str, feed: str, *settled: str) -> str:
+    """The folder in which job ``name`` goes on with a feed of files that grows.
 
-    A rerun therefore replaces the job's output or resumes from its checkpoint.
-    Files are told apart by path, length and modification time, so tables that were
-    written anew start a new folder.
+    A manifest beside the job's output and checkpoint lists the files that its runs found.  While those are as they
+    were, the job keeps its folder, and its checkpoint leads it to the new files alone.  If one of them was changed or removed,
+    or if any file of the ``settled`` inputs differs, results would rest on data that is gone: the job starts anew in the
+    next folder.
     """
-    files = []
-    for location in inputs:
-        fs, path = _file_system(spark, location)
-        found = fs.listFiles(path, True)
-        while found.hasNext():
-            f = found.next()
-            files.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
-        files.append(location)
-    key = hashlib.sha256("\n".join(sorted(files)).encode()).hexdigest()[:32]
-    return f"{shared_dir(spark)}/yearcast/{name}/{key}"
+    base = job_dir(spark, name, feed, *settled)
+    found = {(path, False): state for path, state in _files(spark, feed).items()}
+    found |= {(path, True): state for location in settled for path, state in _files(spark, location).items()}
+    runs = sorted(f for f in _folders(spark, base) if f.rpartition("/")[2].startswith("run-"))
+    number, known = len(runs), {}
+    if runs:
+        manifests = finished_folders(spark, f"{runs[-1]}/manifest")
+        if manifests:
+            known = {(r["path"], r["settled"]): (r["length"], r["modified"]) for r in spark.read.parquet(manifests[-1]).collect()}
+        fixed = {key for key in known.keys() | found.keys() if key[1]}
+        if known and all(found.get(key) == known.get(key) for key in known.keys() | fixed):
+            number -= 1
+        else:
+            known = {}
+    folder = f"{base}/run-{number:06d}"
+    if found != known or not found:
+        rows = [(path, is_settled, *state) for (path, is_settled), state in found.items()]
+        listed = spark.createDataFrame(rows, "path string, settled boolean, length bigint, modified bigint")
+        listed.write.parquet(next_folder(spark, f"{folder}/manifest"))
+    return folder
+
+
+def _files(spark: SparkSession, location: str) -> dict[str, tuple[int, int]]:
+    """Length and modification time of every data file at ``location``."""
+    fs, path = _file_system(spark, location)
+    files, found = {}, fs.listFiles(path, True)
+    while found.hasNext():
+        f = found.next()
+        if not f.getPath().getName().startswith(("_", ".")):
+            files[f.getPath().toString()] = (f.getLen(), f.getModificationTime())
+    return files
 
 
 def _file_system(spark: SparkSession, location: str):
@@ -57,13 +85,23 @@ def _file_system(spark: SparkSession, location: str):
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
 
 
-def finished_folders(spark: SparkSession, path: str) -> list[str]:
-    """Folders under ``path`` whose write was committed, in name order."""
+def _folders(spark: SparkSession, path: str) -> list[str]:
+    """Folders under ``path`` in name order; none if it doesn't exist."""
     if not path_exists(spark, path):
         return []
     fs, root = _file_system(spark, path)
-    folders = sorted(f"{path}/{s.getPath().getName()}" for s in fs.listStatus(root) if s.isDirectory())
-    return [f for f in folders if path_exists(spark, f"{f}/_SUCCESS")]
+    return sorted(f"{path}/{s.getPath().getName()}" for s in fs.listStatus(root) if s.isDirectory())
+
+
+def finished_folders(spark: SparkSession, path: str) -> list[str]:
+    """Folders under ``path`` whose write was committed, in name order."""
+    return [f for f in _folders(spark, path) if path_exists(spark, f"{f}/_SUCCESS")]
+
+
+def next_folder(spark: SparkSession, path: str) -> str:
+    """A new numbered folder under ``path``, after all that were begun there."""
+    begun = _folders(spark, path)
+    return f"{path}/{int(begun[-1].rpartition('/')[2]) + 1 if begun else 0:06d}"
 
 
 def delete_folder(spark: SparkSession, path: str) -> None:

@@ -22,7 +22,7 @@ from yearcast.functions.lines import DEFAULT_WIDTH
 from yearcast.operators.moments import CELL_SCHEMA, Moments, moment_cells
 from yearcast.operators.regression import fit_ols_from_moments, weights_frame
 from yearcast.plans.songs import table_path, train_path, typed_rows
-from yearcast.plans.workspace import job_dir, path_exists
+from yearcast.plans.workspace import feed_dir, path_exists
 from yearcast.sources.feed import read_arrival_stream
 from yearcast.streaming.deliveries import (
     add_to_totals,
@@ -103,7 +103,7 @@ def duplicate_bodies(spark: SparkSession, out_dir: str) -> DataFrame:
 def ingest_folder(spark: SparkSession, data_dir: str, job: str) -> str:
     """Bring job ``job``'s arrivals table up to date with the feed of ``data_dir``; its output folder."""
     feed = arrivals_path(data_dir)
-    base = job_dir(spark, job, feed)
+    base = feed_dir(spark, job, feed)
     run_to_end(start_arrival_ingest(spark, feed, f"{base}/out", f"{base}/checkpoint", FILES_PER_BATCH))
     return f"{base}/out"
 
@@ -155,7 +155,7 @@ def year_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 def stream_year_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final count of valid distinct arrivals per year."""
     feed = arrivals_path(data_dir)
-    base = job_dir(spark, "stream_year_counts", feed)
+    base = feed_dir(spark, "stream_year_counts", feed)
     run_to_end(start_year_counts(spark, feed, f"{base}/out", f"{base}/checkpoint", FILES_PER_BATCH))
     return year_counts(spark, f"{base}/out")
 
@@ -181,7 +181,7 @@ def hourly_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 def stream_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final distinct and valid arrivals per UTC hour of send time."""
     feed = arrivals_path(data_dir)
-    base = job_dir(spark, "stream_hourly_counts", feed)
+    base = feed_dir(spark, "stream_hourly_counts", feed)
     run_to_end(start_hourly_counts(spark, feed, f"{base}/out", f"{base}/checkpoint", FILES_PER_BATCH))
     return hourly_counts(spark, f"{base}/out")
 
@@ -230,7 +230,7 @@ def daily_error(spark: SparkSession, out_dir: str) -> DataFrame:
 def stream_daily_mae(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final per-day error and bias of the training model on valid arrivals."""
     feed, train = arrivals_path(data_dir), train_path(data_dir)
-    base = job_dir(spark, "stream_daily_mae", feed, train)
+    base = feed_dir(spark, "stream_daily_mae", feed, train)
     model = model_beside_checkpoint(spark, train, f"{base}/model")
     run_to_end(start_daily_error(spark, feed, model, f"{base}/out", f"{base}/checkpoint", FILES_PER_BATCH))
     return daily_error(spark, f"{base}/out")
@@ -277,7 +277,7 @@ def running_error(spark: SparkSession, out_dir: str) -> DataFrame:
 def stream_score_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final running error of the training model over all valid arrivals."""
     feed, train = arrivals_path(data_dir), train_path(data_dir)
-    base = job_dir(spark, "stream_score_arrivals", feed, train)
+    base = feed_dir(spark, "stream_score_arrivals", feed, train)
     model = model_beside_checkpoint(spark, train, f"{base}/model")
     run_to_end(start_score_arrivals(spark, feed, model, f"{base}/out", f"{base}/checkpoint", FILES_PER_BATCH))
     return running_error(spark, f"{base}/out")
@@ -318,6 +318,6 @@ def running_weights(spark: SparkSession, train_location: str, out_dir: str, chec
 def stream_ols_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares weights over the training lines plus every valid arrival."""
     feed, train = arrivals_path(data_dir), train_path(data_dir)
-    base = job_dir(spark, "stream_ols_weights", feed, train)
+    base = feed_dir(spark, "stream_ols_weights", feed, train)
     run_to_end(start_running_weights(spark, feed, train, f"{base}/out", f"{base}/checkpoint", FILES_PER_BATCH))
     return running_weights(spark, train, f"{base}/out", f"{base}/checkpoint")

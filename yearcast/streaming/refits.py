@@ -11,7 +11,7 @@ from yearcast.operators.moments import Moments, collect_moments, grouped_moments
 from yearcast.operators.regression import LinearModel, fit_ols_from_moments, weights_frame
 from yearcast.plans.models import known_year
 from yearcast.plans.songs import test_path, train_path, typed_rows
-from yearcast.plans.workspace import job_dir
+from yearcast.plans.workspace import finished_folders, job_dir, next_folder
 from yearcast.streaming.arrivals import arrivals_path, ingest_folder, typed_arrivals
 from yearcast.streaming.deliveries import utc_day
 
@@ -38,14 +38,21 @@ def feed_refit_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
                                      F.avg("fixed").alias("mae_fixed"), F.avg("refit").alias("mae_refit"))
 
 
-def saved_model(spark: SparkSession, path: str) -> LinearModel:
-    """The model published at ``path``, to score songs without fitting again."""
-    return LinearModel(tuple(r["weight"] for r in spark.read.parquet(path).orderBy("i").collect()))
+def publish_model(spark: SparkSession, model: LinearModel, path: str) -> None:
+    """Save ``model`` as a new version under ``path``.  It is in use from the moment its write is complete; until
+    then, and if the write fails, the version before stays."""
+    weights_frame(spark, model.weights).coalesce(1).write.parquet(next_folder(spark, path))
+
+
+def saved_model(spark: SparkSession, path: str, version: int = -1) -> LinearModel:
+    """The model published last at ``path``, to score songs without fitting again; or an earlier ``version`` by its place."""
+    weights = spark.read.schema("i int, weight double").parquet(finished_folders(spark, path)[version])
+    return LinearModel(tuple(r["weight"] for r in weights.orderBy("i").collect()))
 
 
 def release_path(spark: SparkSession, data_dir: str) -> str:
-    """Where :func:`model_release` saves the model for the tables of ``data_dir``."""
-    return f"{job_dir(spark, 'model_release', train_path(data_dir), test_path(data_dir), arrivals_path(data_dir))}/model"
+    """Where :func:`model_release` saves the models for the tables of ``data_dir``."""
+    return f"{job_dir(spark, 'model_release', train_path(data_dir), test_path(data_dir), arrivals_path(data_dir))}/models"
 
 
 def model_release(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,6 +74,31 @@ def model_release(spark: SparkSession, data_dir: str) -> DataFrame:
     if errors["current"] is None:
         raise ValueError("no held-out song of known year to compare the models on")
     best = "candidate" if errors["candidate"] < errors["current"] else "current"
-    weights_frame(spark, models[best].weights).coalesce(1).write.mode("overwrite").parquet(release_path(spark, data_dir))
+    publish_model(spark, models[best], release_path(spark, data_dir))
     return spark.createDataFrame([(name, int(m.n), errors[name], name == best) for name, m in fitted.items()],
                                  "model string, n_fit bigint, mae double, published boolean")
+
+
+def stale_model(tests: DataFrame, arrivals: DataFrame, model: LinearModel, limit: float = 2.326) -> DataFrame:
+    """``(day, n, mae, heldout_mae, z, alert)`` for each UTC day of ``received_at``.
+
+    ``z`` compares the day's mean error with the held-out one, in standard errors of their difference; ``alert`` tells
+    whether it exceeds ``limit``, by default a chance of one in a hundred.  It is null, and no alert, when a side has fewer than
+    two errors or no spread.
+    """
+    error = LF.abs_error(F.col("year"), model.prediction(F.col("features"))).alias("error")
+    figures = lambda prefix: (F.count("error").alias(f"{prefix}n"), F.avg("error").alias(f"{prefix}mae"), F.var_samp("error").alias(f"{prefix}spread"))
+    usual = tests.select(error).agg(*figures("heldout_")).first()
+    days = arrivals.select(utc_day(F.col("received_at")).alias("day"), error).groupBy("day").agg(*figures(""))
+    heldout = F.lit(usual["heldout_mae"]).cast("double")
+    chance = F.sqrt(F.col("spread") / F.col("n") + F.lit(usual["heldout_spread"] / usual["heldout_n"] if usual["heldout_n"] > 1 else None).cast("double"))
+    z = F.when((F.col("n") > 1) & (chance > 0), (F.col("mae") - heldout) / chance)
+    return days.select("day", "n", "mae", heldout.alias("heldout_mae"), z.alias("z"), F.coalesce(z > limit, F.lit(False)).alias("alert"))
+
+
+def stale_model_alert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days of the feed on which the released model errs more than on held-out songs, beyond chance."""
+    model_release(spark, data_dir)
+    model = saved_model(spark, release_path(spark, data_dir))
+    arrivals = typed_arrivals(spark, ingest_folder(spark, data_dir, "model_release_feed"))
+    return stale_model(typed_rows(spark, test_path(data_dir)).where(known_year()), arrivals.where(known_year()), model)
