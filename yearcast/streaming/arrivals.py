@@ -25,6 +25,7 @@ from yearcast.plans.songs import table_path, train_path, typed_rows
 from yearcast.plans.workspace import feed_dir, path_exists
 from yearcast.sources.feed import read_arrival_stream
 from yearcast.streaming.deliveries import (
+    FIRSTS_SCHEMA,
     add_to_totals,
     batch_folder,
     changes,
@@ -33,6 +34,7 @@ from yearcast.streaming.deliveries import (
     latest_totals,
     prefer_rocksdb_state_store,
     utc_day,
+    with_bodies,
     write_arrivals,
 )
 
@@ -65,7 +67,10 @@ def start_arrival_ingest(spark: SparkSession, source: str, out_dir: str, checkpo
     table = f"{out_dir}/arrivals"
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        write_arrivals(batch, batch_id, table, width)
+        keys = batch_folder(f"{out_dir}/firsts", batch_id)  # read twice: for the files that it came from, and for the rows
+        batch.write.mode("overwrite").parquet(keys)
+        firsts = batch.sparkSession.read.schema(FIRSTS_SCHEMA).parquet(keys)
+        write_arrivals(with_bodies(firsts, source), batch_id, table, width)
         if publish is not None:
             publish(changes(batch.sparkSession, table, batch_id), batch_id)
 

@@ -18,6 +18,7 @@ from yearcast.functions import lines as L
 from yearcast.functions.lines import DEFAULT_WIDTH
 from yearcast.operators.parse import with_parsed
 from yearcast.plans.workspace import delete_folder, finished_folders, path_exists
+from yearcast.sources.feed import ARRIVAL_SCHEMA
 
 
 STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
@@ -41,22 +42,46 @@ def prefer_rocksdb_state_store(spark: SparkSession) -> None:
 def first_deliveries(stream: DataFrame) -> DataFrame:
     """First delivery so far of every id whose first delivery changed in a micro-batch (update mode).
 
-    Of deliveries with equal ``received_at`` the one of smallest ``sent_at``, then
-    ``body``, counts, so the result doesn't depend on how the feed is cut into
+    The state keeps times and a digest of the body for each id, not the body itself; ``file`` tells which file of
+    this micro-batch holds it (:func:`with_bodies`).  Of deliveries with equal ``received_at`` the one of smallest
+    ``sent_at``, then digest, counts, so the result doesn't depend on how the feed is cut into
     batches.  Redeliveries that change nothing give no row.  ``replaces`` tells
     whether an earlier batch knew the id already.  Batches are told apart by their
     start time, which the checkpoint records and a replayed batch reuses.
     """
     now = F.current_timestamp()
-    delivery = F.struct("received_at", "sent_at", "body", now.alias("landed"))
+    delivery = F.struct("received_at", "sent_at", F.xxhash64("body").alias("digest"), now.alias("landed"), _file().alias("file"))
     best = (stream.select("arrival_id", delivery.alias("delivery"), now.alias("landed"))
             .groupBy("arrival_id")
             .agg(F.min("delivery").alias("first"), F.min("landed").alias("since"), F.max("landed").alias("until")))
     return best.where(F.col("first.landed") == now).select(
-        "arrival_id", "first.sent_at", "first.received_at", "first.body",
+        "arrival_id", "first.sent_at", "first.received_at", "first.digest", "first.file",
         (F.col("since") != F.col("until")).alias("replaces"))
 
 
+FIRSTS_SCHEMA = "arrival_id bigint, sent_at timestamp, received_at timestamp, digest bigint, file bigint, replaces boolean"
+
+
+def _file() -> F.Column:
+    return F.xxhash64("_metadata.file_path")
+
+
+def with_bodies(firsts: DataFrame, source: str) -> DataFrame:
+    """A micro-batch of :func:`first_deliveries` with the bodies, read from the files at ``source`` that brought them.
+
+    Deliveries and bodies meet in one aggregation, which also drops repeats of a delivery within its files.
+    """
+    files = [r["file"] for r in firsts.select("file").distinct().collect()]
+    feed = firsts.sparkSession.read.schema(ARRIVAL_SCHEMA).parquet(source)
+    if len(files) <= 10_000:  # Spark then opens these files only
+        feed = feed.where(_file().isin(files))
+    key = ["arrival_id", "sent_at", "received_at", "digest"]
+    landed = feed.select("arrival_id", "sent_at", "received_at", F.xxhash64("body").alias("digest"), "body", F.lit(None).cast("boolean").alias("replaces"))
+    wanted = firsts.select(*key, F.lit(None).cast("string").alias("body"), "replaces")
+    both = landed.unionByName(wanted).groupBy(*key).agg(F.max("body").alias("body"), F.max("replaces").alias("replaces"))
+    return both.where("replaces IS NOT NULL").select("arrival_id", "sent_at", "received_at", "body", "replaces")
+
+
 ARRIVALS_SCHEMA = ("arrival_id bigint, sent_at timestamp, received_at timestamp, body string, replaces boolean, "
                    "valid boolean, reason string, year int, features array<double>, batch bigint")
 
@@ -67,20 +92,18 @@ def batch_folder(path: str, batch_id: int) -> str:
 
 
 def write_arrivals(batch: DataFrame, batch_id: int, path: str, width: int = DEFAULT_WIDTH) -> None:
-    """Parse a micro-batch of :func:`first_deliveries` and write it; a replayed batch rewrites its own folder."""
+    """Parse a micro-batch of first deliveries with their bodies and write it; a replayed batch rewrites its own folder."""
     tag_bodies(batch, width).write.mode("overwrite").parquet(batch_folder(path, batch_id))
 
 
-def current_arrivals(spark: SparkSession, path: str, before: int | None = None) -> DataFrame:
-    """The arrivals table: one row per ``arrival_id``, as of the latest batch or the one before ``before``.
+def current_arrivals(spark: SparkSession, path: str) -> DataFrame:
+    """The arrivals table: one row per ``arrival_id``, as of the latest batch.
 
     Only ids that were replaced are grouped; every other row is read as it is.
     """
     if not path_exists(spark, path):
         return spark.createDataFrame([], ARRIVALS_SCHEMA)
     rows = spark.read.schema(ARRIVALS_SCHEMA).parquet(path)
-    if before is not None:
-        rows = rows.where(F.col("batch") < before)
     latest = (rows.where("replaces").groupBy(F.col("arrival_id").alias("replaced_id"))
               .agg(F.max("batch").alias("replaced_in")))
     return (rows.join(latest, rows["arrival_id"].eqNullSafe(latest["replaced_id"]), "left")
@@ -95,8 +118,13 @@ def changes(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
     replacing = new.where("replaces").select(F.col("arrival_id").alias("replacing_id"))
     if batch_id == 0 or replacing.isEmpty():
         return added
-    old = current_arrivals(spark, path, before=batch_id)
-    gone = old.join(replacing, old["arrival_id"].eqNullSafe(replacing["replacing_id"]), "left_semi")
+    # Ids and batch numbers alone tell which batches hold the replaced rows; only those are read in full.
+    before = spark.read.schema(ARRIVALS_SCHEMA).parquet(path).where(F.col("batch") < batch_id)
+    last = (before.join(replacing, before["arrival_id"].eqNullSafe(replacing["replacing_id"]), "left_semi")
+            .groupBy(F.col("arrival_id").alias("replaced_id")).agg(F.max("batch").alias("last_batch")))
+    touched = [r["last_batch"] for r in last.select("last_batch").distinct().collect()]
+    old = before.where(F.col("batch").isin(touched))
+    gone = old.join(last, old["arrival_id"].eqNullSafe(last["replaced_id"]) & (F.col("batch") == F.col("last_batch")), "left_semi")
     return added.unionByName(gone.withColumn("sign", F.lit(-1)))
 
 
