@@ -7,6 +7,7 @@ import re
 import pytest
 
 from yearcast.operators import moments as M
+from yearcast.functions import lines as L
 from yearcast.operators import parse as P
 from yearcast.operators import profile as PR
 from yearcast.operators.solve import SingularSystemError, ZeroNormColumnError, solve_least_squares, solve_scaled
@@ -132,3 +133,16 @@ def test_feature_width_reads_first_numeric_line(spark):
     df = lines(spark, ["", "year,a,b", "2001,1,2,3", "2001,1,2"])
     r = P.feature_width(df).collect()
     assert [tuple(x) for x in r] == [(2, 3)]
+
+
+def test_feature_width_stops_at_the_first_numeric_line(spark, monkeypatch):
+    """Far apart ids, and nothing checked beyond the range that holds the line."""
+    rows = [(-5, "no"), (3, "year,a,b"), (90_000, "2001,1,2,3"), (90_001, "2001,1"), (10**17, "2002,1"), (2**63 - 1, "2003")]
+    lines = spark.createDataFrame(rows, "line_id bigint, value string")
+    assert [tuple(r) for r in P.feature_width(lines).collect()] == [(90_000, 3)]
+    assert [tuple(r) for r in P.feature_width(lines.where("line_id > 100000")).collect()] == [(10**17, 1)]
+    assert P.feature_width(lines.where("line_id < 10")).collect() == []
+    checked, numeric = [], L.all_fields_numeric
+    monkeypatch.setattr(L, "all_fields_numeric", lambda v: checked.append(1) or numeric(v))
+    P.feature_width(lines)
+    assert len(checked) == 2

@@ -85,12 +85,15 @@ def feature_width(lines: DataFrame, id_col: str = "line_id", value_col: str = "v
 
     One row ``(line_id, n_features)``: the smallest id among lines whose fields
     are a label followed by finite numbers, and that line's field count minus one.
-    A single global aggregate (partial per task, one final row), no sort.
+    Lines are checked in ranges of ids, each a hundred times as long as the one before, until one
+    holds such a line; a file in id order is then read no further than that.
     """
-    v = F.col(value_col)
-    first = (
-        lines.where(L.all_fields_numeric(v))
-        .agg(F.min_by(F.struct(F.col(id_col).alias("line_id"),
-                               (L.field_count(v) - 1).alias("n_features")), F.col(id_col)).alias("m"))
-    )
-    return first.where(F.col("m").isNotNull()).select("m.line_id", "m.n_features")
+    v, k = F.col(value_col), F.col(id_col)
+    line = F.struct(k.alias("line_id"), (L.field_count(v) - 1).alias("n_features"))
+    low, high = lines.agg(F.min(k), F.max(k)).first()
+    found, length = None, 1000
+    while found is None and low is not None and low <= high:
+        end = min(low + length - 1, high)
+        found = lines.where(k.between(low, end)).where(L.all_fields_numeric(v)).agg(F.min_by(line, k)).first()[0]
+        low, length = end + 1, length * 100
+    return lines.sparkSession.createDataFrame([found] if found else [], f"line_id {lines.schema[id_col].dataType.simpleString()}, n_features int")
