@@ -95,7 +95,7 @@ def test_every_prefix_has_the_library_count(spark):
     tokenizers, path = pytest.importorskip("tokenizers"), vocabulary("word_bpe_49k.json")
     library = tokenizers.Tokenizer.from_file(path)
     texts = [t for t in ODD_TEXTS if t and "<|" not in t and len(t) < 100]
-    counted = token_counts.token_counts(documents(spark, texts), path, prefixes=True)
+    counted = token_counts.token_counts(documents(spark, texts), path)
     rows = counted.select("*", token_counts.longest_prefix(3).alias("fits"), token_counts.tokens_of_prefix(2).alias("two")).collect()
     for r in rows:
         text = token_counts.normalise(texts[r["doc_id"]])

@@ -25,10 +25,15 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+#: The context, in tokens, that documents are cut to.
+CONTEXT = 2048
+
+
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bytes and exact tokens of every document, and whether it exceeds a context of 2,048 tokens."""
+    """Bytes and exact tokens of every document, whether it exceeds the context, and how many of its characters fit into it."""
     counts = token_counts.token_counts(_table(spark, data_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
-    return counts.withColumn("over_limit", F.col("n_tokens") > 2048)
+    return counts.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT).alias("over_limit"),
+                         token_counts.longest_prefix(CONTEXT).cast("long").alias("chars_in_limit"))
 
 
 def document_encodings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,10 @@ from __future__ import annotations
 import functools
 import re
 import unicodedata
+from array import array
 from collections.abc import Iterator
+from itertools import accumulate
+from operator import sub
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +27,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from yearcast.llm.batches import small
 from yearcast.llm.merges import WHITE, Memo, load_merges
 from yearcast.llm.shipping import on_workers
 
@@ -31,6 +35,12 @@ from yearcast.llm.shipping import on_workers
 #: runs of other characters; white space is dropped.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
+#: Beginnings of words up to this length, in bytes, are remembered.
+SHARED = 16
+
+#: For each code point up to the last white one and one more, which stands for all above, whether it is white space.
+IS_WHITE = np.array([re.match(f"[{WHITE}]", chr(c)) is not None for c in range(0x3002)])
+
 
 def normalise(text: str) -> str:
     """Composed and lower-cased character by character, as the vocabulary expects its input.
@@ -51,9 +61,9 @@ class PrefixCounter:
         self.units = re.compile(f"[^{WHITE}]+")
         self.longest = max(len(t.removesuffix(self.merges.suffix)) for t in self.merges.vocab)
         self.fits: dict[tuple[str, str], bool] = {}
-        self.memo = Memo(self._unit_counts, 100_000)
-        self.piece_totals = Memo(lambda piece: self._piece_counts(piece, False)[-1])
-        self.totals = Memo(lambda unit: sum(self.piece_totals[m[0]] for m in self.pieces(unit)))
+        self.beginnings: dict[str, tuple[str, int, int]] = {}
+        self.piece_steps = Memo(self._piece_steps, 200_000)
+        self.steps = Memo(lambda unit: b"".join(self.piece_steps[m[0]] for m in self.pieces(unit)), 200_000)
 
     def _letters(self, token: str) -> list[str]:
         """The symbols merging starts from; a word's last letter carries the end mark."""
@@ -83,38 +93,39 @@ class PrefixCounter:
                     return token, count[start] + 1
         raise ValueError(f"no token ends at letter {i} of {word!r}")
 
-    def _piece_counts(self, piece: str, all_prefixes: bool = True) -> list[int]:
-        """Counts of the prefixes of one piece at each of its characters, or of the whole alone."""
-        word = "".join(self.merges.spell(piece))
+    def _piece_counts(self, piece: str) -> list[int]:
+        """Counts of the prefixes of one piece at each of its characters.
+
+        What is known of a word's beginning holds for every word that begins alike.
+        """
+        word, known = "".join(self.merges.spell(piece)), self.beginnings
         last, count, closed = [""], [0], []
         for i in range(1, len(word) + 1):
-            if all_prefixes or i == len(word):
-                closed.append(self._last(word, i, self.merges.suffix, last, count)[1])
-            if i < len(word):
-                token, n = self._last(word, i, "", last, count)
-                last.append(token)
-                count.append(n)
-        if len(word) == len(piece) or not all_prefixes:
+            state = known.get(word[:i]) if i <= SHARED else None
+            if state is None:
+                whole = self._last(word, i, self.merges.suffix, last, count)[1]
+                state = (*self._last(word, i, "", last, count), whole)
+                if i <= SHARED and len(known) < 300_000:
+                    known[word[:i]] = state
+            last.append(state[0])
+            count.append(state[1])
+            closed.append(state[2])
+        if len(word) == len(piece):
             return closed
-        ends = np.cumsum([len(c.encode()) for c in piece])
+        ends = accumulate(len(c.encode()) for c in piece)
         return [closed[e - 1] for e in ends]
 
-    def _unit_counts(self, unit: str) -> np.ndarray:
-        """Counts of the prefixes of a run without white space, one for each character.
+    def _piece_steps(self, piece: str) -> bytes:
+        """What each character of a piece adds to the count, as 32-bit numbers.
 
         A prefix is a text of its own, so it is split into pieces by itself.  Only a contraction
-        makes that differ from splitting the whole run: before its last letter has come, its
+        makes that differ from splitting the whole text: before its last letter has come, its
         letters are ordinary ones.
         """
-        out, before = np.zeros(len(unit), np.int32), 0
-        for match in self.pieces(unit):
-            a, b = match.span()
-            counts = self._piece_counts(match[0])
-            if match[0] in ("'re", "'ve", "'ll"):
-                counts[1] = 1 + self._piece_counts(match[0][1])[0]
-            out[a:b] = np.add(counts, before)
-            before = out[b - 1]
-        return out
+        counts = self._piece_counts(piece)
+        if piece in ("'re", "'ve", "'ll"):
+            counts[1] = 1 + self._piece_counts(piece[1])[0]
+        return array("i", map(sub, counts, [0, *counts])).tobytes()
 
     def _parts(self, text: str) -> Iterator[tuple[str, bool]]:
         special = self.merges.special
@@ -123,11 +134,6 @@ class PrefixCounter:
         elif text:
             yield text, False
 
-    def count(self, text: str) -> int:
-        """The token count of the whole text: the last prefix of each of its runs."""
-        get = self.totals.__getitem__
-        return sum(1 if whole else sum(map(get, self.units.findall(normalise(part)))) for part, whole in self._parts(text))
-
     def prefix_counts(self, text: str) -> np.ndarray:
         """Counts of all prefixes of the normalised text, from the empty one to the whole."""
         out, before = [np.zeros(1, np.int64)], 0
@@ -142,14 +148,11 @@ class PrefixCounter:
         return np.concatenate(out)
 
     def _plain_counts(self, text: str) -> np.ndarray:
-        counts, before, done = np.zeros(len(text), np.int64), 0, 0
-        for match in self.units.finditer(text):
-            a, b = match.span()
-            counts[done:a] = before
-            counts[a:b] = self.memo[match[0]] + before
-            before, done = int(counts[b - 1]), b
-        counts[done:] = before
-        return counts
+        """Counts after each character: the running sum of the runs' steps, white space adding nothing."""
+        steps = np.zeros(len(text), np.int32)
+        codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+        steps[~IS_WHITE[np.minimum(codes, len(IS_WHITE) - 1)]] = np.frombuffer(b"".join(map(self.steps.__getitem__, self.units.findall(text))), np.int32)
+        return np.cumsum(steps)
 
 
 @functools.lru_cache(maxsize=2)
@@ -157,31 +160,26 @@ def _counter(path: str) -> PrefixCounter:
     return PrefixCounter(path)
 
 
-def token_counts(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text", prefixes: bool = False) -> DataFrame:
-    """``(id_col, n_bytes, n_tokens)`` of every row's whole text; a null text counts as empty.
+def token_counts(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``(id_col, n_bytes, n_tokens, prefix_tokens)`` of every row's whole text; a null text counts as empty.
 
-    With ``prefixes`` there is also ``prefix_tokens``, an array whose element ``i`` (from 0) is the
-    token count of the first ``i`` characters of the composed, lower-cased text; see
-    ``tokens_of_prefix`` and ``longest_prefix``.  Special tokens spelled out in a text count as
+    Element ``i`` (from 0) of ``prefix_tokens`` is the token count of the first ``i`` characters of the composed,
+    lower-cased text; see ``tokens_of_prefix`` and ``longest_prefix``.  Special tokens spelled out in a text count as
     one, none is added.  Repeated rows and null ids are kept; other columns are ignored.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = _counter(tokenizer)
-        for batch in (b.slice(k, 500) for b in batches for k in range(0, b.num_rows, 500)):
+        for batch in small(batches, 100):
             texts = [text or "" for text in batch.column(1).to_pylist()]
-            columns = [batch.column(0), pa.array([len(t.encode()) for t in texts], pa.int64())]
-            if prefixes:
-                counts = [counter.prefix_counts(t) for t in texts]
-                ends = np.cumsum([0, *map(len, counts)], dtype=np.int32)
-                flat = np.concatenate(counts).astype(np.int32)
-                columns += [pa.array([int(c[-1]) for c in counts], pa.int64()), pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))]
-            else:
-                columns.append(pa.array([counter.count(t) for t in texts], pa.int64()))
-            yield pa.RecordBatch.from_arrays(columns, names=["id", "n_bytes", "n_tokens", "prefix_tokens"][: len(columns)])
+            counts = [counter.prefix_counts(t) for t in texts]
+            ends = np.cumsum([0, *map(len, counts)], dtype=np.int32)
+            columns = [batch.column(0), pa.array([len(t.encode()) for t in texts], pa.int64()), pa.array([int(c[-1]) for c in counts], pa.int64()),
+                       pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(counts).astype(np.int32)))]
+            yield pa.RecordBatch.from_arrays(columns, names=["id", "n_bytes", "n_tokens", "prefix_tokens"])
 
     kind = docs.schema[id_col].dataType.simpleString()
-    schema = f"id {kind}, n_bytes long, n_tokens long" + ", prefix_tokens array<int>" * prefixes
+    schema = f"id {kind}, n_bytes long, n_tokens long, prefix_tokens array<int>"
     return on_workers(docs).select(docs[id_col], docs[text_col]).mapInArrow(run, schema).withColumnRenamed("id", id_col)
 
 
