@@ -143,3 +143,14 @@ def all_fields_numeric(value: Column) -> Column:
         & leading_label(value).isNotNull()
         & _all_finite_numbers(nums, n_rest)
     )
+
+
+def common_format(value: Column) -> Column:
+    """A line of another export format in the usual one; no value is guessed.
+
+    Semicolons become commas in a line without any comma, a field loses one pair of double quotes around it, and a
+    label written as ``2001.0`` loses its zero fraction.
+    """
+    commas = F.when(value.contains(","), value).otherwise(F.translate(value, ";", ","))
+    bare = F.transform(fields(commas), lambda f: trim_pad(F.regexp_replace(trim_pad(f), r'(?s)\A"(.*)"\z', "$1")))
+    return F.regexp_replace(F.array_join(bare, ","), r"\A([^,]*)\.0+(?=,|\z)", "$1")

@@ -7,6 +7,7 @@ exchange before the final aggregate.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -102,3 +103,24 @@ def head_predictions(scored: DataFrame, k: int = 4, id_col: str = "line_id") ->
     """The first ``k`` rows in file order (smallest ids), raw and rounded predictions."""
     top = scored.orderBy(F.asc(id_col)).limit(k)
     return top.select(id_col, "prediction", LF.round_half_away(F.col("prediction")).alias("prediction_rounded"))
+
+
+def errors_of_models(rows: DataFrame, models: list, width: int) -> list[float | None]:
+    """Mean absolute error of every weight vector in ``models`` (intercept last), from one scan; None without rows."""
+    weights = np.array(models, dtype=np.float64).T
+
+    def total(batches):
+        import numpy as np
+        import pyarrow as pa
+
+        sums, n = np.zeros(weights.shape[1]), 0
+        for batch in batches:
+            x = batch.column(1).flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, width)
+            year = batch.column(0).to_numpy(zero_copy_only=False)
+            sums += np.abs(year[:, None] - x @ weights[:-1] - weights[-1]).sum(axis=0)
+            n += batch.num_rows
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(sums))), pa.array(sums), pa.array(np.full(len(sums), n))], names=["model", "error", "n"])
+
+    parts = rows.select(F.col("year").cast("double"), "features").mapInArrow(total, "model long, error double, n long")
+    found = {r["model"]: r["mae"] for r in parts.groupBy("model").agg(F.try_divide(F.sum("error"), F.sum("n")).alias("mae")).collect()}
+    return [found.get(k) for k in range(len(models))]

@@ -71,6 +71,14 @@ def invalid_lines(lines: DataFrame, id_col: str = "line_id", value_col: str = "v
     )
 
 
+def repaired_lines(lines: DataFrame, id_col: str = "line_id", value_col: str = "value",
+                   width: int = L.DEFAULT_WIDTH) -> DataFrame:
+    """Typed rows of the invalid lines that are valid once rewritten in the usual format (:func:`~yearcast.functions.lines.common_format`)."""
+    v = F.col(value_col)
+    rewritten = lines.where(~L.is_valid_line(v, width)).select(F.col(id_col), L.common_format(v).alias(value_col))
+    return parse_labeled(rewritten, id_col, value_col, width)
+
+
 def width_census(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """Lines counted by their number of comma-separated fields, valid or not."""
     return (

@@ -83,6 +83,13 @@ def invalid_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.invalid_lines(read_line_table(spark, train_path(data_dir)))
 
 
+def repaired_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined songs of both exports whose values are all there, but in another export's format."""
+    train, test = (P.repaired_lines(read_line_table(spark, path(data_dir))).select(F.lit(source).alias("source"), "line_id", "year", "features")
+                   for source, path in (("train", train_path), ("test", test_path)))
+    return train.unionByName(test)
+
+
 def width_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training lines counted by comma-separated field count."""
     return P.width_census(read_line_table(spark, train_path(data_dir)))
