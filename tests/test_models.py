@@ -169,6 +169,21 @@ def test_feature_drift_of_constant_and_missing_features(spark):
         assert [tuple(r) for r in drift.feature_drift(a, b, 2).orderBy("i").collect()] == [(1, None, None), (2, None, None)]
 
 
+def test_few_values_decide_the_largest_gap(spark, monkeypatch):
+    monkeypatch.setattr(drift, "BINS", 50)
+    monkeypatch.setattr(drift, "SAMPLE", 300)
+    rng = np.random.default_rng(6)
+    a = np.column_stack([rng.normal(size=4000), rng.integers(0, 3, 4000), rng.normal(size=4000) ** 9])
+    b = np.column_stack([rng.normal(size=3000) + 0.3, rng.integers(0, 4, 3000), rng.normal(size=3000) ** 9])
+    frame = lambda x: spark.createDataFrame([(row.tolist(),) for row in x], "features array<double>")
+    for r, x, y in zip(drift.feature_drift(frame(a), frame(b), 3).orderBy("i").collect(), a.T, b.T):
+        at = np.union1d(x, y)
+        gap = np.abs(np.searchsorted(np.sort(x), at, "right") / len(x) - np.searchsorted(np.sort(y), at, "right") / len(y)).max()
+        assert r.max_gap == pytest.approx(gap, abs=1e-12)
+    sides = frame(a[:, :1]).selectExpr("features", "0 AS b").union(frame(b[:, :1]).selectExpr("features", "1 AS b"))
+    assert drift._gap_values(sides, 7000, 1).count() < 3500
+
+
 def test_refit_backtest(spark, tables):
     folder, train, _, arrivals = tables
     keep, known = train.y != 0, arrivals.y != 0

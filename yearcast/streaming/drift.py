@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -36,21 +37,86 @@ def label_drift_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return label_drift(typed_rows(spark, train_path(data_dir)), arrivals)
 
 
+#: Bins for each feature, cut at the quantiles of about ``SAMPLE`` songs.  Neither number changes a result, only how many values are compared one by one.
+BINS = 200
+SAMPLE = 10_000
+
+
+def _binned(rows: DataFrame, edges: np.ndarray, wanted: np.ndarray | None = None) -> DataFrame:
+    """Songs ``(b, features)`` counted by feature and bin; or their values in the ``wanted`` bins, one by one.
+
+    Bin ``k`` of a feature holds the values above ``edges[k - 1]`` up to ``edges[k]``.
+    """
+    width, n_bins = edges.shape[0], edges.shape[1] + 1
+
+    def count(batches):
+        import numpy as np
+        import pyarrow as pa
+
+        found = np.zeros((2, width, n_bins), np.int64)
+        for batch in batches:
+            side = batch.column(0).to_numpy(zero_copy_only=False)
+            x = batch.column(1).flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, width) + 0.0
+            bins = np.column_stack([np.searchsorted(edges[i], x[:, i]) for i in range(width)])
+            if wanted is None:
+                for s in (0, 1):
+                    place = (bins[side == s] + np.arange(width) * n_bins).ravel()
+                    found[s] += np.bincount(place, minlength=width * n_bins).reshape(width, n_bins)
+            else:
+                row, i = np.nonzero(wanted[np.arange(width), bins])
+                yield pa.RecordBatch.from_arrays([pa.array(i.astype(np.int32)), pa.array(x[row, i]), pa.array(1 - side[row].astype(np.int64)), pa.array(side[row].astype(np.int64))],
+                                                 names=["i", "v", "a", "b"])
+        if wanted is None:
+            i, k = np.nonzero(found.sum(axis=0))
+            yield pa.RecordBatch.from_arrays([pa.array(i.astype(np.int32)), pa.array(k.astype(np.float64)), pa.array(found[0, i, k]), pa.array(found[1, i, k])],
+                                             names=["i", "v", "a", "b"])
+
+    counted = rows.select("b", "features").mapInArrow(count, "i int, v double, a bigint, b bigint")
+    return counted.groupBy("i", "v").agg(F.sum("a").alias("a"), F.sum("b").alias("b"))
+
+
+def _gap_values(sides: DataFrame, n: int, width: int) -> DataFrame:
+    """``(i, v, a, b)``: how often either side has a value, enough of them to find each feature's largest gap exactly.
+
+    Counts in bins give the gap at every bin's upper edge and a bound on the gap inside it.  Only bins that could hold more than
+    the largest gap at an edge are counted value by value; each of the others is one row at its edge.
+    """
+    sample = sides.select("features").sample(min(1.0, SAMPLE / max(n, 1)), seed=1).limit(2 * SAMPLE).collect()
+    known = np.array([r["features"] for r in sample]).reshape(-1, width)
+    edges = np.quantile(known, np.linspace(0, 1, BINS), axis=0, method="nearest").T + 0.0 if len(known) else np.zeros((width, 0))
+    counts = np.zeros((2, width, edges.shape[1] + 1))
+    for i, k, *both in _binned(sides, edges).collect():
+        counts[:, i, int(k)] = both
+    with np.errstate(all="ignore"):
+        share = counts / counts.sum(axis=2, keepdims=True)
+    gap = np.cumsum(share[0] - share[1], axis=1)
+    before = gap - (share[0] - share[1])
+    bound = np.maximum(np.abs(before + share[0]), np.abs(before - share[1]))
+    wanted = bound > np.abs(gap).max(axis=1, keepdims=True) - 1e-9
+    tops = np.column_stack([edges, np.full(width, np.inf)])
+    rest = [(int(i), float(tops[i, k]), int(counts[0, i, k]), int(counts[1, i, k])) for i, k in np.argwhere(~wanted & (counts.sum(axis=0) > 0))]
+    return _binned(sides, edges, wanted).unionByName(sides.sparkSession.createDataFrame(rest, "i int, v double, a bigint, b bigint"))
+
+
 def feature_drift(train: DataFrame, arrivals: DataFrame, width: int = DEFAULT_WIDTH) -> DataFrame:
     """``(i, mean_shift, max_gap)`` of every feature: shift in training deviations, and the largest gap
     between the two distribution functions.
 
-    Values are counted, range-partitioned by feature and value, and summed up within each
+    The few values that may hold the largest gap are range-partitioned by feature and value, and summed up within each
     partition; the partitions' own sums give the offsets.  No task holds a whole feature.
     """
     spark = train.sparkSession
-    sides = (train.select("features", F.lit(1).alias("a"), F.lit(0).alias("b"))
-             .unionByName(arrivals.select("features", F.lit(0).alias("a"), F.lit(1).alias("b"))))
-    values = sides.select("a", "b", F.posexplode("features").alias("i", "v")).groupBy("i", "v").agg(F.sum("a").alias("a"), F.sum("b").alias("b"))
+    path = run_dir(spark, "feature-sides")
+    train.select("features", F.lit(0).alias("b")).unionByName(arrivals.select("features", F.lit(1).alias("b"))).write.parquet(path)
+    sides = spark.read.schema("features array<double>, b int").parquet(path)
+    old, new = (F.when(F.col("b") == side, F.col("v")) for side in (0, 1))
+    means = sides.select("b", F.posexplode("features").alias("i", "v")).groupBy("i").agg(
+        F.avg(old).alias("mean_a"), F.avg(new).alias("mean_b"), F.stddev_samp(old).alias("spread"), (F.min(old) < F.max(old)).alias("varies"))
+    shift = F.when(F.col("varies"), (F.col("mean_b") - F.col("mean_a")) / F.col("spread"))
+
     path = run_dir(spark, "feature-values")
-    values.repartitionByRange("i", "v").withColumn("part", F.spark_partition_id()).write.parquet(path)
+    _gap_values(sides, sides.count(), width).repartitionByRange("i", "v").withColumn("part", F.spark_partition_id()).write.parquet(path)
     values = spark.read.schema("i int, v double, a bigint, b bigint, part int").parquet(path)
-
     parts = values.groupBy("i", "part").agg(F.sum("a").alias("a"), F.sum("b").alias("b"))
     before = Window.partitionBy("i").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy("i")
@@ -60,15 +126,8 @@ def feature_drift(train: DataFrame, arrivals: DataFrame, width: int = DEFAULT_WI
     summed = values.select("i", "part", *(F.sum(c).over(inside).alias(c) for c in "ab")).join(parts, ["i", "part"])
     share_a, share_b = (F.try_divide(F.col(c) + F.col(f"{c}_before"), F.col(f"{c}_all")) for c in "ab")
     gaps = summed.groupBy("i").agg(F.max(F.abs(share_a - share_b)).alias("max_gap"))
-
-    means = values.groupBy("i").agg(F.sum("a").alias("n"), F.try_divide(F.sum(F.col("v") * F.col("a")), F.sum("a")).alias("mean_a"),
-                                    F.try_divide(F.sum(F.col("v") * F.col("b")), F.sum("b")).alias("mean_b"),
-                                    F.count_if(F.col("a") > 0).alias("distinct"))
-    spread = F.sum(F.col("a") * F.pow(F.col("v") - F.col("mean_a"), 2))
-    shifts = values.join(means, "i").groupBy("i", "n", "mean_a", "mean_b", "distinct").agg(spread.alias("spread"))
-    shift = F.when(F.col("distinct") > 1, (F.col("mean_b") - F.col("mean_a")) / F.sqrt(F.col("spread") / (F.col("n") - 1)))
     every = spark.range(width).select(F.col("id").cast("int").alias("i"))
-    return every.join(shifts, "i", "left").join(gaps, "i", "left").select((F.col("i") + 1).alias("i"), shift.alias("mean_shift"), "max_gap")
+    return every.join(means, "i", "left").join(gaps, "i", "left").select((F.col("i") + 1).alias("i"), shift.alias("mean_shift"), "max_gap")
 
 
 def feed_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
