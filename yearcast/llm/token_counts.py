@@ -62,8 +62,8 @@ class PrefixCounter:
         self.longest = max(len(t.removesuffix(self.merges.suffix)) for t in self.merges.vocab)
         self.fits: dict[tuple[str, str], bool] = {}
         self.beginnings: dict[str, tuple[str, int, int]] = {}
-        self.piece_steps = Memo(self._piece_steps, 200_000)
-        self.steps = Memo(lambda unit: b"".join(self.piece_steps[m[0]] for m in self.pieces(unit)), 200_000)
+        self.piece_steps = Memo(self._piece_steps, 300_000)
+        self.steps = Memo(lambda unit: b"".join(self.piece_steps[m[0]] for m in self.pieces(unit)), 300_000)
 
     def _letters(self, token: str) -> list[str]:
         """The symbols merging starts from; a word's last letter carries the end mark."""
@@ -105,7 +105,7 @@ class PrefixCounter:
             if state is None:
                 whole = self._last(word, i, self.merges.suffix, last, count)[1]
                 state = (*self._last(word, i, "", last, count), whole)
-                if i <= SHARED and len(known) < 300_000:
+                if i <= SHARED and len(known) < 600_000:
                     known[word[:i]] = state
             last.append(state[0])
             count.append(state[1])
