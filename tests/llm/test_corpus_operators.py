@@ -215,6 +215,14 @@ def test_shards(spark, copies):
     assert sharding.kd_shards(empty(spark), n_shards=5).count() == 0
 
 
+def test_top_k_of_odd_vectors(spark):
+    search = lambda rows: sorted(map(tuple, top_k.top_k(spark.createDataFrame(rows, "vec_id long, vector array<long>"), F.col("vec_id") == 0).select("query_id", "rank", "vec_id", "score").collect()))
+    assert search([]) == [] and search([(0, [1, 2])]) == []
+    assert search([(0, [1, 2]), (1, None), (2, [None, 1]), (4, [3, 0]), (3, [3, 0])]) == [(0, 1, 3, 3), (0, 2, 4, 3)]
+    with pytest.raises(ValueError, match="1 vectors have another length"):
+        search([(0, [1, 2]), (1, [1, 2]), (2, [1, 2]), (3, [1])])
+
+
 @pytest.mark.parametrize("spread", [0, 30])
 def test_top_k_matches_all_products(spark, spread):
     rng = np.random.default_rng(2)

@@ -123,17 +123,19 @@ def top_k(vectors: DataFrame, is_query, k: int = 10, max_pivots: int = 64, part_
     """``(query_id, rank, id_col, score)``: each query's ``k`` largest inner products over all other rows.
 
     ``is_query`` is a condition on the rows; ``vector_col`` holds arrays of longs.  Ties go to the smaller id.
-    Null vectors, vectors holding nulls, and vectors of another length than most pivots' take no part.  At most
+    Null vectors and vectors holding nulls take no part; vectors of different lengths raise a ``ValueError``.  At most
     ``max_pivots`` vectors, those with the smallest hashes of their ids, become pivots; they only decide how the
     work is divided, not what is found.  Ids must be unique.
     """
     rows = vectors.where(F.col(vector_col).isNotNull() & ~F.exists(vector_col, lambda x: x.isNull())).select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("v"), F.coalesce(is_query, F.lit(False)).alias("is_query"))
     pivots = [r["v"] for r in rows.orderBy(F.xxhash64("id"), "id").limit(max_pivots).collect()]
-    width = max({len(p) for p in pivots}, key=[len(p) for p in pivots].count) if pivots else 0
-    centres = np.array([p for p in pivots if len(p) == width] or [[0]], dtype=float)
+    width = len(pivots[0]) if pivots else 0
+    if others := rows.where(F.size("v") != width).count():
+        raise ValueError(f"{others} vectors have another length than {width}")
+    centres = np.array(pivots or [[]], dtype=float)
 
     def place(v: pd.Series) -> pd.DataFrame:
-        points = np.array(v.tolist(), dtype=float).reshape(len(v), -1)
+        points = np.array(v.tolist(), dtype=float).reshape(len(v), width)
         away = np.sqrt(np.maximum(0, ((points[:, None, :] - centres[None]) ** 2).sum(2))) if len(v) else np.zeros((0, len(centres)))
         cell = away.argmin(1) if len(v) else np.zeros(0, int)
         return pd.DataFrame({"cell": cell.astype("int32"), "away": away[np.arange(len(v)), cell]})
@@ -144,7 +146,7 @@ def top_k(vectors: DataFrame, is_query, k: int = 10, max_pivots: int = 64, part_
                 yield place(v.iloc[start : start + 1000])
 
     put = F.pandas_udf(in_small_steps, "cell int, away double")
-    placed = on_workers(rows).where(F.size("v") == width).withColumn("p", put("v")).select("id", "v", "is_query", "p.cell", "p.away")
+    placed = on_workers(rows).withColumn("p", put("v")).select("id", "v", "is_query", "p.cell", "p.away")
     placed = saved(placed, "vector-cells")
     cells = {r["cell"]: r for r in placed.groupBy("cell").agg(F.count("*").alias("n"), F.max("away").alias("radius"), F.count_if("is_query").alias("queries"), F.max(F.when(F.col("is_query"), F.col("away"))).alias("reach")).collect()}
     parts = {c: -(-r["n"] // part_rows) for c, r in cells.items()}
