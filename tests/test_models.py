@@ -184,6 +184,22 @@ def test_few_values_decide_the_largest_gap(spark, monkeypatch):
     assert drift._gap_values(sides, 7000, 1).count() < 3500
 
 
+def test_values_left_to_compare_do_not_outgrow_two_alike_sides(spark, monkeypatch):
+    monkeypatch.setattr(drift, "BINS", 20)
+    monkeypatch.setattr(drift, "SAMPLE", 200)
+    rng = np.random.default_rng(7)
+    a, b = rng.normal(size=(30000, 2)), rng.normal(size=(20000, 2))
+    a[:, 1], b[:, 1] = a[:, 1] ** 9, b[:, 1] ** 9
+    rows = [(x.tolist(), s) for s, side in enumerate((a, b)) for x in side]
+    sides = spark.createDataFrame(rows, "features array<double>, b int").cache()
+    assert drift._gap_values(sides, 50000, 2).count() < 25000
+    got = drift.feature_drift(sides.where("b = 0"), sides.where("b = 1"), 2).orderBy("i").collect()
+    for r, x, y in zip(got, a.T, b.T):
+        at = np.union1d(x, y)
+        gap = np.abs(np.searchsorted(np.sort(x), at, "right") / len(x) - np.searchsorted(np.sort(y), at, "right") / len(y)).max()
+        assert r.max_gap == pytest.approx(gap, abs=1e-12)
+
+
 def test_refit_backtest(spark, tables):
     folder, train, _, arrivals = tables
     keep, known = train.y != 0, arrivals.y != 0
