@@ -34,3 +34,15 @@ def test_write_then_read_round_trip(spark):
     write_text_lines(df, "line_id", "value", os.path.join(folder, "out"))
     got = [r.value for r in read_text_lines(spark, os.path.join(folder, "out")).orderBy("line_no").collect()]
     assert got == values
+
+
+def test_numbering_lines_does_not_shuffle_them(spark, tmp_path):
+    spark.range(2000).selectExpr("repeat(id, 100) AS value").write.text(str(tmp_path / "text"))
+    for threshold in ("-1", "10MB"):
+        old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+        try:
+            plan = read_text_lines(spark, str(tmp_path / "text"))._jdf.queryExecution().executedPlan().toString()
+        finally:
+            spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+        assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan and "BroadcastHashJoin" in plan

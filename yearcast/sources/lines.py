@@ -37,7 +37,8 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     one task, where ``monotonically_increasing_id`` is consecutive, so a line's
     position is its split's offset plus its rank inside the split.  Only the
     per-split counts (one row per split, a number bounded by the input size over
-    the split size) are aggregated, ordered and joined back.
+    the split size) are aggregated, ordered and sent to every task: a join by
+    shuffle would deal the lines by split, so one task could get many splits.
     """
     raw = (
         spark.read.option("lineSep", "\n")
@@ -59,7 +60,7 @@ def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
         "_first",
         F.coalesce(F.sum("_n").over(order), F.lit(0)).alias("_offset"),
     )
-    return raw.join(offsets, ["_file", "_block"]).select(
+    return raw.join(F.broadcast(offsets), ["_file", "_block"]).select(
         (F.col("_offset") + (F.col("_mono") - F.col("_first")) + 1).cast("long").alias("line_no"),
         F.col("value"),
     )
